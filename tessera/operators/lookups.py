@@ -20,35 +20,36 @@ from tessera.functions.columns import col, norm_key
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
     """Broadcast ``df`` when it provably holds at most ``max_rows`` rows, else leave it.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large inputs.
+    ``known_small`` passes in a bound proven elsewhere (for example from the row count of
+    the sheet a mapping comes from). Otherwise the check reads at most ``max_rows + 1``
+    rows, so it stays cheap for large inputs.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = known_small if known_small is not None else df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
 
 
 def lookup(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, cols: Sequence[str],
-           prefix: str = "", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           prefix: str = "", max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Left join on a normalised key (J1).
 
     ``key`` is an expression over ``df``; ``ref_key`` names the already-normalised key
     column of ``ref``. Each matching mapping row gives its own output row, and a null or
     unmatched key gives null attributes.
     """
-    tag = f"__lk_{prefix or 'ref'}"
+    tag = f"__lk_{prefix or 'ref'}_{ref_key}"
     right = ref.select(F.col(ref_key).alias(tag), *[F.col(c).alias(prefix + c) for c in cols])
-    left = df.withColumn(tag, key)
-    return left.join(bounded(right, max_rows), tag, "left").drop(tag)
+    return df.join(bounded(right, max_rows, small), key == F.col(tag), "left")
 
 
 def lookup_multiplier(df: DataFrame, ref: DataFrame, key: Column, ref_key: str,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                      max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Repeat each row once per matching mapping row, adding no column (at least once)."""
     tag = "__mult_key"
     right = ref.select(F.col(ref_key).alias(tag)).filter(F.col(tag).isNotNull())
-    return df.withColumn(tag, key).join(bounded(right, max_rows), tag, "left").drop(tag)
+    return df.join(bounded(right, max_rows, small), key == F.col(tag), "left").drop(tag)
 
 
 def split_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
@@ -88,7 +89,8 @@ def flag_exists(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
 
 def override_lookup(df: DataFrame, ref: DataFrame, df_key: str, ref_key: str, value_col: str,
-                    target: str, scope: Column, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    target: str, scope: Column, max_rows: int = BROADCAST_MAX_ROWS,
+                    small: bool | None = None) -> DataFrame:
     """Inside ``scope`` each mapping row with an exactly equal key replaces ``target``.
 
     A null mapped value keeps the original; rows outside the scope or without a match
@@ -98,7 +100,7 @@ def override_lookup(df: DataFrame, ref: DataFrame, df_key: str, ref_key: str, va
     right = ref.select(F.col(ref_key).alias("__ov_key"), F.col(value_col).alias("__ov_val"))
     left = df.withColumn("__ov_scope", scope)
     cond = (F.col("__ov_scope") & (col(df_key) == F.col("__ov_key")))
-    joined = left.join(bounded(right, max_rows), cond, "left")
+    joined = left.join(bounded(right, max_rows, small), cond, "left")
     return (joined.withColumn(target, F.coalesce(F.col("__ov_val"), col(target)))
                   .drop("__ov_key", "__ov_val", "__ov_scope"))
 
@@ -137,20 +139,25 @@ def cascade_lookup(df: DataFrame, stages: Sequence[LookupStage]) -> DataFrame:
 
 
 def convert_currency(df: DataFrame, rates: DataFrame, rate_key: Column, amounts: dict[str, str],
-                     null_amount_as_zero: bool = True, rate_col: str = "Rate") -> DataFrame:
+                     null_amount_as_zero: bool = True, rate_col: str = "Rate", small: bool | None = None) -> DataFrame:
     """Join the rate for ``rate_key`` (CCY-YEAR) and multiply each amount by it (J8).
 
     A missing rate counts as 0. A null amount counts as 0 when ``null_amount_as_zero``,
     else stays null. ``amounts`` maps each output column to its input amount column.
     """
-    out = lookup(df, rates, rate_key, "CCYYEAR", [rate_col], prefix="__fx_")
-    rate = F.coalesce(F.col(f"__fx_{rate_col}"), F.lit(0.0))
+    out = lookup(df, rates, rate_key, "CCYYEAR", [rate_col], prefix="__fx_", small=small)
+    return out.withColumns(converted_amounts(amounts, F.col(f"__fx_{rate_col}"), null_amount_as_zero))
+
+
+def converted_amounts(amounts: dict[str, str], rate: Column, null_amount_as_zero: bool = True) -> dict[str, Column]:
+    """USD expressions: amount × rate, a missing rate counting as 0."""
+    out = {}
     for target, source in amounts.items():
         amount = col(source).cast("double")
         if null_amount_as_zero:
             amount = F.coalesce(amount, F.lit(0.0))
-        out = out.withColumn(target, amount * rate)
-    return out.drop(f"__fx_{rate_col}")
+        out[target] = amount * F.coalesce(rate, F.lit(0.0))
+    return out
 
 
 def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
 from tessera.operators.lookups import bounded
-from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEEDS, conform_feed, kept_rows
+from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
 
@@ -43,15 +43,28 @@ class BillingInputs:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.source = TableSource(spark, source_dir)
         self.maps = Mappings.from_source(self.source)
+        self._specs: dict = {}
+
+    def spec(self, feed: str):
+        if feed not in self._specs:
+            self._specs[feed] = FEEDS[feed]()
+        return self._specs[feed]
 
     def raw(self, feed: str) -> DataFrame:
-        return self.source[FEEDS[feed]().table]
+        return self.source[FEED_TABLES[feed]]
 
     def kept(self, feed: str) -> DataFrame:
-        return kept_rows(FEEDS[feed](), self.raw(feed), self.maps)
+        return kept_rows(self.spec(feed), self.raw(feed), self.maps)
+
+    def filtered(self, feed: str) -> DataFrame:
+        return filtered_rows(self.spec(feed), self.raw(feed))
 
     def silver(self, feed: str) -> DataFrame:
-        return conform_feed(FEEDS[feed](), self.raw(feed), self.maps)
+        return conform_feed(self.spec(feed), self.raw(feed), self.maps)
+
+    def consolidated(self) -> DataFrame:
+        return consolidate(self.all_silver(), self.maps.client_baseline,
+                           baseline_small=self.maps.small["client_baseline"])
 
     def all_silver(self) -> DataFrame:
         frames = [self.silver(f) for f in FEED_NAMES]
@@ -62,7 +75,7 @@ class BillingInputs:
 
 
 def consolidate(silver: DataFrame, baseline: DataFrame,
-                partners: Sequence[str] = tuple(PARTNER_GROUPS)) -> DataFrame:
+                partners: Sequence[str] = tuple(PARTNER_GROUPS), baseline_small: bool | None = None) -> DataFrame:
     """Union of conformed rows → client-enriched, rounded and labelled billing rows (C7).
 
     The baseline join is one-to-many on the trimmed client id; it is broadcast only when
@@ -75,7 +88,8 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
         "PremiumUsd": F.round("PremiumUsd"),
         "BrokerageUsd": F.round("BrokerageUsd"),
     })
-    joined = rows.join(bounded(base), rows["ClientId"] == F.col("__ck"), "left").drop("__ck")
+    joined = rows.join(bounded(base, known_small=baseline_small), rows["ClientId"] == F.col("__ck"),
+                       "left").drop("__ck")
     labelled = joined.withColumns({
         "PartnerFlag": F.when(F.col("InsurerMapping").isin(*partners), F.lit("Strategic"))
                         .otherwise(F.lit("Non Strategic")),
@@ -99,7 +113,7 @@ def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
 def consolidated_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five conformed feeds as one client-enriched table with partner flag and band."""
     inputs = BillingInputs(spark, source_dir)
-    return consolidate(inputs.all_silver(), inputs.maps.client_baseline)
+    return inputs.consolidated()
 
 
 def run_consolidated_billing(spark: SparkSession, source_dir: str, historic_target: str,
@@ -120,8 +134,8 @@ def run_consolidated_billing(spark: SparkSession, source_dir: str, historic_targ
 
 def _feed_keys(inputs: BillingInputs, feed: str) -> DataFrame:
     """(insurer key, product key, rate key) of each kept row of a feed, as its lookups form them."""
-    spec = FEEDS[feed]()
-    kept = inputs.kept(feed)
+    spec = inputs.spec(feed)
+    kept = inputs.filtered(feed)
     if feed == "Japan":
         from tessera.plans.feeds import japan_dates
         kept = japan_dates(kept, inputs.maps)
@@ -141,18 +155,18 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
         keys = _feed_keys(inputs, feed)
         ins = keys.select("Feed", F.col("InsurerKey").alias("Key")).filter(F.col("Key").isNotNull()).distinct()
         known_ins = inputs.maps.insurer.select(F.col("InsurerKey").alias("Key")).filter(F.col("Key").isNotNull())
-        parts.append(ins.join(bounded(known_ins.distinct()), "Key", "left_anti")
+        parts.append(ins.join(bounded(known_ins.distinct(), known_small=inputs.maps.small["insurer"]), "Key", "left_anti")
                      .select(F.lit("insurer").alias("Mapping"), "Feed", "Key"))
         prod = keys.select("Feed", F.col("ProductKey").alias("Key")).filter(F.col("Key").isNotNull()).distinct()
         known_prod = (inputs.maps.product_for(feed).select(F.col("KeyNorm").alias("Key"))
                       .filter(F.col("Key").isNotNull()))
-        parts.append(prod.join(bounded(known_prod.distinct()), "Key", "left_anti")
+        parts.append(prod.join(bounded(known_prod.distinct(), known_small=inputs.maps.small["product"]), "Key", "left_anti")
                      .select(F.lit("product").alias("Mapping"), "Feed", "Key"))
-    asia = inputs.kept("Specialty").filter(F.col("__stream") == "asia")
+    asia = inputs.filtered("Specialty").filter(F.col("__stream") == "asia")
     tt = asia.select(F.lit("Specialty").alias("Feed"), F.col("revenue_type").alias("Key")) \
              .filter(F.col("Key").isNotNull()).distinct()
     known_tt = inputs.maps.transaction_type.select(norm_key("TransType").alias("__k")).filter(F.col("__k").isNotNull())
-    parts.append(tt.join(bounded(known_tt.distinct()), norm_key(tt["Key"]) == F.col("__k"), "left_anti")
+    parts.append(tt.join(bounded(known_tt.distinct(), known_small=inputs.maps.small["transaction_type"]), norm_key(tt["Key"]) == F.col("__k"), "left_anti")
                  .select(F.lit("transtype").alias("Mapping"), "Feed", "Key"))
     out = parts[0]
     for p in parts[1:]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import classify, col, compose_key, decode_values, norm_key, parse_date
-from tessera.operators.lookups import convert_currency, lookup, lookup_multiplier, override_lookup
+from tessera.operators.lookups import converted_amounts, lookup, lookup_multiplier, override_lookup
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
 
@@ -134,7 +134,7 @@ def vietnam_keep(df: DataFrame) -> DataFrame:
 def vietnam_country(df: DataFrame, maps: Mappings) -> DataFrame:
     """Insurer country through the insurer-id sheet."""
     return lookup(df, maps.insurer_country, norm_key("insurer_id"), "IdKey", ["InsurerCountry"],
-                  prefix="__vn_")
+                  prefix="__vn_", small=maps.small["insurer_country"])
 
 
 def _vn_reins() -> Column:
@@ -262,7 +262,7 @@ def specialty_keep(df: DataFrame) -> DataFrame:
 def specialty_transtype(df: DataFrame, maps: Mappings) -> DataFrame:
     """Each transaction-type row with the same revenue type repeats the row (no new column)."""
     ref = maps.transaction_type.select(norm_key("TransType").alias("TransKey"))
-    return lookup_multiplier(df, ref, norm_key("revenue_type"), "TransKey")
+    return lookup_multiplier(df, ref, norm_key("revenue_type"), "TransKey", small=maps.small["transaction_type"])
 
 
 def _asia_country() -> Column:
@@ -324,21 +324,26 @@ def multi_country_filter(df: DataFrame) -> DataFrame:
     return df.filter(~F.coalesce(aus_accident, F.lit(False)) & ~F.coalesce(benefits, F.lit(False)))
 
 
-def multi_country_prepared_rows(df: DataFrame, branch: DataFrame) -> DataFrame:
-    """Filter, default term dates, take country and currency from the file name, and apply
-    the Hong Kong insurer-branch override (scoped inside the join condition)."""
+def multi_country_derived(df: DataFrame) -> DataFrame:
+    """Filter, default term dates and take country and currency from the file name."""
     kept = multi_country_filter(df)
     src = F.upper(F.col("source_name"))
     country = classify([(src.contains(tok), c) for tok, c, _ in COUNTRY_TOKENS], None)
     currency = classify([(src.contains(tok), ccy) for tok, _, ccy in COUNTRY_TOKENS], None)
-    out = kept.withColumns({
+    return kept.withColumns({
         "effective_date": F.coalesce(F.col("effective_date"), F.col("invoice_date")),
         "expiry_date": F.coalesce(F.col("expiry_date"), F.add_months(F.col("invoice_date"), 12)),
         "RevenueCountry": country.cast("string"),
         "Currency": currency.cast("string"),
     })
-    return override_lookup(out, branch, "ins_branch", "Branch", "InsurerCountry", "insurer_country",
-                           scope=F.col("RevenueCountry") == F.lit("Hong Kong"))
+
+
+def multi_country_prepared_rows(df: DataFrame, branch: DataFrame, branch_small: bool | None = None) -> DataFrame:
+    """Derived rows with the Hong Kong insurer-branch override applied (scoped inside the join
+    condition, so duplicate branches multiply Hong Kong rows only)."""
+    return override_lookup(multi_country_derived(df), branch, "ins_branch", "Branch", "InsurerCountry",
+                           "insurer_country", scope=F.col("RevenueCountry") == F.lit("Hong Kong"),
+                           small=branch_small)
 
 
 def _mc_system() -> Column:
@@ -387,12 +392,23 @@ FEEDS: dict[str, Callable[[], FeedSpec]] = {
     "Specialty": specialty_spec, "Multi-country": multi_country_spec,
 }
 FEED_NAMES = list(FEEDS)
+FEED_TABLES = {"India": "india_billing", "Vietnam": "vietnam_billing", "Japan": "japan_billing",
+               "Specialty": "specialty_billing", "Multi-country": "premium_report"}
 
 
 def kept_rows(spec: FeedSpec, raw: DataFrame, maps: Mappings) -> DataFrame:
-    """Rows of the raw feed that its filters keep, before any lookup multiplies them."""
+    """Rows of the raw feed that reach its lookups (for the multi-country report, after the
+    branch override)."""
     if spec.name == "Multi-country":
-        return multi_country_prepared_rows(raw, maps.branch)
+        return multi_country_prepared_rows(raw, maps.branch, maps.small["branch"])
+    return spec.keep(raw)
+
+
+def filtered_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """Rows the feed's filters keep, before any mapping lookup (the branch override included)
+    can multiply them."""
+    if spec.name == "Multi-country":
+        return multi_country_derived(raw)
     return spec.keep(raw)
 
 
@@ -402,16 +418,19 @@ def conform_feed(spec: FeedSpec, raw: DataFrame, maps: Mappings,
     kept = kept_rows(spec, raw, maps)
     if kept_observation is not None:
         kept = kept.observe(kept_observation, F.count(F.lit(1)).alias("rows"))
-    df = lookup(kept, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS)
-    df = lookup(df, maps.insurer, spec.insurer_key, "InsurerKey", INSURER_ATTRS)
+    small = maps.small
+    df = lookup(kept, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS,
+                small=small["product"])
+    df = lookup(df, maps.insurer, spec.insurer_key, "InsurerKey", INSURER_ATTRS, small=small["insurer"])
     if spec.extra is not None:
         df = spec.extra(df, maps)
-    if spec.rate_key is not None:
-        df = convert_currency(df, maps.rates.filter(F.col("Rate").isNotNull()), spec.rate_key,
-                              spec.amounts, null_amount_as_zero=spec.null_amount_as_zero)
     exprs = dict(spec.outputs)
+    if spec.rate_key is not None:
+        df = lookup(df, maps.rates.filter(F.col("Rate").isNotNull()), spec.rate_key, "CCYYEAR", ["Rate"],
+                    prefix="__fx_", small=small["rates"])
+        exprs.update(converted_amounts(spec.amounts, F.col("__fx_Rate"), spec.null_amount_as_zero))
     exprs["DataSource"] = F.lit(spec.name)
-    for c in PRODUCT_ATTRS + INSURER_ATTRS + list(spec.amounts):
+    for c in PRODUCT_ATTRS + INSURER_ATTRS:
         exprs.setdefault(c, F.col(c))
     return df.select(*[exprs[n].cast(t).alias(n) for n, t in BILLING_SCHEMA])
 
@@ -461,7 +480,8 @@ def multi_country_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filtered multi-country report with default term dates, country, currency and the
     Hong Kong branch override applied."""
     source = TableSource(spark, source_dir)
-    return multi_country_prepared_rows(source["premium_report"], Mappings.from_source(source).branch)
+    maps = Mappings.from_source(source)
+    return multi_country_prepared_rows(source["premium_report"], maps.branch, maps.small["branch"])
 
 
 def run_feed(spark: SparkSession, source_dir: str, feed: str, target: str) -> dict[str, int]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import SHEET_ERROR_TOKENS, clean_text, norm_key, parse_number
+from tessera.operators.lookups import BROADCAST_MAX_ROWS
 from tessera.sources.sheets import cells_as_columns, data_rows, sheet_rows, unpivot_cells
 from tessera.sources.tables import TableSource
 
@@ -95,10 +96,34 @@ def client_baseline(sheets: DataFrame) -> DataFrame:
 
 
 class Mappings:
-    """All lookup tables derived from one ``map_sheets`` input, built once per job."""
+    """All lookup tables derived from one ``map_sheets`` input, built once per job.
 
-    def __init__(self, sheets: DataFrame):
+    A mapping never has more rows than the sheet it is read from, so one small
+    aggregation of sheet row counts proves which mappings may be broadcast.
+    """
+
+    def __init__(self, sheets: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS):
         self.sheets = sheets
+        self.max_broadcast_rows = max_broadcast_rows
+
+    @cached_property
+    def sheet_sizes(self) -> dict[tuple[str, str], int]:
+        rows = self.sheets.groupBy("file_name", "sheet").agg(F.count(F.lit(1)).alias("n")).collect()
+        return {(r["file_name"], r["sheet"]): r["n"] for r in rows}
+
+    def fits(self, file_name: str, sheet: str | None = None) -> bool:
+        """Whether every row of the file (or of one sheet) fits the broadcast bound."""
+        total = sum(n for (f, s), n in self.sheet_sizes.items() if f == file_name and (sheet is None or s == sheet))
+        return total <= self.max_broadcast_rows
+
+    @property
+    def small(self) -> dict[str, bool]:
+        return {
+            "insurer": self.fits(*INSURER_FILE), "product": self.fits(PRODUCT_FILE),
+            "rates": self.fits(*RATES_FILE), "insurer_country": self.fits(*INSURER_COUNTRY_FILE),
+            "branch": self.fits(*BRANCH_FILE), "transaction_type": self.fits(*TRANSACTION_TYPE_FILE),
+            "client_baseline": self.fits(*CLIENT_BASELINE_FILE),
+        }
 
     @classmethod
     def from_source(cls, source: TableSource) -> Mappings:

@@ -82,6 +82,8 @@ def export_csv(df: DataFrame, target: str) -> None:
        .option("lineSep", "\r\n")
        .option("encoding", "UTF-8")
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("escape", '"')
        .option("emptyValue", '""')
        .option("dateFormat", "yyyy-MM-dd")
@@ -89,10 +91,18 @@ def export_csv(df: DataFrame, target: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, target: str, schema) -> DataFrame:
-    """Read a folder written by :func:`export_csv` back with its schema."""
+    """Read a folder written by :func:`export_csv` back with its schema.
+
+    An unquoted empty field is null and a quoted empty field is the empty string; the null
+    marker is set to a character that never occurs so that the two stay apart.
+    """
     return (spark.read.schema(schema)
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("header", True)
             .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"')
             .option("lineSep", "\r\n")
             .option("dateFormat", "yyyy-MM-dd")

@@ -70,18 +70,28 @@ def cardinality_category(ratio, distinct):
              .when(distinct > 1, "LOW").otherwise("CONSTANT"))
 
 
-def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """Distinct non-null values per column and a category from the distinct ratio (R3).
 
     Ratio > 0.95 is UNIQUE KEY, > 0.5 HIGH; otherwise more than 20 distinct values is
-    MEDIUM, more than 1 LOW, else CONSTANT. With ``approx`` the distinct count is a
-    HyperLogLog++ estimate, which needs no shuffle of values at all.
+    MEDIUM, more than 1 LOW, else CONSTANT. The exact count is one aggregation with a
+    distinct count per column. With ``approx`` every row becomes (column, 64-bit hash of the
+    value) records and one HyperLogLog++ sketch per column merges across tasks, so no value
+    is shuffled and the sketch size does not grow with the table.
     """
     names = df.columns
-    distinct = (lambda c: F.approx_count_distinct(col(c), rsd)) if approx else (lambda c: F.count_distinct(col(c)))
-    one = df.agg(F.count(F.lit(1)).alias("__rows"), *[distinct(c).alias(f"__d{i}") for i, c in enumerate(names)])
-    out = _per_column(one.filter(F.col("__rows") > 0), table, names, {"DistinctValues": "__d"},
-                      extra=[F.col("__rows").alias("Rows")])
+    if approx:
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("ColumnName"), F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias("__h"))
+            for c in names])))
+        out = long.groupBy("ColumnName").agg(
+            F.count(F.lit(1)).alias("Rows"), F.approx_count_distinct("__h", rsd).alias("DistinctValues")) \
+            .select(F.lit(table).alias("TableName"), "ColumnName", "Rows", "DistinctValues")
+    else:
+        one = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count_distinct(col(c)).alias(f"__d{i}")
+                                                            for i, c in enumerate(names)])
+        out = _per_column(one.filter(F.col("__rows") > 0), table, names, {"DistinctValues": "__d"},
+                          extra=[F.col("__rows").alias("Rows")])
     ratio = F.col("DistinctValues") / F.col("Rows")
     return out.select("TableName", "ColumnName", "Rows", F.col("DistinctValues").cast("bigint").alias("DistinctValues"),
                       ratio.alias("Ratio"), cardinality_category(ratio, F.col("DistinctValues")).alias("Category"))

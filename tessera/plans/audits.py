@@ -335,3 +335,16 @@ def product_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction product ids against the product table (−1 is unknown)."""
     src = _src(spark, source_dir)
     return fk_integrity(src["txn_header"], "ProductId", src["product"], "ProductId")
+
+
+def approx_fanout_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Keys, rows and maximum (exact) and approximate 50/90/99th percentiles of detail rows
+    per transaction id. The quantiles come from a mergeable sketch over the per-key counts,
+    with rank error at most 1/accuracy of the keys."""
+    detail = _src(spark, source_dir)["txn_detail"]
+    counts = child_key_counts(detail.filter(F.col("TransactionId").isNotNull()), "TransactionId")
+    q = F.percentile_approx("__n", [0.5, 0.9, 0.99], accuracy)
+    return counts.agg(F.count(F.lit(1)).alias("Keys"), F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("Rows"),
+                      q.alias("__q"), F.max("__n").alias("Max")) \
+        .select("Keys", "Rows", F.col("__q")[0].cast("bigint").alias("P50"), F.col("__q")[1].cast("bigint").alias("P90"),
+                F.col("__q")[2].cast("bigint").alias("P99"), F.col("Max").cast("bigint").alias("Max"))

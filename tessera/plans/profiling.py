@@ -38,7 +38,7 @@ def cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cardinality profile from HyperLogLog++ distinct estimates (1% relative error)."""
+    """Cardinality profile from HyperLogLog++ distinct estimates (about 1.2% standard error)."""
     return profile.union_profiles([profile.cardinality_profile(df, n, approx=True)
                                    for n, df in _readable(spark, source_dir).items()])
 

@@ -259,3 +259,13 @@ SELECT rm_name, 0.0, 'Null', 'IN-' || cust_code, cust_name, 'India', department,
        'NuLL', 0.0, 'Null', 'India', NULL, 'IN-' || cust_code, upper(trim(policy_type)), biz_type, 'unmatched'
 FROM india_flags WHERE NOT coalesce(ok, false)
 """
+
+DETAIL_ORPHAN_STREAM_SQL = """
+SELECT TransactionDetailId, TransactionId, Amount, LoadedAt FROM txn_detail
+WHERE TransactionId IS NOT NULL AND TransactionId NOT IN (SELECT TransactionId FROM txn_header WHERE TransactionId IS NOT NULL)
+"""
+
+DAILY_POSTING_TOTALS_STREAM_SQL = """
+SELECT PostingDate, Currency, count(*) AS Rows, CAST(sum(Amount) AS DECIMAL(38,4)) AS Amount
+FROM txn_detail GROUP BY 1, 2
+"""

@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 SHEET_KEY = ["file_name", "sheet", "row_no"]
 
 
-def sheet_rows(rows: DataFrame, file_name: str, sheet: str | None = None) -> DataFrame:
+def sheet_rows(rows: DataFrame, file_name: str, sheet: str | None = None, dedupe: bool = False) -> DataFrame:
     """Rows of one sheet (or of every sheet of a file when ``sheet`` is None).
 
-    Repeated deliveries of the same (file, sheet, row) are copies and kept once.
+    A sheet store holds each (file, sheet, row) once, so no de-duplication (and no
+    shuffle) is needed; ``dedupe`` keeps one copy per row for stores that re-deliver rows.
     """
     cond = F.col("file_name") == F.lit(file_name)
     if sheet is not None:
         cond = cond & (F.col("sheet") == F.lit(sheet))
-    return rows.filter(cond).dropDuplicates(SHEET_KEY)
+    out = rows.filter(cond)
+    return out.dropDuplicates(SHEET_KEY) if dedupe else out
 
 
 def data_rows(rows: DataFrame, header_row: int = 1) -> DataFrame:

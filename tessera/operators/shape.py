@@ -39,6 +39,11 @@ def sanitized_name(name: str) -> str:
     return re.sub(r"[\s.\-()]", "_", name)
 
 
+def bronze_style_name(name: str) -> str:
+    """The bronze tables' own style: parentheses, line feeds and a trailing dot become '_'."""
+    return re.sub(r"\.$", "_", re.sub(r"[()\n]", "_", name))
+
+
 def sanitize_names(df: DataFrame, rule: Callable[[str], str] = sanitized_name) -> DataFrame:
     """Rename every column to a storage-safe name; fail if two new names would collide (P3)."""
     new = [rule(c) for c in df.columns]

@@ -1,0 +1,182 @@
+"""Bronze ingestion of billing workbooks: sheet rows → typed raw tables.
+
+Each source is a configuration of one routine: which files and sheet, how many title rows
+to skip, the type of each used column, and how to treat bad values and nulls. Headers are
+taken from one sample file of the batch (the first by name) and data rows of every file are
+read by position under them, so files whose extra columns differ do not shift the typed
+columns. Spreadsheet date cells arrive as serial day numbers or ISO text and are both read.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions.columns import NUMBER_PATTERN, SHEET_ERROR_TOKENS, parse_date
+from tessera.operators.shape import bronze_style_name, sanitize_names
+from tessera.plans.mappings import product_mapping
+from tessera.sources.sheets import data_rows
+from tessera.sources.workbooks import list_files, read_sheets
+
+EXCEL_EPOCH = "1899-12-30"
+
+
+@dataclass
+class BronzeSpec:
+    """How one raw source becomes a typed bronze table."""
+
+    sheet: str | None
+    types: dict[str, str]
+    skip: int = 0
+    on_error: dict[str, object] = field(default_factory=dict)
+    null_numbers_to_zero: bool = False
+    null_text_to_blank: bool = False
+    source_name: bool = False
+    sanitize: bool = False
+    drop: tuple[str, ...] = ()
+
+
+def _number(cell: Column) -> Column:
+    t = F.regexp_replace(F.trim(cell), ",", "")
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def typed_cell(cell: Column, dtype: str) -> Column:
+    """Text cell → typed value; a value that does not convert is null."""
+    if dtype == "string":
+        return F.when(~cell.isin(*SHEET_ERROR_TOKENS), cell)
+    if dtype == "double":
+        return _number(cell)
+    if dtype in ("bigint", "int"):
+        return F.round(_number(cell)).cast(dtype)
+    serial = _number(cell)
+    if dtype == "date":
+        return F.coalesce(F.date_add(F.lit(EXCEL_EPOCH).cast("date"), F.floor(serial).cast("int")),
+                          parse_date(F.trim(cell), ("yyyy-MM-dd",)),
+                          F.to_date(F.try_to_timestamp(F.trim(cell))))
+    if dtype == "timestamp_ntz":
+        from_serial = F.timestamp_seconds(F.round((serial - 25569) * 86400)).cast("timestamp_ntz")
+        return F.coalesce(from_serial, F.try_to_timestamp(F.trim(cell)).cast("timestamp_ntz"))
+    raise ValueError(f"unsupported bronze type {dtype}")
+
+
+def bronze_from_rows(rows: DataFrame, spec: BronzeSpec) -> DataFrame:
+    """Type the data rows of every file under the header of a sample file."""
+    if spec.sheet is not None:
+        rows = rows.filter(F.col("sheet") == spec.sheet)
+    rows = rows.filter(F.col("row_no") > spec.skip).withColumn("row_no", F.col("row_no") - spec.skip)
+    sample = rows.filter(F.col("row_no") == 1).orderBy("file_name").select("cells").limit(1).collect()
+    header = list(sample[0][0]) if sample else []
+    positions = {name: i for i, name in reversed(list(enumerate(header))) if name is not None}
+    body = data_rows(rows, 1)
+    cols = []
+    if spec.source_name:
+        cols.append(F.col("file_name").alias("Source.Name"))
+    for name, dtype in spec.types.items():
+        cell = F.get(F.col("cells"), positions[name]) if name in positions else F.lit(None).cast("string")
+        value = typed_cell(cell, dtype)
+        if name in spec.on_error:
+            failed = cell.isNotNull() & (F.trim(cell) != "") & value.isNull()
+            value = F.when(failed, F.lit(spec.on_error[name])).otherwise(value)
+        if spec.null_numbers_to_zero and dtype in ("double", "bigint", "int"):
+            value = F.coalesce(value, F.lit(0))
+        if spec.null_text_to_blank and dtype == "string":
+            value = F.coalesce(value, F.lit(""))
+        cols.append(value.cast(dtype).alias(name))
+    out = body.select(*cols)
+    if spec.drop:
+        out = out.drop(*spec.drop)
+    return sanitize_names(out, bronze_style_name) if spec.sanitize else out
+
+
+def _types(text=(), double=(), long=(), date=(), timestamp=()) -> dict[str, str]:
+    out = {c: "string" for c in text}
+    out.update({c: "double" for c in double})
+    out.update({c: "bigint" for c in long})
+    out.update({c: "date" for c in date})
+    out.update({c: "timestamp_ntz" for c in timestamp})
+    return out
+
+
+# Column types of the raw billing workbooks, by source (the columns the conformance uses).
+INDIA = BronzeSpec(
+    sheet="Sheet1", null_numbers_to_zero=True, null_text_to_blank=True, sanitize=True,
+    types=_types(text=["CustCode", "CustName", "RMName", "Insurer", "Policy Type", "Department", "PolicyNo",
+                       "BizType"],
+                 date=["StartDate", "ExpiryDate", "EntryDate"], double=["Brok Prem.", "Brokerage"]))
+VIETNAM = BronzeSpec(
+    sheet="Sheet1", sanitize=True,
+    types=_types(text=["ClientID", "Client Name", "Client Type", "Policy Number", "Policy Type", "Policy Type Name",
+                       "New/\n Renew", "InsurerID", "Insurer Name", "ManagerID", "Business Line"],
+                 date=["Issue Date", "Inception Date", "Expiry Date"], double=["Premium USD", "Total Brokerage in USD"]))
+JAPAN = BronzeSpec(
+    sheet="Sheet1", skip=1, sanitize=True,
+    types=_types(text=["請求書番号", "契約者名", "保険会社名", "保険種類", "チーム名", "ＡＥ名", "Policy No", "Recurring", "６分類"],
+                 date=["保険始期", "保険終期", "収益認識日"], long=["保険料", "手数料（税抜)"]))
+SPECIALTY_ASIA = BronzeSpec(
+    sheet="Sheet1", skip=1,
+    types=_types(text=["LegalEntity", "BusinessUnit", "Department", "Team", "PolicyRef", "BusinessType",
+                       "Account Handler", "TransRef", "TransType", "Insured", "InsuredID", "UW", "UWCountry",
+                       "ClassOfBusiness", "Party ID", "Dun and Bradstreet No", "Revenue Type"],
+                 timestamp=["InceptionDate", "ExpiryDate", "CreatedDate"],
+                 double=["GrossBkgeUSDPlan", "GrossPremNonTtyUSDPlan"]))
+SPECIALTY_LONDON = BronzeSpec(sheet=None, source_name=True, types=SPECIALTY_ASIA.types)
+PREMIUM_REPORT = BronzeSpec(
+    sheet=None, source_name=True,
+    types=_types(text=["COMPANY", "BRANCH", "INVOICE NO", "POLICY DEPT", "INS BRANCH", "INSURER NAME",
+                       "INSURER COUNTRY", "CLIENT NUMBER", "CLIENT NAME", "RISK DESCRIPTION", "LINE OF BUSINESS",
+                       "ACCOUNT HANDLER", "Transaction Type", "Policy Description", "Party ID", "DUNS Number"],
+                 date=["INVOICE DATE", "EFFECTIVE DATE", "EXPIRY DATE"], double=["Premium", "Brokerage"]))
+_INCOME_AMOUNTS = ["PREMIUM", "CEQUAKE", "BSC FEE", "ADMIN FEE", "POLICY FEE", "BROKERAGE", "DISCOUNT", "SUB AGENT",
+                   "TOTAL INCOME"]
+INCOME_REPORT = BronzeSpec(
+    sheet=None, source_name=True, skip=2, on_error={c: 0.0 for c in _INCOME_AMOUNTS},
+    types=_types(text=["Client No", "Inv No", "Cover No", "Ver. No", "NO OF INSTALMENTS", "PARTY ID", "DUNS NUMBER"],
+                 double=_INCOME_AMOUNTS + ["EXCHANGE RATE"],
+                 date=["Inv Date ", "INCEPTION DATE", "EFFECTIVE DATE", "RENEWAL DATE", "LAST RENEWAL DATE",
+                       "INCOME DATE"]))
+
+
+def ingest(spark: SparkSession, root: str, spec: BronzeSpec, names=None, prefix=None) -> DataFrame:
+    """List the workbooks under ``root``, decode them and type them by ``spec``."""
+    files = list_files(spark, root, names=names, prefix=prefix)
+    return bronze_from_rows(read_sheets(files, [spec.sheet] if spec.sheet else None), spec)
+
+
+def bronze_india(spark: SparkSession, root: str, names=None) -> DataFrame:
+    """India extract: errors null, numbers null → 0, text null → '', dates kept null."""
+    return ingest(spark, root, INDIA, names=names)
+
+
+def bronze_vietnam(spark: SparkSession, root: str, names=None) -> DataFrame:
+    return ingest(spark, root, VIETNAM, names=names)
+
+
+def bronze_japan(spark: SparkSession, root: str, names=None) -> DataFrame:
+    return ingest(spark, root, JAPAN, names=names)
+
+
+def bronze_specialty_asia(spark: SparkSession, root: str, names=None) -> DataFrame:
+    return ingest(spark, root, SPECIALTY_ASIA, names=names)
+
+
+def bronze_specialty_london(spark: SparkSession, root: str, names=None) -> DataFrame:
+    """The two London files combined, each row tagged with its file name."""
+    return ingest(spark, root, SPECIALTY_LONDON, names=names)
+
+
+def bronze_premium_report(spark: SparkSession, root: str, prefix: str = "Premium_Volume_Report") -> DataFrame:
+    """Per-country premium report files selected by name prefix, tagged with the file name."""
+    return ingest(spark, root, PREMIUM_REPORT, prefix=prefix)
+
+
+def bronze_income_report(spark: SparkSession, root: str, names=None) -> DataFrame:
+    """Income report files, two title rows skipped in every file; bad amounts become 0."""
+    return ingest(spark, root, INCOME_REPORT, names=names)
+
+
+def bronze_product_mapping(spark: SparkSession, root: str, file_name: str = "Product Mapping.xlsx") -> DataFrame:
+    """Product mapping workbook: every sheet, error cells as 'OTHERS', text cleaned."""
+    return product_mapping(read_sheets(list_files(spark, root, names=[file_name])))

@@ -1,0 +1,156 @@
+"""Spreadsheet files (.xlsx/.xlsm) as sheet rows, decoded in parallel on the executors.
+
+A workbook is a zip of XML parts and cannot be split, so each file is one unit of work:
+``list_files`` selects files with Spark's ``binaryFile`` source (path filters are applied
+to the listing before any content is read) and ``read_sheets`` decodes each file inside a
+``mapInPandas`` task, streaming the sheet XML and yielding rows in bounded batches. The
+result has the same ``(file_name, sheet, row_no, cells)`` shape as stored sheet rows, so
+every sheet operator applies unchanged. Cell values stay text; typing happens later in
+Spark expressions.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SHEET_ROW_SCHEMA = "file_name string, sheet string, row_no bigint, cells array<string>"
+BATCH_ROWS = 10_000
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+
+def file_name_of(path_col: F.Column) -> F.Column:
+    """Decoded base name of a file URI; '+' is kept as a plus, not read as a space."""
+    base = F.regexp_extract(path_col, r"([^/]+)$", 1)
+    return F.reflect(F.lit("java.net.URLDecoder"), F.lit("decode"), F.replace(base, F.lit("+"), F.lit("%2B")),
+                     F.lit("UTF-8"))
+
+
+def list_files(spark: SparkSession, root: str, names: Sequence[str] | None = None, prefix: str | None = None,
+               extensions: Sequence[str] = (".xlsx", ".xlsm"), recursive: bool = True) -> DataFrame:
+    """Files under ``root`` by exact name, name prefix and extension; hidden files, Spark's
+    own '_'/'.' files and '~$' lock files are skipped."""
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.load(root)
+    name = file_name_of(F.col("path"))
+    cond = ~name.startswith("~$") & ~name.startswith(".")
+    if extensions:
+        ext_cond = F.lit(False)
+        for ext in extensions:
+            ext_cond = ext_cond | F.lower(name).endswith(ext.lower())
+        cond = cond & ext_cond
+    if names:
+        cond = cond & name.isin(*names)
+    if prefix:
+        cond = cond & name.startswith(prefix)
+    return files.filter(cond).withColumn("file_name", name)
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in zf.namelist():
+        return []
+    out = []
+    with zf.open("xl/sharedStrings.xml") as fh:
+        for _, el in ElementTree.iterparse(fh):
+            if el.tag == f"{{{_NS['m']}}}si":
+                out.append("".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t")))
+                el.clear()
+    return out
+
+
+def _sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    wb = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    out = []
+    for s in wb.find("m:sheets", _NS).findall("m:sheet", _NS):
+        target = targets[s.get(f"{{{_NS['r']}}}id")]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        out.append((s.get("name"), path))
+    return out
+
+
+def _cell_text(cell, strings: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return strings[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return v.text
+
+
+def decode_workbook(content: bytes, file_name: str, sheets: Sequence[str] | None = None) -> Iterator[tuple]:
+    """Yield (file_name, sheet, row_no, cells) for every row of the chosen sheets.
+
+    Sparse rows and cells are filled: a missing row becomes an all-null row and a missing
+    cell a null, so row numbers and cell positions match what a spreadsheet shows.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        strings = _shared_strings(zf)
+        for sheet, part in _sheet_parts(zf):
+            if sheets is not None and sheet not in sheets:
+                continue
+            last_row = 0
+            with zf.open(part) as fh:
+                for _, el in ElementTree.iterparse(fh):
+                    if el.tag != f"{{{_NS['m']}}}row":
+                        continue
+                    row_no = int(el.get("r")) if el.get("r") else last_row + 1
+                    for gap in range(last_row + 1, row_no):
+                        yield file_name, sheet, gap, []
+                    cells: list[str | None] = []
+                    for c in el.findall("m:c", _NS):
+                        ref = _CELL_REF.match(c.get("r") or "")
+                        idx = _column_index(ref.group(1)) if ref else len(cells)
+                        cells.extend([None] * (idx - len(cells) + 1))
+                        cells[idx] = _cell_text(c, strings)
+                    yield file_name, sheet, row_no, cells
+                    last_row = row_no
+                    el.clear()
+
+
+def read_sheets(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+    """Decode each listed workbook into sheet rows, one file per task."""
+    wanted = list(sheets) if sheets is not None else None
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content, name in zip(batch["content"], batch["file_name"]):
+                rows = []
+                for row in decode_workbook(bytes(content), name, wanted):
+                    rows.append(row)
+                    if len(rows) >= BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=["file_name", "sheet", "row_no", "cells"])
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=["file_name", "sheet", "row_no", "cells"])
+
+    # The scan already spreads files over tasks; decoding in place avoids shuffling file bytes.
+    return files.select("file_name", "content").mapInPandas(decode, SHEET_ROW_SCHEMA)

@@ -1,0 +1,70 @@
+"""Workbook decoding and bronze typing on generated files (all values invented for the tests)."""
+
+import datetime as dt
+import os
+import tempfile
+
+from tessera.plans import ingest
+from tessera.sources.workbooks import list_files, read_sheets
+from tests.xlsx import write_xlsx
+
+
+def _folder():
+    return tempfile.mkdtemp(prefix="tessera-xlsx-")
+
+
+def test_round_trip_sheet_rows(spark):
+    root = _folder()
+    write_xlsx(os.path.join(root, "Product Mapping.xlsx"), {
+        "India": [["Policy Type", "Lvl2 Product Mapping", "GLoBs", "GLOBS SPLIT P&C"],
+                  ["Aviation", "Specialty - L2 0", ("e", "#N/A"), "P&C"],
+                  None,
+                  [" marine\t", None, "Marine", None]],
+        "Japan": [["Class of Insurance", "Lvl 2 Mapping", "GLOBs", "GLOBS SPLIT P&C"], ["火災", "x", "Property", 1.5]],
+    })
+    write_xlsx(os.path.join(root, "~$Product Mapping.xlsx"), {"India": [["lock"]]})
+    with open(os.path.join(root, "notes.txt"), "w") as fh:
+        fh.write("not a workbook")
+    files = list_files(spark, root)
+    assert [r["file_name"] for r in files.collect()] == ["Product Mapping.xlsx"]
+    rows = {(r["sheet"], r["row_no"]): list(r["cells"]) for r in read_sheets(files).collect()}
+    assert rows[("India", 2)] == ["Aviation", "Specialty - L2 0", "#N/A", "P&C"]
+    assert rows[("India", 3)] == []
+    assert rows[("India", 4)] == [" marine\t", None, "Marine"]
+    assert rows[("Japan", 2)] == ["火災", "x", "Property", "1.5"]
+    mapped = {(r["Feed"], r["ProductKey"]): r for r in ingest.bronze_product_mapping(spark, root).collect()}
+    assert mapped[("India", "Aviation")]["Globs"] == "OTHERS"
+    assert mapped[("India", "marine")]["KeyNorm"] == "MARINE"
+
+
+def test_bronze_india_types_and_fills(spark):
+    root = _folder()
+    header = ["S.NO.", "CustCode", "CustName", "RMName", "Insurer", "Policy Type", "Department", "PolicyNo",
+              "BizType", "StartDate", "ExpiryDate", "Brok Prem.", "Brokerage", "EntryDate"]
+    write_xlsx(os.path.join(root, "India Billing.xlsx"), {"Sheet1": [
+        header,
+        ["1", "C1", "Acme", "RM", "Insurer A", "Fire", "EB", "P1", "New", 45292, "2025-01-31", 1000, "abc", 45300],
+        ["2", None, None, None, None, None, None, None, None, None, None, None, None, None],
+    ]})
+    out = ingest.bronze_india(spark, root).collect()
+    assert len(out) == 2
+    first = {r["CustCode"]: r for r in out}["C1"]
+    assert first["StartDate"] == dt.date(2024, 1, 1)
+    assert first["ExpiryDate"] == dt.date(2025, 1, 31)
+    assert first["Brok Prem_"] == 1000.0 and first["Brokerage"] == 0.0
+    blank = {r["CustCode"]: r for r in out}[""]
+    assert blank["CustName"] == "" and blank["Brok Prem_"] == 0.0 and blank["EntryDate"] is None
+
+
+def test_income_report_skips_title_rows_per_file(spark):
+    root = _folder()
+    header = ["Client No", "Inv No", "PREMIUM", "BROKERAGE", "EXCHANGE RATE", "Inv Date "]
+    for n in (1, 2):
+        write_xlsx(os.path.join(root, f"Income {n}.xlsx"), {"Report": [
+            ["Income report"], ["printed today"], header,
+            [f"K{n}", f"I{n}", 100 * n, "bad", "x", 45292]]})
+    out = sorted(ingest.bronze_income_report(spark, root).collect(), key=lambda r: r["Client No"])
+    assert [r["Client No"] for r in out] == ["K1", "K2"]
+    assert [r["BROKERAGE"] for r in out] == [0.0, 0.0]
+    assert [r["EXCHANGE RATE"] for r in out] == [None, None]
+    assert {r["Source.Name"] for r in out} == {"Income 1.xlsx", "Income 2.xlsx"}

@@ -1,0 +1,61 @@
+"""A minimal .xlsx writer for tests: shared strings, numbers, error cells and gaps."""
+
+import zipfile
+from xml.sax.saxutils import escape
+
+
+def _col(i: int) -> str:
+    s = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        s = chr(65 + r) + s
+    return s
+
+
+def write_xlsx(path: str, sheets: dict[str, list[list]]) -> None:
+    """Write ``sheets`` (name → rows of cells). A str cell is a shared string, a number a
+    numeric cell, ('e', '#N/A') an error cell, None an absent cell, and a row of None a gap."""
+    strings: list[str] = []
+    index: dict[str, int] = {}
+    parts = {}
+    for n, (name, rows) in enumerate(sheets.items(), start=1):
+        xml_rows = []
+        for r, row in enumerate(rows, start=1):
+            if row is None:
+                continue
+            cells = []
+            for c, v in enumerate(row):
+                ref = f"{_col(c)}{r}"
+                if v is None:
+                    continue
+                if isinstance(v, tuple):
+                    cells.append(f'<c r="{ref}" t="e"><v>{escape(v[1])}</v></c>')
+                elif isinstance(v, str):
+                    if v not in index:
+                        index[v] = len(strings)
+                        strings.append(v)
+                    cells.append(f'<c r="{ref}" t="s"><v>{index[v]}</v></c>')
+                else:
+                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+        parts[f"xl/worksheets/sheet{n}.xml"] = (
+            '<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+            f'spreadsheetml/2006/main"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
+    sheet_tags = "".join(f'<sheet name="{escape(name)}" sheetId="{n}" r:id="rId{n}"/>'
+                         for n, name in enumerate(sheets, start=1))
+    rels = "".join(f'<Relationship Id="rId{n}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+                   f'relationships/worksheet" Target="worksheets/sheet{n}.xml"/>' for n in range(1, len(sheets) + 1))
+    sst = "".join(f"<si><t xml:space=\"preserve\">{escape(s)}</t></si>" for s in strings)
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("[Content_Types].xml", '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/'
+                    'package/2006/content-types"/>')
+        zf.writestr("xl/workbook.xml", '<?xml version="1.0"?><workbook xmlns="http://schemas.openxmlformats.org/'
+                    'spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/'
+                    f'relationships"><sheets>{sheet_tags}</sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels", '<?xml version="1.0"?><Relationships xmlns="http://schemas.'
+                    f'openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        zf.writestr("xl/sharedStrings.xml", '<?xml version="1.0"?><sst xmlns="http://schemas.openxmlformats.org/'
+                    f'spreadsheetml/2006/main">{sst}</sst>')
+        for name, xml in parts.items():
+            zf.writestr(name, xml)

@@ -33,7 +33,7 @@ def parent_keys(parent: DataFrame, key: str) -> DataFrame:
 
 
 def key_uniqueness(df: DataFrame, candidates: dict[str, Sequence[str]]) -> DataFrame:
-    """Rows, distinct keys, null keys, rows per key and a verdict per candidate key (R8).
+    """Rows, distinct keys, null keys, rows per key and a verdict per candidate key.
 
     A composite key counts as distinct only when every part is non-null; a null part
     fails the verdict.
@@ -61,7 +61,7 @@ def key_uniqueness(df: DataFrame, candidates: dict[str, Sequence[str]]) -> DataF
 
 def group_counts(df: DataFrame, by: Sequence[str], distinct: dict[str, str] | None = None,
                  rows_name: str = "Rows") -> DataFrame:
-    """Row count and distinct non-null counts per group; null forms a group (A2)."""
+    """Row count and distinct non-null counts per group; null forms a group."""
     aggs = [F.count(F.lit(1)).alias(rows_name)]
     for out, c in (distinct or {}).items():
         aggs.append(F.count_distinct(col(c)).alias(out))
@@ -69,7 +69,7 @@ def group_counts(df: DataFrame, by: Sequence[str], distinct: dict[str, str] | No
 
 
 def duplicate_keys(df: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
-    """Per scope, keys on two or more rows: how many, their rows and the largest count (R9)."""
+    """Per scope, keys on two or more rows: how many, their rows and the largest count."""
     per_key = (df.filter(col(key).isNotNull())
                  .groupBy(*[col(w) for w in within], col(key)).agg(F.count(F.lit(1)).alias("__n"))
                  .filter(F.col("__n") > 1))
@@ -80,7 +80,7 @@ def duplicate_keys(df: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
 
 def fk_integrity(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                  sentinel: int | None = -1) -> DataFrame:
-    """Total, matched, unknown, orphaned and match percentage of a foreign key (R10).
+    """Total, matched, unknown, orphaned and match percentage of a foreign key.
 
     Each child row counts once. With a sentinel, null and sentinel keys are unknown
     rather than orphans. Law: Matched + Unknown + Orphaned = Total.
@@ -104,7 +104,7 @@ def fk_integrity(child: DataFrame, child_key: str, parent: DataFrame, parent_key
 def parent_coverage(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str,
                     names: tuple[str, str, str] = ("Total", "WithChildren", "WithoutChildren"),
                     with_pct: bool = False) -> DataFrame:
-    """Parent rows with and without at least one child (R11); child repeats do not multiply."""
+    """Parent rows with and without at least one child; child repeats do not multiply."""
     keys = (child.select(col(child_key).alias("__key")).filter(F.col("__key").isNotNull())
                  .distinct().withColumn("__has", F.lit(True)))
     joined = parent.select(col(parent_key).alias("__key")).join(keys, "__key", "left")
@@ -122,7 +122,7 @@ def fanout_bucket(n: Column) -> Column:
 
 
 def fanout_histogram(child: DataFrame, key: str) -> DataFrame:
-    """Children per non-null key in buckets 1, 2-5, 6-10, 11-50 and 50+ (R12).
+    """Children per non-null key in buckets 1, 2-5, 6-10, 11-50 and 50+.
 
     Law: the Rows column sums to the child rows with a non-null key.
     """
@@ -132,7 +132,7 @@ def fanout_histogram(child: DataFrame, key: str) -> DataFrame:
 
 
 def attribute_coverage(df: DataFrame, attributes: Sequence[str], sentinel: int = -1) -> DataFrame:
-    """Share of rows whose attribute is usable (not null, not the sentinel) per attribute (R13)."""
+    """Share of rows whose attribute is usable (not null, not the sentinel) per attribute."""
     aggs = [F.count(F.lit(1)).alias("__total")]
     aggs += [F.count_if(usable(a, sentinel)).alias(f"__u{i}") for i, a in enumerate(attributes)]
     one = df.agg(*aggs)
@@ -143,7 +143,7 @@ def attribute_coverage(df: DataFrame, attributes: Sequence[str], sentinel: int =
 
 def quality_report(child: DataFrame, key: str, parent: DataFrame, parent_key: str, id_col: str,
                    amount_col: str) -> DataFrame:
-    """Row count, null keys, orphan keys, duplicate ids and amount sum as (Check, Value) (R14).
+    """Row count, null keys, orphan keys, duplicate ids and amount sum as (Check, Value).
 
     Two aggregations: the child grouped by key (rows, nulls, orphans, amount) and the ids
     grouped to find repeats; both use partial aggregation before their shuffle.

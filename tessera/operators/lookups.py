@@ -33,7 +33,7 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool
 
 def lookup(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, cols: Sequence[str],
            prefix: str = "", max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
-    """Left join on a normalised key (J1).
+    """Left join on a normalised key.
 
     ``key`` is an expression over ``df``; ``ref_key`` names the already-normalised key
     column of ``ref``. Each matching mapping row gives its own output row, and a null or
@@ -54,7 +54,7 @@ def lookup_multiplier(df: DataFrame, ref: DataFrame, key: Column, ref_key: str,
 
 def split_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
                how_cols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Join tool with two outputs (J2): inner-joined rows and left rows without a partner."""
+    """Join tool with two outputs: inner-joined rows and left rows without a partner."""
     matched = left.join(right, on, "inner")
     if how_cols:
         matched = matched.select(*[col(c) for c in how_cols])
@@ -63,7 +63,7 @@ def split_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
 
 
 def left_join(left: DataFrame, right: DataFrame, on, cols: Sequence[str] | None = None) -> DataFrame:
-    """Left join on exact single or composite keys (J3), optionally keeping some right columns."""
+    """Left join on exact single or composite keys, optionally keeping some right columns."""
     if cols is not None:
         keys = [on] if isinstance(on, str) else list(on)
         right = right.select(*keys, *cols)
@@ -71,13 +71,13 @@ def left_join(left: DataFrame, right: DataFrame, on, cols: Sequence[str] | None
 
 
 def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no partner in ``right`` (J4)."""
+    """Rows of ``left`` with no partner in ``right``."""
     return left.join(right, on, "left_anti")
 
 
 def flag_exists(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 name: str = "has_partner") -> DataFrame:
-    """Mark rows that have a partner without multiplying them (J5).
+    """Mark rows that have a partner without multiplying them.
 
     The right side is reduced to its distinct keys first, so the join is one-to-one on
     the right and the partial aggregation absorbs hot keys before the shuffle.
@@ -94,7 +94,7 @@ def override_lookup(df: DataFrame, ref: DataFrame, df_key: str, ref_key: str, va
     """Inside ``scope`` each mapping row with an exactly equal key replaces ``target``.
 
     A null mapped value keeps the original; rows outside the scope or without a match
-    keep theirs, once (J6). The scope sits in the join condition so that duplicate
+    keep theirs, once. The scope sits in the join condition so that duplicate
     mapping keys only multiply the rows they apply to.
     """
     right = ref.select(F.col(ref_key).alias("__ov_key"), F.col(value_col).alias("__ov_val"))
@@ -116,7 +116,7 @@ class LookupStage:
 
 
 def cascade_lookup(df: DataFrame, stages: Sequence[LookupStage]) -> DataFrame:
-    """Rows unmatched by one lookup try the next (J7).
+    """Rows unmatched by one lookup try the next.
 
     A row keeps the first stage that matches; every stage's attributes land in the same
     columns. Matched rows of all stages and the final leftovers form the output.
@@ -140,7 +140,7 @@ def cascade_lookup(df: DataFrame, stages: Sequence[LookupStage]) -> DataFrame:
 
 def convert_currency(df: DataFrame, rates: DataFrame, rate_key: Column, amounts: dict[str, str],
                      null_amount_as_zero: bool = True, rate_col: str = "Rate", small: bool | None = None) -> DataFrame:
-    """Join the rate for ``rate_key`` (CCY-YEAR) and multiply each amount by it (J8).
+    """Join the rate for ``rate_key`` (CCY-YEAR) and multiply each amount by it.
 
     A missing rate counts as 0. A null amount counts as 0 when ``null_amount_as_zero``,
     else stays null. ``amounts`` maps each output column to its input amount column.
@@ -162,7 +162,7 @@ def converted_amounts(amounts: dict[str, str], rate: Column, null_amount_as_zero
 
 def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,
                   out_name: str | None = None) -> DataFrame:
-    """Distinct non-null keys that no mapping row covers (J9), named like the mapping key."""
+    """Distinct non-null keys that no mapping row covers, named like the mapping key."""
     distinct_keys = keys.select(F.col(key_col).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
     known = ref.select(F.col(ref_key).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
     return distinct_keys.join(known, "__k", "left_anti").withColumnRenamed("__k", out_name or ref_key)

@@ -34,7 +34,7 @@ def _sorted_positions(df: DataFrame, order: Sequence[Column], partitions: int |
 
 def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], start: int = 1,
                   partitions: int | None = None) -> DataFrame:
-    """Add a gapless table-wide key ``start, start+1, ...`` following ``order`` (W2).
+    """Add a gapless table-wide key ``start, start+1, ...`` following ``order``.
 
     Rows that tie on ``order`` receive keys in an unspecified order; give a total order
     for a key that is the same under any partitioning.
@@ -51,7 +51,7 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], start: int
 
 def record_id(df: DataFrame, name: str, group: str, order: Sequence[Column], start: int = 1,
               partitions: int | None = None) -> DataFrame:
-    """Number rows ``start..n`` within each ``group`` following ``order`` (W1).
+    """Number rows ``start..n`` within each ``group`` following ``order``.
 
     The per-(group, partition) count table has at most one row per group plus one per
     partition boundary; it is broadcast only when provably small.

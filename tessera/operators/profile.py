@@ -39,7 +39,7 @@ def _per_column(one: DataFrame, table: str, fields: list[str], struct_fields: Ma
 
 
 def table_overview(tables: Mapping[str, DataFrame | None]) -> DataFrame:
-    """Rows and top-level columns of every table, largest first; unreadable tables report −1 (R1)."""
+    """Rows and top-level columns of every table, largest first; unreadable tables report −1."""
     spark = SparkSession.getActiveSession()
     parts = []
     for name, df in tables.items():
@@ -53,7 +53,7 @@ def table_overview(tables: Mapping[str, DataFrame | None]) -> DataFrame:
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
-    """Type and null percentage (1 decimal) of every column; an empty table gives no rows (R2)."""
+    """Type and null percentage (1 decimal) of every column; an empty table gives no rows."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count_if(col(f.name).isNull()).alias(f"__n{i}")
                                                    for i, f in enumerate(fields)]
@@ -71,7 +71,7 @@ def cardinality_category(ratio, distinct):
 
 
 def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: float = 0.015) -> DataFrame:
-    """Distinct non-null values per column and a category from the distinct ratio (R3).
+    """Distinct non-null values per column and a category from the distinct ratio.
 
     Ratio > 0.95 is UNIQUE KEY, > 0.5 HIGH; otherwise more than 20 distinct values is
     MEDIUM, more than 1 LOW, else CONSTANT. The exact count is one aggregation with a
@@ -98,7 +98,7 @@ def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: fl
 
 
 def date_profile(df: DataFrame, table: str) -> DataFrame | None:
-    """Min, max (as timestamp_ntz), distinct count and nulls of each date/timestamp column (R4)."""
+    """Min, max (as timestamp_ntz), distinct count and nulls of each date/timestamp column."""
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, DATE_TYPES)]
     if not names:
         return None
@@ -113,7 +113,7 @@ def date_profile(df: DataFrame, table: str) -> DataFrame | None:
 
 
 def numeric_profile(df: DataFrame, table: str) -> DataFrame | None:
-    """Count, mean, sample standard deviation, min and max of numeric columns, as doubles (R6)."""
+    """Count, mean, sample standard deviation, min and max of numeric columns, as doubles."""
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     if not names:
         return None
@@ -129,7 +129,7 @@ def numeric_profile(df: DataFrame, table: str) -> DataFrame | None:
 
 
 def value_distributions(df: DataFrame, table: str, low: int = 2, high: int = 25) -> DataFrame | None:
-    """Value frequencies of string columns with ``low``..``high`` distinct non-null values (R7).
+    """Value frequencies of string columns with ``low``..``high`` distinct non-null values.
 
     A cheap HyperLogLog pass discards clearly high-cardinality columns, an exact distinct
     count settles the rest, and the frequencies of the chosen columns come from one
@@ -153,7 +153,7 @@ def value_distributions(df: DataFrame, table: str, low: int = 2, high: int = 25)
 
 
 def shared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact column names found in two or more tables, most shared first (R5).
+    """Exact column names found in two or more tables, most shared first.
 
     Works on the schemas (metadata) only, so it reads no data.
     """

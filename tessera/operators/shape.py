@@ -19,7 +19,7 @@ from tessera.functions.columns import SHEET_ERROR_TOKENS, cleanse_string, col
 
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
             keep_rest: bool = False) -> DataFrame:
-    """Select ``keep`` in order (optionally followed by all other columns), minus ``drop`` (P1)."""
+    """Select ``keep`` in order (optionally followed by all other columns), minus ``drop``."""
     cols = list(keep or [])
     if keep_rest or keep is None:
         cols += [c for c in df.columns if c not in cols]
@@ -27,7 +27,7 @@ def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Bulk rename; an existing column that the new name would collide with is dropped first (P2)."""
+    """Bulk rename; an existing column that the new name would collide with is dropped first."""
     targets = set(mapping.values())
     sources = set(mapping)
     out = df.select(*[col(c) for c in df.columns if not (c in targets and c not in sources)])
@@ -45,7 +45,7 @@ def bronze_style_name(name: str) -> str:
 
 
 def sanitize_names(df: DataFrame, rule: Callable[[str], str] = sanitized_name) -> DataFrame:
-    """Rename every column to a storage-safe name; fail if two new names would collide (P3)."""
+    """Rename every column to a storage-safe name; fail if two new names would collide."""
     new = [rule(c) for c in df.columns]
     seen: dict[str, str] = {}
     for old, n in zip(df.columns, new):
@@ -57,7 +57,7 @@ def sanitize_names(df: DataFrame, rule: Callable[[str], str] = sanitized_name) -
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str | DataType], round_integers: bool = True) -> DataFrame:
-    """Cast listed columns (P4). Doubles bound for an integer type are rounded first, because a
+    """Cast listed columns. Doubles bound for an integer type are rounded first, because a
     plain cast truncates."""
     exprs = {}
     for name, t in types.items():
@@ -70,7 +70,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str | DataType], round_integ
 
 
 def replace_errors(df: DataFrame, types: Mapping[str, str], value=None) -> DataFrame:
-    """Cells whose value does not convert (or is a sheet error token) become ``value`` (P5).
+    """Cells whose value does not convert (or is a sheet error token) become ``value``.
 
     True nulls stay null.
     """
@@ -83,12 +83,12 @@ def replace_errors(df: DataFrame, types: Mapping[str, str], value=None) -> DataF
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace nulls per column (P6); works with dotted and spaced names."""
+    """Replace nulls per column; works with dotted and spaced names."""
     return df.withColumns({n: F.coalesce(col(n), F.lit(v)) for n, v in values.items()})
 
 
 def derive(df: DataFrame, formulas: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Formulas in order; each sees earlier results and may overwrite a column (P7)."""
+    """Formulas in order; each sees earlier results and may overwrite a column."""
     for name, expr in formulas:
         df = df.withColumn(name, expr)
     return df
@@ -97,7 +97,7 @@ def derive(df: DataFrame, formulas: Sequence[tuple[str, Column]]) -> DataFrame:
 def cleanse(df: DataFrame, cols: Sequence[str] | None = None, drop_null_rows: bool = False,
             drop_null_columns: bool = False, null_to_blank: bool = False, null_to_zero: bool = False,
             trim: bool = False, upper: bool = False) -> DataFrame:
-    """Cleanse macro (P8): optional all-null row and column removal, null fills, trim, upper."""
+    """Cleanse macro: optional all-null row and column removal, null fills, trim, upper."""
     names = list(cols or df.columns)
     if drop_null_rows:
         df = df.dropna(how="all")
@@ -124,7 +124,7 @@ def cleanse(df: DataFrame, cols: Sequence[str] | None = None, drop_null_rows: bo
 
 
 def cleanse_table(df: DataFrame) -> DataFrame:
-    """Type-driven cleansing (P9): numeric null → 0; text null → '', trimmed, tab/CR/LF
+    """Type-driven cleansing: numeric null → 0; text null → '', trimmed, tab/CR/LF
     deleted, white space runs collapsed, upper case. Dates and other types unchanged."""
     exprs = []
     for f in df.schema.fields:
@@ -138,13 +138,13 @@ def cleanse_table(df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, mapping: Sequence[tuple[str, Column, str]]) -> DataFrame:
-    """Cast, alias and order columns to a fixed contract of (name, expression, type) (P10)."""
+    """Cast, alias and order columns to a fixed schema of (name, expression, type)."""
     return df.select(*[expr.cast(t).alias(name) for name, expr, t in mapping])
 
 
 def filter_values(df: DataFrame, column: str, values: Sequence, exclude: bool = False,
                   keep_nulls: bool = False) -> DataFrame:
-    """``=``/``IN`` or ``!=``/``NOT IN`` with explicit null handling (P11)."""
+    """``=``/``IN`` or ``!=``/``NOT IN`` with explicit null handling."""
     c = col(column)
     cond = c.isin(*values)
     if exclude:
@@ -155,33 +155,33 @@ def filter_values(df: DataFrame, column: str, values: Sequence, exclude: bool =
 
 
 def exclude_scoped(df: DataFrame, rules: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """Drop rows where a rule's scope and condition both hold (P13); unknown never drops."""
+    """Drop rows where a rule's scope and condition both hold; unknown never drops."""
     for scope, cond in rules:
         df = df.filter(~F.coalesce(scope & cond, F.lit(False)))
     return df
 
 
 def drop_blank(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose key is null or '' (P14)."""
+    """Drop rows whose key is null or ''."""
     c = col(column)
     return df.filter(c.isNotNull() & (c != ""))
 
 
 def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of a filter (P15); unknown goes to the second, so no row is lost."""
+    """Both outputs of a filter; unknown goes to the second, so no row is lost."""
     p = F.coalesce(predicate, F.lit(False))
     return df.filter(p), df.filter(~p)
 
 
 def unpivot(df: DataFrame, keys: Sequence[str], values: Sequence[str] | None = None,
             name: str = "Name", value: str = "Value") -> DataFrame:
-    """Columns to (Name, Value) rows, nulls kept (P16); unlisted columns are included."""
+    """Columns to (Name, Value) rows, nulls kept; unlisted columns are included."""
     vals = list(values) if values is not None else [c for c in df.columns if c not in keys]
     return df.unpivot([col(k) for k in keys], [col(v) for v in vals], name, value)
 
 
 def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Union keeping duplicates, null-padding missing columns (U1)."""
+    """Union keeping duplicates, null-padding missing columns."""
     out = dfs[0]
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
@@ -189,7 +189,7 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Positional union; the first input names the columns (U2)."""
+    """Positional union; the first input names the columns."""
     out = dfs[0]
     for d in dfs[1:]:
         out = out.union(d)
@@ -197,12 +197,12 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """SELECT DISTINCT over the chosen columns (A5)."""
+    """SELECT DISTINCT over the chosen columns."""
     return (df.select(*[col(c) for c in cols]) if cols else df).distinct()
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One whole row per key: the first under ``order`` (A6).
+    """One whole row per key: the first under ``order``.
 
     A min over a struct that leads with the ordering columns keeps the aggregation partial,
     so a key holding a third of all rows is reduced on every map task instead of being
@@ -217,17 +217,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def sort(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Global sort (O1)."""
+    """Global sort."""
     return df.orderBy(*keys)
 
 
 def head(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows as a sample (O2)."""
+    """Any ``n`` rows as a sample."""
     return df.limit(n)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = "Rank") -> DataFrame:
-    """The first ``k`` rows under a total ``order`` (O3), ranked 1..k.
+    """The first ``k`` rows under a total ``order``, ranked 1..k.
 
     Spark plans ``orderBy().limit()`` as a per-partition top-k merged once, so only ``k``
     rows per partition move.

@@ -76,7 +76,7 @@ class BillingInputs:
 
 def consolidate(silver: DataFrame, baseline: DataFrame,
                 partners: Sequence[str] = tuple(PARTNER_GROUPS), baseline_small: bool | None = None) -> DataFrame:
-    """Union of conformed rows → client-enriched, rounded and labelled billing rows (C7).
+    """Union of conformed rows → client-enriched, rounded and labelled billing rows.
 
     The baseline join is one-to-many on the trimmed client id; it is broadcast only when
     the baseline provably fits, and otherwise shuffles with AQE splitting hot clients.
@@ -104,7 +104,7 @@ def historic_condition(invoice_date: Column | None = None) -> Column:
 
 
 def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """Filter with both outputs (P15): rows where the predicate holds, and all others
+    """Filter with both outputs: rows where the predicate holds, and all others
     (including unknown), so that together they hold every row exactly once."""
     p = F.coalesce(predicate, F.lit(False))
     return df.filter(p), df.filter(~p)
@@ -145,7 +145,7 @@ def _feed_keys(inputs: BillingInputs, feed: str) -> DataFrame:
 
 
 def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
-    """Distinct (Mapping, Feed, Key) that no mapping row covers, from every feed (C8, J9).
+    """Distinct (Mapping, Feed, Key) that no mapping row covers, from every feed.
 
     Keys are reduced to distinct values per feed before the anti-joins, so the shuffle
     carries one row per key and partition rather than one per billing row.

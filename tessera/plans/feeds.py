@@ -1,4 +1,4 @@
-"""The five billing feeds conformed to one 28-column billing contract.
+"""The five billing feeds conformed to one 28-column billing schema.
 
 Each feed is described as data — which rows it keeps, how it forms its lookup keys, how it
 converts to USD and how each output column is derived — and one routine,
@@ -77,7 +77,7 @@ class FeedSpec:
 
 
 def filter_if_present(df: DataFrame, column: str, predicate: Callable[[Column], Column]) -> DataFrame:
-    """Filter on ``column`` only when the input has it; warn and skip otherwise (P12)."""
+    """Filter on ``column`` only when the input has it; warn and skip otherwise."""
     if column not in df.columns:
         log.warning("column %r is absent; its filter is skipped", column)
         return df
@@ -414,7 +414,7 @@ def filtered_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 
 def conform_feed(spec: FeedSpec, raw: DataFrame, maps: Mappings,
                  kept_observation: Observation | None = None) -> DataFrame:
-    """Run one feed: keep rows, look up product, insurer (and rate), conform to the contract."""
+    """Run one feed: keep rows, look up product, insurer (and rate), conform to the billing schema."""
     kept = kept_rows(spec, raw, maps)
     if kept_observation is not None:
         kept = kept.observe(kept_observation, F.count(F.lit(1)).alias("rows"))
@@ -442,12 +442,12 @@ def feed_silver(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def india_billing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """India feed conformed to the billing contract in USD (INR rate of the entry year)."""
+    """India feed conformed to the billing schema in USD (INR rate of the entry year)."""
     return feed_silver(spark, source_dir, "India")
 
 
 def vietnam_billing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Vietnam feed conformed to the billing contract; amounts already in USD."""
+    """Vietnam feed conformed to the billing schema; amounts already in USD."""
     return feed_silver(spark, source_dir, "Vietnam")
 
 
@@ -457,12 +457,12 @@ def japan_billing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def specialty_billing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Asia and London specialty streams conformed to the billing contract."""
+    """Asia and London specialty streams conformed to the billing schema."""
     return feed_silver(spark, source_dir, "Specialty")
 
 
 def multi_country_billing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Multi-country premium report conformed to the billing contract in USD."""
+    """Multi-country premium report conformed to the billing schema in USD."""
     return feed_silver(spark, source_dir, "Multi-country")
 
 

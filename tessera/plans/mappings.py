@@ -54,7 +54,7 @@ def product_mapping(sheets: DataFrame) -> DataFrame:
 
 
 def fx_rates(sheets: DataFrame) -> DataFrame:
-    """Wide yearly rate sheet (title row, then header) → one rate per currency and year (C6).
+    """Wide yearly rate sheet (title row, then header) → one rate per currency and year.
 
     Rates are USD per local unit. An empty or non-numeric cell gives a null rate; the row
     is kept so that the gap stays visible.

@@ -205,7 +205,7 @@ class _NoMappings(Mappings):
 
 
 def legacy_inner_split(inputs: BillingInputs, feed: str = "India") -> tuple[DataFrame, DataFrame]:
-    """The older conformance (J2): rows whose product, insurer and rate keys all match keep
+    """The older conformance: rows whose product, insurer and rate keys all match keep
     their lookups; every other kept row comes out once, unmapped, with USD amounts of 0."""
     spec = inputs.spec(feed)
     maps = inputs.maps

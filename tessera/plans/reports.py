@@ -58,7 +58,7 @@ def brokerage_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_aggregate(fact: DataFrame, date_col: str, by: list[str], measures: list[str]) -> DataFrame:
-    """Sums of ``measures`` per calendar month of ``date_col`` and ``by`` columns (G4)."""
+    """Sums of ``measures`` per calendar month of ``date_col`` and ``by`` columns."""
     return fact.groupBy(F.trunc(date_col, "month").alias("Month"), *by).agg(
         F.count(F.lit(1)).alias("Rows"), *[F.sum(m).alias(m) for m in measures])
 

@@ -26,7 +26,7 @@ def _nulls_last(c: str):
 
 
 def build_client_dimension(billing: DataFrame, baseline: DataFrame) -> DataFrame:
-    """One row per non-null ClientId with a gapless ClientKey in ClientId order (G1).
+    """One row per non-null ClientId with a gapless ClientKey in ClientId order.
 
     The name comes from the client's earliest invoice (null dates last, then the smallest
     name); baseline attributes from the client's smallest-account baseline row. Both picks
@@ -52,7 +52,7 @@ def build_client_dimension(billing: DataFrame, baseline: DataFrame) -> DataFrame
 
 
 def build_billing_fact(billing: DataFrame, clients: DataFrame) -> DataFrame:
-    """Billing rows with client surrogate keys and yyyymmdd keys per date role (G2)."""
+    """Billing rows with client surrogate keys and yyyymmdd keys per date role."""
     keys = clients.select(F.col("ClientId").alias("__cid"), "ClientKey")
     joined = billing.join(keys, billing["ClientId"] == F.col("__cid"), "left")
     return joined.select(
@@ -62,7 +62,7 @@ def build_billing_fact(billing: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def build_policy_party_bridge(billing: DataFrame) -> DataFrame:
-    """Distinct (DataSource, InvoicePolicyNumber, Role, Party) for client and insurer parties (G3)."""
+    """Distinct (DataSource, InvoicePolicyNumber, Role, Party) for client and insurer parties."""
     rows = billing.filter(F.col("InvoicePolicyNumber").isNotNull())
     links = rows.select("DataSource", "InvoicePolicyNumber", F.inline(F.array(
         F.struct(F.lit("Client").alias("Role"), F.col("ClientId").alias("Party")),

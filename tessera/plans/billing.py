@@ -147,6 +147,10 @@ def _feed_keys(inputs: BillingInputs, feed: str) -> DataFrame:
 def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
     """Distinct (Mapping, Feed, Key) that no mapping row covers, from every feed.
 
+    A key already written in the target sheet (compared under N() of the raw cell) is not
+    proposed again, so appending the backlog and rerunning yields nothing even for keys
+    whose control characters the product mapping load strips.
+
     Keys are reduced to distinct values per feed before the anti-joins, so the shuffle
     carries one row per key and partition rather than one per billing row.
     """
@@ -159,6 +163,7 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
                      .select(F.lit("insurer").alias("Mapping"), "Feed", "Key"))
         prod = keys.select("Feed", F.col("ProductKey").alias("Key")).filter(F.col("Key").isNotNull()).distinct()
         known_prod = (inputs.maps.product_for(feed).select(F.col("KeyNorm").alias("Key"))
+                      .unionByName(inputs.maps.raw_product_keys(feed).select(F.col("KeyNorm").alias("Key")))
                       .filter(F.col("Key").isNotNull()))
         parts.append(prod.join(bounded(known_prod.distinct(), known_small=inputs.maps.small["product"]), "Key", "left_anti")
                      .select(F.lit("product").alias("Mapping"), "Feed", "Key"))

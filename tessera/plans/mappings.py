@@ -140,6 +140,15 @@ class Mappings:
     def product_for(self, feed: str) -> DataFrame:
         return self.product.filter(F.col("Feed") == F.lit(feed))
 
+    def raw_product_keys(self, feed: str) -> DataFrame:
+        """N() of the key cell as written in a feed's product sheet, before cleaning.
+
+        Cleaning removes control characters, so a key written with a trailing tab is kept
+        here in the form that a feed's lookup key takes.
+        """
+        rows = data_rows(sheet_rows(self.sheets, PRODUCT_FILE, feed))
+        return rows.select(norm_key(F.get(F.col("cells"), 0)).alias("KeyNorm"))
+
     @cached_property
     def rates(self) -> DataFrame:
         return fx_rates(self.sheets)

@@ -143,6 +143,8 @@ UNION
 SELECT DISTINCT 'product', f.Feed, f.ProductKey FROM feed_keys f
 WHERE f.ProductKey IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM product_map p WHERE p.Feed = f.Feed AND p.KeyNorm = f.ProductKey)
+  AND NOT EXISTS (SELECT 1 FROM data_rows d WHERE d.file_name = 'Product Mapping.xlsx' AND d.row_no > 1
+                  AND d.sheet = f.Feed AND upper(trim(d.cells[1])) = f.ProductKey)
 UNION
 SELECT DISTINCT 'transtype', 'Specialty', revenue_type FROM spec_asia
 WHERE revenue_type IS NOT NULL

@@ -8,7 +8,7 @@ laptop sample or on a cluster path.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 class MissingTableError(LookupError):
@@ -70,24 +70,42 @@ def append_table(df: DataFrame, target: str, columns: list[str], fmt: str = "par
     padded.write.mode("append").format(fmt).save(target)
 
 
+def _csv_field(c: Column, dtype) -> Column:
+    """One CSV field: null is empty, text is quoted when empty or holding , " CR or LF."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType, StringType
+
+    if isinstance(dtype, StringType):
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(c.isNull(), F.lit("")).when((c == "") | c.rlike('[,"\r\n]'), quoted).otherwise(c)
+    text = F.date_format(c, "yyyy-MM-dd") if isinstance(dtype, DateType) else c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
 def export_csv(df: DataFrame, target: str) -> None:
-    """Write UTF-8 comma-separated part files with a header row and CRLF line ends.
+    """Write UTF-8 comma-separated part files, each with one header row and CRLF line ends.
 
-    Fields holding commas, quotes or line breaks are quoted, and the folder is replaced on
-    a rerun. Dates are written as ISO text so that reading the folder back with the same
-    schema returns the same rows.
+    Fields holding commas, quotes or line breaks are quoted (quotes doubled), an empty
+    string is written as "" and a null as nothing, so reading back gives the same rows.
+    Lines are formatted by Spark expressions; each task then writes its header line
+    before its rows, and the text writer keeps line breaks inside values untouched, which
+    the CSV writer would rewrite. The folder is replaced on a rerun.
     """
-    (df.write.mode("overwrite")
-       .option("header", True)
-       .option("lineSep", "\r\n")
-       .option("encoding", "UTF-8")
-       .option("quoteAll", False)
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .option("escape", '"')
-       .option("emptyValue", '""')
-       .option("dateFormat", "yyyy-MM-dd")
-       .csv(target))
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    header = ",".join('"' + n.replace('"', '""') + '"' if any(ch in n for ch in ',"\r\n') or n == "" else n
+                      for n in df.columns)
+    fields = [_csv_field(F.col("`" + f.name.replace("`", "``") + "`"), f.dataType) for f in df.schema.fields]
+    lines = df.select(F.concat_ws(",", *fields).alias("value"))
+
+    def with_header(batches):
+        yield pd.DataFrame({"value": [header]})
+        for batch in batches:
+            yield batch
+
+    lines.mapInPandas(with_header, "value string").write.mode("overwrite") \
+        .option("lineSep", "\r\n").option("encoding", "UTF-8").text(target)
 
 
 def read_csv_export(spark: SparkSession, target: str, schema) -> DataFrame:

@@ -39,9 +39,11 @@ rate_header AS (
   WHERE file_name = 'FX Rates.xlsx' AND sheet = 'Rates' AND row_no = 2
 ),
 rate_cells AS (
-  SELECT d.cells[1] AS code, unnest(range(2, len(d.cells) + 1)) AS pos, d.cells, r.h
-  FROM data_rows d JOIN rate_header r USING (file_name, sheet)
-  WHERE d.row_no > 2
+  SELECT * FROM (
+    SELECT d.cells[1] AS code, unnest(range(2, len(r.h) + 1)) AS pos, d.cells, r.h
+    FROM data_rows d JOIN rate_header r USING (file_name, sheet)
+    WHERE d.row_no > 2)
+  WHERE h[pos] IS NOT NULL
 ),
 fx_rates AS (
   SELECT upper(trim(code)) || '-' || CAST(TRY_CAST(trim(h[pos]) AS INTEGER) AS VARCHAR) AS CCYYEAR,

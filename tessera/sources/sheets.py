@@ -65,16 +65,16 @@ def promote_headers(rows: DataFrame, header_row: int = 1, keep: Sequence[str] =
 def unpivot_cells(rows: DataFrame, header_row: int, key_index: int = 0) -> DataFrame:
     """Wide sheet to long rows without collecting anything to the driver.
 
-    Every data row yields one record per non-key cell: ``(key, name, value)``, where
-    ``name`` is the header text of that cell's position. The header is one row per sheet,
-    so joining it by position is a broadcast of a bounded table.
+    Every data row yields one record per named header position other than the key:
+    ``(key, name, value)``, where a cell missing from a short row gives a null value. The
+    header is one row per sheet, so joining it to the data rows is a broadcast of a bounded
+    table.
     """
     header = (rows.filter(F.col("row_no") == header_row)
-                  .select("file_name", "sheet", F.posexplode("cells").alias("pos", "name")))
-    data = (data_rows(rows, header_row)
-            .select("file_name", "sheet", "row_no",
-                    F.get(F.col("cells"), key_index).alias("key"),
-                    F.posexplode("cells").alias("pos", "value"))
-            .filter(F.col("pos") != key_index))
-    return (data.join(F.broadcast(header), ["file_name", "sheet", "pos"], "inner")
-                .select("file_name", "sheet", "row_no", "key", "pos", "name", "value"))
+                  .select("file_name", "sheet", F.posexplode("cells").alias("pos", "name"))
+                  .filter((F.col("pos") != key_index) & F.col("name").isNotNull()))
+    data = data_rows(rows, header_row).select("file_name", "sheet", "row_no", "cells",
+                                              F.get(F.col("cells"), key_index).alias("key"))
+    return (data.join(F.broadcast(header), ["file_name", "sheet"], "inner")
+                .select("file_name", "sheet", "row_no", "key", "pos", "name",
+                        F.get(F.col("cells"), F.col("pos")).alias("value")))

@@ -348,3 +348,48 @@ def approx_fanout_quantiles(spark: SparkSession, source_dir: str, accuracy: int
                       q.alias("__q"), F.max("__n").alias("Max")) \
         .select("Keys", "Rows", F.col("__q")[0].cast("bigint").alias("P50"), F.col("__q")[1].cast("bigint").alias("P90"),
                 F.col("__q")[2].cast("bigint").alias("P99"), F.col("Max").cast("bigint").alias("Max"))
+
+
+# Lag buckets between a detail line's posting date and the day it was loaded.
+LATENCY_BUCKETS = [(0, "same day"), (7, "1-7 days"), (30, "8-30 days"), (90, "31-90 days")]
+
+
+def detail_load_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail rows and exact amounts by how long after posting they were loaded.
+
+    Lines loaded months after their posting date change daily totals that were already
+    reported; this shows how many there are and how much money they carry. A load before
+    the posting date is 'before posting'; a missing posting date is its own group.
+    """
+    detail = _src(spark, source_dir)["txn_detail"]
+    lag = F.datediff(F.to_date("LoadedAt"), F.col("PostingDate"))
+    bucket = F.when(lag.isNull(), F.lit(None).cast("string")).when(lag < 0, "before posting")
+    for bound, label in LATENCY_BUCKETS:
+        bucket = bucket.when(lag <= bound, label)
+    bucket = bucket.otherwise("over 90 days")
+    return detail.groupBy(bucket.alias("LoadLag")).agg(
+        F.count(F.lit(1)).alias("Rows"), F.sum("Amount").cast("decimal(38,4)").alias("Amount"),
+        F.max(lag).alias("MaxLagDays"))
+
+
+def invoice_integrity_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per data source, invoices whose transaction id is unknown (null or −1) or orphaned.
+
+    Attributes referential failures to the source system that produced them. Invoices are
+    counted per (source, transaction id) before the header lookup.
+    """
+    src = _src(spark, source_dir)
+    per_key = src["invoice"].groupBy("DataSourceInstanceId", F.col("TransactionId").alias("__key")) \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_key.join(parent_keys(src["txn_header"], "TransactionId"), "__key", "left")
+    unknown = F.col("__key").isNull() | (F.col("__key") == -1)
+    orphan = ~unknown & F.col("__present").isNull()
+    return joined.groupBy("DataSourceInstanceId").agg(
+        F.sum("__n").cast("bigint").alias("Invoices"),
+        F.coalesce(F.sum(F.when(unknown, F.col("__n"))), F.lit(0)).cast("bigint").alias("Unknown"),
+        F.coalesce(F.sum(F.when(orphan, F.col("__n"))), F.lit(0)).cast("bigint").alias("Orphaned"))
+
+
+def transactions_per_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of transaction headers per policy id (−1 and orphan ids included)."""
+    return fanout_histogram(_src(spark, source_dir)["txn_header"], "PolicyId")

@@ -234,3 +234,22 @@ SELECT Currency,
   count(*) AS Rows, CAST(sum(DocumentAmount) AS DECIMAL(38,4)) AS Amount
 FROM invoice GROUP BY 1, 2
 """
+
+DETAIL_LOAD_LATENCY_SQL = """
+SELECT CASE WHEN lag IS NULL THEN NULL WHEN lag < 0 THEN 'before posting' WHEN lag <= 0 THEN 'same day'
+            WHEN lag <= 7 THEN '1-7 days' WHEN lag <= 30 THEN '8-30 days' WHEN lag <= 90 THEN '31-90 days'
+            ELSE 'over 90 days' END AS LoadLag,
+       count(*) AS Rows, CAST(sum(Amount) AS DECIMAL(38,4)) AS Amount, CAST(max(lag) AS INTEGER) AS MaxLagDays
+FROM (SELECT *, CAST(LoadedAt AS DATE) - PostingDate AS lag FROM txn_detail)
+GROUP BY 1
+"""
+
+INVOICE_INTEGRITY_BY_SOURCE_SQL = """
+SELECT i.DataSourceInstanceId, count(*) AS Invoices,
+       count(*) FILTER (WHERE i.TransactionId IS NULL OR i.TransactionId = -1) AS Unknown,
+       count(*) FILTER (WHERE i.TransactionId IS NOT NULL AND i.TransactionId <> -1 AND h.TransactionId IS NULL) AS Orphaned
+FROM invoice i LEFT JOIN (SELECT DISTINCT TransactionId FROM txn_header) h ON h.TransactionId = i.TransactionId
+GROUP BY 1
+"""
+
+TRANSACTIONS_PER_POLICY_SQL = _fanout_sql("txn_header", "PolicyId")

@@ -131,10 +131,11 @@ def parse_money(c: str | Column) -> Column:
 
 
 def parse_duration_days(c: str | Column) -> Column:
-    """'84 days?' or '1 day' to a whole number of days; anything else is null."""
-    t = F.trim(col(c))
-    m = F.regexp_extract(t, r"^([0-9]+(\.[0-9]+)?)\s*days?\??$", 1)
-    return F.when(m != "", m.try_cast("double"))
+    """'84 days?' → 84 and '1 day' → 1 by deleting 'days', 'day' and '?'; other text is null."""
+    t = F.regexp_replace(F.coalesce(col(c), F.lit("")), r"^\s+|\s+$", "")
+    for token in ("days", "day", "?"):
+        t = F.replace(t, F.lit(token), F.lit(""))
+    return parse_number(t)
 
 
 def parse_date(c: str | Column, formats: Sequence[str] = ("yyyyMMdd", "yyyy-MM-dd")) -> Column:
@@ -216,3 +217,42 @@ def usable(c: str | Column, sentinel: int = -1) -> Column:
 def pct(num: Column, den: Column, digits: int = 2) -> Column:
     """Rounded percentage, null when the denominator is 0."""
     return F.round(F.try_divide(num.cast("double") * 100.0, den.cast("double")), digits)
+
+
+def first_non_null(*cols: str | Column) -> Column:
+    """Fallback chain: the first non-null of the given columns."""
+    return F.coalesce(*[col(c) for c in cols])
+
+
+def default_term_dates(invoice: str | Column, start: str | Column, end: str | Column,
+                       months: int = 12) -> tuple[Column, Column]:
+    """A missing start takes the invoice date; a missing end takes the invoice date plus
+    ``months`` (29 February plus a year is 28 February)."""
+    inv = col(invoice)
+    return F.coalesce(col(start), inv), F.coalesce(col(end), F.add_months(inv, months))
+
+
+def calendar_parts(d: str | Column) -> dict[str, Column]:
+    """Year, month, month name, 'Qn' quarter, yyyymmdd key and yyyymm sort key of a date."""
+    c = col(d)
+    return {"Year": F.year(c), "Month": F.month(c), "MonthName": F.date_format(c, "MMMM"),
+            "Quarter": F.concat(F.lit("Q"), F.quarter(c).cast("string")), "DateKey": date_key(c),
+            "YearMonthSort": F.year(c) * 100 + F.month(c)}
+
+
+def to_date_flags(d: str | Column, as_of: str, fiscal_start_month: int = 7) -> dict[str, Column]:
+    """Week-to-date and fiscal-year-to-date flags relative to ``as_of`` (both ends included)."""
+    c, today = col(d), F.lit(as_of).cast("date")
+    fy_start = F.make_date(F.when(F.month(today) >= fiscal_start_month, F.year(today)).otherwise(F.year(today) - 1),
+                           F.lit(fiscal_start_month), F.lit(1))
+    return {"IsWTD": (c >= week_start(today)) & (c <= today), "IsYTD": (c >= fy_start) & (c <= today)}
+
+
+def elapsed_days(start: str | Column, end: str | Column, is_open: Column | None = None,
+                 as_of: str | None = None) -> Column:
+    """Days from start to end; while open and without an end, to ``as_of``; else null."""
+    s, e = col(start), col(end)
+    out = F.when(e.isNotNull(), F.datediff(e, s))
+    if is_open is not None and as_of is not None:
+        out = out.when(is_open, F.datediff(F.lit(as_of).cast("date"), s))
+    return out

@@ -164,3 +164,22 @@ def quality_report(child: DataFrame, key: str, parent: DataFrame, parent_key: st
     dup_rows = dups.select(F.lit("duplicate_keys").alias("Check"),
                            F.col("duplicate_keys").cast("decimal(38,4)").alias("Value"))
     return main_rows.unionByName(dup_rows)
+
+
+def summarize(df: DataFrame, measures: Sequence[str], digits: int = 2) -> DataFrame:
+    """Whole-table row count and, per measure, rounded sum, minimum and maximum."""
+    aggs = [F.count(F.lit(1)).alias("Rows")]
+    for m in measures:
+        aggs += [F.round(F.sum(col(m)), digits).alias(f"{m}Sum"), F.min(col(m)).alias(f"{m}Min"),
+                 F.max(col(m)).alias(f"{m}Max")]
+    return df.agg(*aggs)
+
+
+def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Several exact distinct non-null counts in one aggregation, plus the row count."""
+    return df.agg(F.count(F.lit(1)).alias("Rows"), *[F.count_distinct(col(c)).alias(c) for c in cols])
+
+
+def conditional_counts(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """Rows meeting each named condition (unknown counts as not met), in one pass."""
+    return df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()])

@@ -204,6 +204,9 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One whole row per key: the first under ``order``.
 
+    ``order`` holds value expressions compared ascending with nulls first; put
+    ``c.isNull()`` before ``c`` for nulls last, or negate a number for descending.
+
     A min over a struct that leads with the ordering columns keeps the aggregation partial,
     so a key holding a third of all rows is reduced on every map task instead of being
     sorted in one window partition.

@@ -16,7 +16,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import classify, col, compose_key, decode_values, norm_key, parse_date
+from tessera.functions.columns import (
+    classify, col, compose_key, decode_values, default_term_dates, norm_key, parse_date,
+)
 from tessera.operators.lookups import converted_amounts, lookup, lookup_multiplier, override_lookup
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
@@ -330,9 +332,10 @@ def multi_country_derived(df: DataFrame) -> DataFrame:
     src = F.upper(F.col("source_name"))
     country = classify([(src.contains(tok), c) for tok, c, _ in COUNTRY_TOKENS], None)
     currency = classify([(src.contains(tok), ccy) for tok, _, ccy in COUNTRY_TOKENS], None)
+    start, end = default_term_dates("invoice_date", "effective_date", "expiry_date")
     return kept.withColumns({
-        "effective_date": F.coalesce(F.col("effective_date"), F.col("invoice_date")),
-        "expiry_date": F.coalesce(F.col("expiry_date"), F.add_months(F.col("invoice_date"), 12)),
+        "effective_date": start,
+        "expiry_date": end,
         "RevenueCountry": country.cast("string"),
         "Currency": currency.cast("string"),
     })

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
-    col, date_key, due_horizon, fiscal_label, fiscal_year, parse_money, parse_number, parse_schedule_date,
-    strip_to_null, week_of_year, week_start,
+    calendar_parts, col, due_horizon, elapsed_days, fiscal_label, fiscal_year, parse_duration_days, parse_money,
+    parse_schedule_date, strip_to_null, to_date_flags, week_of_year, week_start,
 )
 from tessera.operators.numbering import surrogate_key
 from tessera.operators.shape import first_per_key
@@ -35,26 +35,26 @@ def dim_date(spark: SparkSession, start: str = "2025-06-01", end: str = "2026-06
     July–June and is named for the year it ends in. IsWTD and IsYTD (fiscal) mark days from
     the start of the week or fiscal year up to ``as_of``.
     """
-    s, e, today = F.lit(start).cast("date"), F.lit(end).cast("date"), F.lit(as_of).cast("date")
-    days = spark.range(1).select(F.datediff(e, s).alias("n")).first()["n"] + 1
+    cal = date_range(spark, start, end)
     d = F.col("Date")
-    fy_start = F.make_date(F.when(F.month(today) >= fiscal_start_month, F.year(today)).otherwise(F.year(today) - 1),
-                           F.lit(fiscal_start_month), F.lit(1))
-    cal = spark.range(days).select(F.date_add(s, F.col("id").cast("int")).alias("Date"))
+    parts = calendar_parts(d)
+    flags = to_date_flags(d, as_of, fiscal_start_month)
     fy = fiscal_year(d, fiscal_start_month)
     return cal.select(
-        date_key(d).cast("bigint").alias("DateKey"), d,
-        F.year(d).cast("bigint").alias("Year"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("Quarter"),
-        F.month(d).cast("bigint").alias("Month"),
-        F.date_format(d, "MMMM").alias("MonthName"),
-        (F.year(d) * 100 + F.month(d)).cast("bigint").alias("YearMonthSort"),
-        week_of_year(d).cast("bigint").alias("WeekNumber"),
-        week_start(d).alias("WeekStartDate"),
-        fy.cast("bigint").alias("FiscalYear"),
-        fiscal_label(fy).alias("FiscalYearLabel"),
-        ((d >= week_start(today)) & (d <= today)).alias("IsWTD"),
-        ((d >= fy_start) & (d <= today)).alias("IsYTD"))
+        parts["DateKey"].cast("bigint").alias("DateKey"), d,
+        parts["Year"].cast("bigint").alias("Year"), parts["Quarter"].alias("Quarter"),
+        parts["Month"].cast("bigint").alias("Month"), parts["MonthName"].alias("MonthName"),
+        parts["YearMonthSort"].cast("bigint").alias("YearMonthSort"),
+        week_of_year(d).cast("bigint").alias("WeekNumber"), week_start(d).alias("WeekStartDate"),
+        fy.cast("bigint").alias("FiscalYear"), fiscal_label(fy).alias("FiscalYearLabel"),
+        flags["IsWTD"].alias("IsWTD"), flags["IsYTD"].alias("IsYTD"))
+
+
+def date_range(spark: SparkSession, start: str, end: str) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included, in a ``Date`` column."""
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    days = spark.range(1).select(F.datediff(e, s).alias("n")).first()["n"] + 1
+    return spark.range(max(days, 0)).select(F.date_add(s, F.col("id").cast("int")).alias("Date"))
 
 
 def dim_clients(quotes: DataFrame, sales: DataFrame, order: list[Column] | None = None) -> DataFrame:
@@ -118,15 +118,13 @@ def fact_quotes(quotes: DataFrame) -> DataFrame:
 def fact_issues(issues: DataFrame, as_of: str) -> DataFrame:
     """Issue register: trimmed, blank tickets dropped, IsOpen and DaysOpen (to the fix date,
     else to ``as_of`` while open, else null)."""
-    today = F.lit(as_of).cast("date")
     out = issues.select(
         trim_all("Ticket Number").alias("TicketNumber"), col("Date").cast("date").alias("RaisedDate"),
         col("Date Fixed").cast("date").alias("FixedDate"), trim_all("Status").alias("Status"),
         trim_all("Description").alias("Description"), trim_all("Reporter").alias("Reporter"))
     out = out.filter(F.col("TicketNumber") != "")
     is_open = F.col("Status") == "Open"
-    days = (F.when(F.col("FixedDate").isNotNull(), F.datediff("FixedDate", "RaisedDate"))
-             .when(is_open, F.datediff(today, F.col("RaisedDate"))).cast("bigint"))
+    days = elapsed_days("RaisedDate", "FixedDate", is_open, as_of).cast("bigint")
     return out.select("TicketNumber", "RaisedDate", "FixedDate", "Status", is_open.alias("IsOpen"),
                       days.alias("DaysOpen"), "Description", "Reporter")
 
@@ -152,14 +150,6 @@ def fact_change_orders(changes: DataFrame) -> DataFrame:
                       "CompletionPct", "Requirements")
 
 
-def parse_duration(c: str | Column) -> Column:
-    """'84 days?' → 84 and '1 day' → 1 by deleting 'days', 'day' and '?'; other text → null."""
-    t = trim_all(c)
-    for token in ("days", "day", "?"):
-        t = F.replace(t, F.lit(token), F.lit(""))
-    return parse_number(t)
-
-
 def fact_project_tasks(tasks: DataFrame, as_of: str) -> DataFrame:
     """Project plan: parsed schedule dates and durations, effective finish, criticality,
     horizon and days until finish as of ``as_of``, and a delay flag."""
@@ -170,7 +160,7 @@ def fact_project_tasks(tasks: DataFrame, as_of: str) -> DataFrame:
         parse_schedule_date(trim_all("Actual Finish")).alias("ActualFinish"),
         parse_schedule_date(trim_all("Baseline Deliverable Start")).alias("BaselineStart"),
         parse_schedule_date(trim_all("Baseline Deliverable Finish")).alias("BaselineFinish"),
-        parse_duration("Duration").alias("Duration"), col("% Complete").cast("double").alias("PctComplete"),
+        parse_duration_days("Duration").alias("Duration"), col("% Complete").cast("double").alias("PctComplete"),
         trim_all("Task Mode").alias("TaskMode"), trim_all("Resource Names").alias("ResourceNames"),
         trim_all("Critical").alias("Critical"), col("Predecessors").cast("bigint").alias("Predecessors"),
         trim_all("Notes").alias("Notes"))

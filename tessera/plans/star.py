@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_key
 from tessera.operators.numbering import surrogate_key
+from tessera.operators.shape import first_per_key
 from tessera.plans.billing import BillingInputs
 from tessera.session import checkpoint_root
 from tessera.sources.tables import overwrite_table
@@ -109,3 +110,55 @@ def run_star(spark: SparkSession, source_dir: str, target_root: str) -> None:
     overwrite_table(clients, f"{target_root}/client_dimension")
     overwrite_table(build_billing_fact(billing, clients), f"{target_root}/billing_fact")
     overwrite_table(build_policy_party_bridge(billing), f"{target_root}/policy_party_bridge")
+
+
+def build_dimension(sources: list[DataFrame], natural_key: str, key_name: str,
+                    order: list | None = None) -> DataFrame:
+    """Merge one to three sources on a natural key into a unique dimension with a gapless
+    surrogate key.
+
+    The first source lists the members; later sources add their other columns by left
+    join. Each source is first reduced to one row per key (the smallest row under the
+    value expressions ``order``, by default all columns with nulls last), so the dimension
+    stays unique even when a source repeats keys, and the reduction combines map-side for
+    hot keys.
+    """
+    def one_per_key(df: DataFrame) -> DataFrame:
+        cols = [e for c in df.columns if c != natural_key for e in (F.col(c).isNull(), F.col(c))]
+        return first_per_key(df.filter(F.col(natural_key).isNotNull()), [natural_key], order or cols)
+
+    dim = one_per_key(sources[0])
+    for extra in sources[1:]:
+        added = [c for c in extra.columns if c != natural_key and c not in dim.columns]
+        dim = dim.join(one_per_key(extra.select(natural_key, *added)), natural_key, "left")
+    keyed = surrogate_key(dim, key_name, [F.col(natural_key)])
+    return keyed.select(key_name, *[c for c in keyed.columns if c != key_name])
+
+
+def build_fact(src: DataFrame, dims: dict[str, tuple[DataFrame, str, str]], date_roles: dict[str, str]) -> DataFrame:
+    """Swap natural keys for surrogate keys and add a yyyymmdd key per date role.
+
+    ``dims`` maps a natural-key column of ``src`` to (dimension, its natural key, its
+    surrogate key); an unmatched or null natural key gives a null surrogate key.
+    ``date_roles`` maps each date column to the name of its key column.
+    """
+    out = src
+    for column, (dim, dim_key, surrogate) in dims.items():
+        keys = dim.select(F.col(dim_key).alias(f"__{column}_nk"), F.col(surrogate).alias(surrogate))
+        out = out.join(keys, out[column] == F.col(f"__{column}_nk"), "left").drop(f"__{column}_nk", column)
+    return out.withColumns({key: date_key(d) for d, key in date_roles.items()})
+
+
+def build_bridge(links: DataFrame, left: tuple[DataFrame, str, str], right: tuple[DataFrame, str, str],
+                 role: str | None = None) -> DataFrame:
+    """Many-to-many bridge of surrogate keys: distinct (left key, right key[, role]) pairs.
+
+    ``left`` and ``right`` are (dimension, natural key in ``links`` and the dimension,
+    surrogate key); links whose ends are not both in their dimensions are dropped.
+    """
+    ldim, lnat, lkey = left
+    rdim, rnat, rkey = right
+    out = (links.join(ldim.select(lnat, lkey), lnat, "inner")
+                .join(rdim.select(rnat, rkey), rnat, "inner"))
+    cols = [lkey, rkey] + ([role] if role else [])
+    return out.select(*cols).distinct()

@@ -87,25 +87,22 @@ def export_csv(df: DataFrame, target: str) -> None:
 
     Fields holding commas, quotes or line breaks are quoted (quotes doubled), an empty
     string is written as "" and a null as nothing, so reading back gives the same rows.
-    Lines are formatted by Spark expressions; each task then writes its header line
-    before its rows, and the text writer keeps line breaks inside values untouched, which
-    the CSV writer would rewrite. The folder is replaced on a rerun.
+    Lines are formatted by Spark expressions and written by the text writer, which keeps
+    line breaks inside values untouched (the CSV writer would rewrite them). The first row
+    of every partition — position 0 in the low bits of ``monotonically_increasing_id`` —
+    carries the header line, so each part file starts with it. The folder is replaced on a
+    rerun.
     """
-    import pandas as pd
     from pyspark.sql import functions as F
 
     header = ",".join('"' + n.replace('"', '""') + '"' if any(ch in n for ch in ',"\r\n') or n == "" else n
                       for n in df.columns)
     fields = [_csv_field(F.col("`" + f.name.replace("`", "``") + "`"), f.dataType) for f in df.schema.fields]
-    lines = df.select(F.concat_ws(",", *fields).alias("value"))
-
-    def with_header(batches):
-        yield pd.DataFrame({"value": [header]})
-        for batch in batches:
-            yield batch
-
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite") \
-        .option("lineSep", "\r\n").option("encoding", "UTF-8").text(target)
+    line = F.concat_ws(",", *fields)
+    first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first_in_partition, F.concat(F.lit(header + "\r\n"), line)).otherwise(line)
+                      .alias("value"))
+    lines.write.mode("overwrite").option("lineSep", "\r\n").option("encoding", "UTF-8").text(target)
 
 
 def read_csv_export(spark: SparkSession, target: str, schema) -> DataFrame:

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql.types import (
-    DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType, TimestampNTZType,
-    TimestampType,
+    ArrayType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, MapType, ShortType, StringType,
+    StructType, TimestampNTZType, TimestampType,
 )
 
 from tessera.functions.columns import col
@@ -97,6 +98,46 @@ def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: fl
                       ratio.alias("Ratio"), cardinality_category(ratio, F.col("DistinctValues")).alias("Category"))
 
 
+def value_key(c: Column, dtype) -> Column:
+    """An exact text key for a value of any type: equal values (by Spark's grouping
+    semantics, so -0.0 = 0.0 and NaN = NaN) give equal keys and different values different
+    keys. Null stays null."""
+    if isinstance(dtype, StringType):
+        return c
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dtype, (ArrayType, MapType, StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def cardinality_profiles(tables: Mapping[str, DataFrame], approx: bool = False, rsd: float = 0.015) -> DataFrame:
+    """Cardinality profile of many tables in one job (exact or estimated).
+
+    Every row of every table becomes (table, column, value key) records; an exact profile
+    reduces them to distinct keys per column and counts those, two shuffles for the whole
+    registry, with both steps combining map-side. The estimated profile keeps one
+    HyperLogLog++ sketch per column instead of the distinct keys.
+    """
+    longs = []
+    for name, df in tables.items():
+        recs = [F.struct(F.lit(f.name).alias("ColumnName"), value_key(col(f.name), f.dataType).alias("v"))
+                for f in df.schema.fields]
+        longs.append(df.select(F.lit(name).alias("TableName"), F.inline(F.array(*recs))))
+    long = _union(longs)
+    if approx:
+        per_col = long.groupBy("TableName", "ColumnName").agg(
+            F.count(F.lit(1)).alias("Rows"), F.approx_count_distinct("v", rsd).alias("DistinctValues"))
+    else:
+        per_value = long.groupBy("TableName", "ColumnName", "v").agg(F.count(F.lit(1)).alias("__n"))
+        per_col = per_value.groupBy("TableName", "ColumnName").agg(
+            F.sum("__n").alias("Rows"), F.count("v").alias("DistinctValues"))
+    ratio = F.col("DistinctValues") / F.col("Rows")
+    return per_col.select("TableName", "ColumnName", F.col("Rows").cast("bigint").alias("Rows"),
+                          F.col("DistinctValues").cast("bigint").alias("DistinctValues"), ratio.alias("Ratio"),
+                          cardinality_category(ratio, F.col("DistinctValues")).alias("Category"))
+
+
 def date_profile(df: DataFrame, table: str) -> DataFrame | None:
     """Min, max (as timestamp_ntz), distinct count and nulls of each date/timestamp column."""
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, DATE_TYPES)]

@@ -33,14 +33,12 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct-value ratio and category of every column of every registry table."""
-    return profile.union_profiles([profile.cardinality_profile(df, n)
-                                   for n, df in _readable(spark, source_dir).items()])
+    return profile.cardinality_profiles(_readable(spark, source_dir))
 
 
 def approx_cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cardinality profile from HyperLogLog++ distinct estimates (about 1.2% standard error)."""
-    return profile.union_profiles([profile.cardinality_profile(df, n, approx=True)
-                                   for n, df in _readable(spark, source_dir).items()])
+    return profile.cardinality_profiles(_readable(spark, source_dir), approx=True)
 
 
 def date_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -429,7 +429,7 @@ def conform_feed(spec: FeedSpec, raw: DataFrame, maps: Mappings,
         df = spec.extra(df, maps)
     exprs = dict(spec.outputs)
     if spec.rate_key is not None:
-        df = lookup(df, maps.rates.filter(F.col("Rate").isNotNull()), spec.rate_key, "CCYYEAR", ["Rate"],
+        df = lookup(df, maps.rates, spec.rate_key, "CCYYEAR", ["Rate"],
                     prefix="__fx_", small=small["rates"])
         exprs.update(converted_amounts(spec.amounts, F.col("__fx_Rate"), spec.null_amount_as_zero))
     exprs["DataSource"] = F.lit(spec.name)

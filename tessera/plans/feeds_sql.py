@@ -95,7 +95,7 @@ india_silver AS (
   FROM india_billing i
   LEFT JOIN (SELECT * FROM product_map WHERE Feed = 'India') p ON p.KeyNorm = upper(trim(i.policy_type))
   LEFT JOIN insurer_map m ON m.InsurerKey = upper(trim(i.insurer))
-  LEFT JOIN good_rates r ON r.CCYYEAR = 'INR-' || CAST(year(i.entry_date) AS VARCHAR)
+  LEFT JOIN fx_rates r ON r.CCYYEAR = 'INR-' || CAST(year(i.entry_date) AS VARCHAR)
   WHERE i.department <> 'EB'
 )"""
 
@@ -145,7 +145,7 @@ japan_silver AS (
   FROM japan_dates j
   LEFT JOIN (SELECT * FROM product_map WHERE Feed = 'Japan') p ON p.KeyNorm = upper(trim(j.insurance_class))
   LEFT JOIN insurer_map m ON m.InsurerKey = upper(trim(j.insurer_name))
-  LEFT JOIN good_rates r ON r.CCYYEAR = 'JPY-' || CAST(year(j.d_start) AS VARCHAR)
+  LEFT JOIN fx_rates r ON r.CCYYEAR = 'JPY-' || CAST(year(j.d_start) AS VARCHAR)
 )"""
 
 SPECIALTY_SILVER_CTE = r"""
@@ -242,7 +242,7 @@ mc_silver AS (
   FROM mc_prepared x
   LEFT JOIN (SELECT * FROM product_map WHERE Feed = 'Multi-country') p ON p.KeyNorm = upper(trim(x.risk_description))
   LEFT JOIN insurer_map m ON m.InsurerKey = upper(trim(x.insurer_name))
-  LEFT JOIN good_rates r ON r.CCYYEAR = x.Currency || '-' || CAST(year(x.invoice_date) AS VARCHAR)
+  LEFT JOIN fx_rates r ON r.CCYYEAR = x.Currency || '-' || CAST(year(x.invoice_date) AS VARCHAR)
 )"""
 
 

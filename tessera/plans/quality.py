@@ -214,7 +214,8 @@ def legacy_inner_split(inputs: BillingInputs, feed: str = "India") -> tuple[Data
         .distinct().withColumn("__ins_hit", F.lit(True))
     prod = maps.product_for(feed).select(F.col("KeyNorm").alias("__pk")).filter(F.col("__pk").isNotNull()) \
         .distinct().withColumn("__prod_hit", F.lit(True))
-    rates = _good_rate_keys(maps).withColumnRenamed("RateKey", "__rk")
+    rates = (maps.rates.filter(F.col("CCYYEAR").isNotNull()).select(F.col("CCYYEAR").alias("__rk")).distinct()
+             .withColumn("__rate_hit", F.lit(True)))
     flagged = (raw.withColumns({"__ik": spec.insurer_key, "__pk": spec.product_key, "__rk": spec.rate_key})
                   .join(bounded(ins, known_small=maps.small["insurer"]), "__ik", "left")
                   .join(bounded(prod, known_small=maps.small["product"]), "__pk", "left")

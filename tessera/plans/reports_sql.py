@@ -248,13 +248,13 @@ india_flags AS (
   SELECT i.*,
     upper(trim(i.insurer)) IN (SELECT InsurerKey FROM insurer_map WHERE InsurerKey IS NOT NULL)
     AND upper(trim(i.policy_type)) IN (SELECT KeyNorm FROM product_map WHERE Feed = 'India' AND KeyNorm IS NOT NULL)
-    AND 'INR-' || CAST(year(i.entry_date) AS VARCHAR) IN (SELECT CCYYEAR FROM good_rates WHERE CCYYEAR IS NOT NULL) AS ok
+    AND 'INR-' || CAST(year(i.entry_date) AS VARCHAR) IN (SELECT CCYYEAR FROM fx_rates WHERE CCYYEAR IS NOT NULL) AS ok
   FROM india_billing i WHERE i.department <> 'EB'
 )
 SELECT s.*, 'matched' AS Outcome FROM india_silver s
 WHERE s.InsurerName IN (SELECT InsurerKey FROM insurer_map WHERE InsurerKey IS NOT NULL)
   AND s.SystemProductId IN (SELECT KeyNorm FROM product_map WHERE Feed = 'India' AND KeyNorm IS NOT NULL)
-  AND 'INR-' || CAST(year(s.InvoiceDate) AS VARCHAR) IN (SELECT CCYYEAR FROM good_rates WHERE CCYYEAR IS NOT NULL)
+  AND 'INR-' || CAST(year(s.InvoiceDate) AS VARCHAR) IN (SELECT CCYYEAR FROM fx_rates WHERE CCYYEAR IS NOT NULL)
 UNION ALL
 SELECT rm_name, 0.0, 'Null', 'IN-' || cust_code, cust_name, 'India', department, 'UNKNOWN_IN', expiry_date, entry_date,
        NULL, NULL, start_date, 'India', NULL, upper(trim(insurer)), entry_date, policy_no, NULL, 'IN-' || cust_code,

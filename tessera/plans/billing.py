@@ -147,36 +147,47 @@ def _feed_keys(inputs: BillingInputs, feed: str) -> DataFrame:
 def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
     """Distinct (Mapping, Feed, Key) that no mapping row covers, from every feed.
 
+    Every kept row of every feed contributes an insurer and a product key (and Asia
+    specialty rows a transaction type) as one stream of records, reduced to distinct keys
+    in a single aggregation that combines map-side. The known keys of all mappings form
+    one small table, broadcast when its sheets are proven small, for a single anti-join.
     A key already written in the target sheet (compared under N() of the raw cell) is not
     proposed again, so appending the backlog and rerunning yields nothing even for keys
     whose control characters the product mapping load strips.
-
-    Keys are reduced to distinct values per feed before the anti-joins, so the shuffle
-    carries one row per key and partition rather than one per billing row.
     """
-    parts = []
+    maps = inputs.maps
+    records = []
     for feed in FEED_NAMES:
         keys = _feed_keys(inputs, feed)
-        ins = keys.select("Feed", F.col("InsurerKey").alias("Key")).filter(F.col("Key").isNotNull()).distinct()
-        known_ins = inputs.maps.insurer.select(F.col("InsurerKey").alias("Key")).filter(F.col("Key").isNotNull())
-        parts.append(ins.join(bounded(known_ins.distinct(), known_small=inputs.maps.small["insurer"]), "Key", "left_anti")
-                     .select(F.lit("insurer").alias("Mapping"), "Feed", "Key"))
-        prod = keys.select("Feed", F.col("ProductKey").alias("Key")).filter(F.col("Key").isNotNull()).distinct()
-        known_prod = (inputs.maps.product_for(feed).select(F.col("KeyNorm").alias("Key"))
-                      .unionByName(inputs.maps.raw_product_keys(feed).select(F.col("KeyNorm").alias("Key")))
-                      .filter(F.col("Key").isNotNull()))
-        parts.append(prod.join(bounded(known_prod.distinct(), known_small=inputs.maps.small["product"]), "Key", "left_anti")
-                     .select(F.lit("product").alias("Mapping"), "Feed", "Key"))
+        records.append(keys.select(F.inline(F.array(
+            F.struct(F.lit("insurer").alias("Mapping"), F.col("Feed"), F.col("InsurerKey").alias("Key"),
+                     F.col("InsurerKey").alias("MatchKey")),
+            F.struct(F.lit("product").alias("Mapping"), F.col("Feed"), F.col("ProductKey").alias("Key"),
+                     F.col("ProductKey").alias("MatchKey"))))))
     asia = inputs.filtered("Specialty").filter(F.col("__stream") == "asia")
-    tt = asia.select(F.lit("Specialty").alias("Feed"), F.col("revenue_type").alias("Key")) \
-             .filter(F.col("Key").isNotNull()).distinct()
-    known_tt = inputs.maps.transaction_type.select(norm_key("TransType").alias("__k")).filter(F.col("__k").isNotNull())
-    parts.append(tt.join(bounded(known_tt.distinct(), known_small=inputs.maps.small["transaction_type"]), norm_key(tt["Key"]) == F.col("__k"), "left_anti")
-                 .select(F.lit("transtype").alias("Mapping"), "Feed", "Key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    records.append(asia.select(F.lit("transtype").alias("Mapping"), F.lit("Specialty").alias("Feed"),
+                               F.col("revenue_type").alias("Key"), norm_key("revenue_type").alias("MatchKey")))
+    wanted = _union(records).filter(F.col("Key").isNotNull()).distinct()
+
+    feeds = F.explode(F.array(*[F.lit(f) for f in FEED_NAMES]))
+    known = _union([
+        maps.insurer.select(F.lit("insurer").alias("Mapping"), feeds.alias("Feed"), F.col("InsurerKey").alias("MatchKey")),
+        maps.product.select(F.lit("product").alias("Mapping"), F.col("Feed"), F.col("KeyNorm").alias("MatchKey")),
+        _union([maps.raw_product_keys(f).select(F.lit("product").alias("Mapping"), F.lit(f).alias("Feed"),
+                                                F.col("KeyNorm").alias("MatchKey")) for f in FEED_NAMES]),
+        maps.transaction_type.select(F.lit("transtype").alias("Mapping"), F.lit("Specialty").alias("Feed"),
+                                     norm_key("TransType").alias("MatchKey")),
+    ]).filter(F.col("MatchKey").isNotNull())
+    small = maps.small["insurer"] and maps.small["product"] and maps.small["transaction_type"]
+    backlog = wanted.join(bounded(known.distinct(), known_small=small), ["Mapping", "Feed", "MatchKey"], "left_anti")
+    return backlog.select("Mapping", "Feed", "Key")
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def mapping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:

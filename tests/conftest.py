@@ -58,12 +58,13 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, (float, Decimal)):
+        f = float(v)
+        if math.isnan(f):
             return "nan"
-        return round(v, digits) + 0.0
-    if isinstance(v, Decimal):
-        return round(float(v), digits) + 0.0
+        # Fixed decimals for ordinary magnitudes, ten significant digits for large ones, so
+        # that sums taken in a different order still compare equal.
+        return (round(f, digits) if abs(f) < 1e6 else float(f"{f:.10g}")) + 0.0
     if isinstance(v, datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, date):

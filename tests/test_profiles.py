@@ -96,3 +96,24 @@ def test_missing_table_reports_minus_one(spark, sf001, tmp_path):
     assert over[TABLES[0]] > 0 and over[TABLES[5]] == -1
     assert rows_of_spark(profiling.null_profile(spark, str(tmp_path)).select("TableName").distinct()) == \
         {(TABLES[0],): 1, (TABLES[1],): 1}
+
+
+@pytest.mark.parametrize("name", ["table_overview", "null_profile", "cardinality_profile", "date_profile",
+                                  "numeric_profile", "value_distributions"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profiles_match_reference_sql(spark, request, which, name):
+    from tessera.plans import profiling_sql
+    from tests.conftest import assert_same_rows
+    base = request.getfixturevalue(which)
+    assert_same_rows(getattr(profiling, name)(spark, base), duck(base), getattr(profiling_sql, name.upper() + "_SQL"),
+                     digits=6)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_null_token_census_and_names(spark, request, which):
+    from tessera.plans import bronze, profiling_sql, quality
+    from tests.conftest import assert_same_rows
+    base = request.getfixturevalue(which)
+    assert_same_rows(quality.null_token_census(spark, base), duck(base), profiling_sql.NULL_TOKEN_CENSUS_SQL)
+    assert_same_rows(bronze.premium_report_sanitized_names(spark, base), duck(base),
+                     profiling_sql.PREMIUM_REPORT_SANITIZED_NAMES_SQL)

@@ -18,17 +18,12 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.columns import col
+from tessera.operators.shape import union_same
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType, DecimalType, FloatType, ShortType)
 DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def _per_column(one: DataFrame, table: str, fields: list[str], struct_fields: Mapping[str, str],
                 extra: Sequence = ()) -> DataFrame:
@@ -50,7 +45,7 @@ def table_overview(tables: Mapping[str, DataFrame | None]) -> DataFrame:
         else:
             parts.append(df.agg(F.lit(name).alias("TableName"), F.count(F.lit(1)).alias("Rows"),
                                 F.lit(len(df.columns)).alias("Columns")))
-    return _union(parts).orderBy(F.col("Rows").desc())
+    return union_same(parts).orderBy(F.col("Rows").desc())
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -124,7 +119,7 @@ def cardinality_profiles(tables: Mapping[str, DataFrame], approx: bool = False,
         recs = [F.struct(F.lit(f.name).alias("ColumnName"), value_key(col(f.name), f.dataType).alias("v"))
                 for f in df.schema.fields]
         longs.append(df.select(F.lit(name).alias("TableName"), F.inline(F.array(*recs))))
-    long = _union(longs)
+    long = union_same(longs)
     if approx:
         per_col = long.groupBy("TableName", "ColumnName").agg(
             F.count(F.lit(1)).alias("Rows"), F.approx_count_distinct("v", rsd).alias("DistinctValues"))
@@ -208,4 +203,4 @@ def shared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def union_profiles(frames: Sequence[DataFrame | None]) -> DataFrame:
-    return _union([f for f in frames if f is not None])
+    return union_same([f for f in frames if f is not None])

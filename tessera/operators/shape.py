@@ -188,6 +188,14 @@ def union_by_name(dfs: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def union_same(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Union by name of frames that share one schema, keeping duplicates."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     """Positional union; the first input names the columns."""
     out = dfs[0]

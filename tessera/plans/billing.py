@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
 from tessera.operators.lookups import bounded
+from tessera.operators.shape import union_same
 from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
@@ -167,13 +168,13 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
     asia = inputs.filtered("Specialty").filter(F.col("__stream") == "asia")
     records.append(asia.select(F.lit("transtype").alias("Mapping"), F.lit("Specialty").alias("Feed"),
                                F.col("revenue_type").alias("Key"), norm_key("revenue_type").alias("MatchKey")))
-    wanted = _union(records).filter(F.col("Key").isNotNull()).distinct()
+    wanted = union_same(records).filter(F.col("Key").isNotNull()).distinct()
 
     feeds = F.explode(F.array(*[F.lit(f) for f in FEED_NAMES]))
-    known = _union([
+    known = union_same([
         maps.insurer.select(F.lit("insurer").alias("Mapping"), feeds.alias("Feed"), F.col("InsurerKey").alias("MatchKey")),
         maps.product.select(F.lit("product").alias("Mapping"), F.col("Feed"), F.col("KeyNorm").alias("MatchKey")),
-        _union([maps.raw_product_keys(f).select(F.lit("product").alias("Mapping"), F.lit(f).alias("Feed"),
+        union_same([maps.raw_product_keys(f).select(F.lit("product").alias("Mapping"), F.lit(f).alias("Feed"),
                                                 F.col("KeyNorm").alias("MatchKey")) for f in FEED_NAMES]),
         maps.transaction_type.select(F.lit("transtype").alias("Mapping"), F.lit("Specialty").alias("Feed"),
                                      norm_key("TransType").alias("MatchKey")),
@@ -183,12 +184,6 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
     return backlog.select("Mapping", "Feed", "Key")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def mapping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insurer, product and Asia transaction-type keys that no mapping covers."""
@@ -200,11 +195,10 @@ def backlog_sheet_rows(backlog: DataFrame, sheets: DataFrame) -> DataFrame:
     sheet's last row so that an append keeps row numbers unique.
 
     Insurer keys go to the insurer sheet, product keys to their feed's product sheet and
-    transaction types to the transaction-type sheet. Numbering uses a window per target
-    sheet over the backlog, which holds only distinct unmapped keys.
+    transaction types to the transaction-type sheet, numbered in key order per sheet with
+    the skew-safe numbering operator.
     """
-    from pyspark.sql import Window
-
+    from tessera.operators.numbering import record_id
     from tessera.plans import mappings as m
 
     target = (backlog
@@ -215,9 +209,10 @@ def backlog_sheet_rows(backlog: DataFrame, sheets: DataFrame) -> DataFrame:
                           .when(F.col("Mapping") == "product", F.col("Feed"))
                           .otherwise(F.lit(m.TRANSACTION_TYPE_FILE[1]))))
     last = sheets.groupBy("file_name", "sheet").agg(F.max("row_no").alias("__last"))
-    w = Window.partitionBy("file_name", "sheet").orderBy("Key")
-    numbered = target.join(last, ["file_name", "sheet"], "left").withColumn(
-        "row_no", F.coalesce(F.col("__last"), F.lit(1)) + F.row_number().over(w))
+    target = target.withColumn("__sheet", F.concat_ws("/", "file_name", "sheet"))
+    ranked = record_id(target, "__rn", "__sheet", [F.col("Key")])
+    numbered = ranked.join(last, ["file_name", "sheet"], "left").withColumn(
+        "row_no", F.coalesce(F.col("__last"), F.lit(1)) + F.col("__rn"))
     return numbered.select("file_name", "sheet", F.col("row_no").cast("bigint"),
                            F.concat(F.array(F.col("Key")),
                                     F.array_repeat(F.lit(None).cast("string"), 3)).alias("cells"))

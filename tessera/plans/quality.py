@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from tessera.functions.columns import col, norm_key
 from tessera.operators.lookups import bounded
+from tessera.operators.shape import union_same
 from tessera.plans.billing import BillingInputs, _feed_keys
 from tessera.plans.feeds import FEED_NAMES, JAPAN_DATE_FORMATS, conform_feed
 from tessera.plans.mappings import Mappings
@@ -24,12 +25,6 @@ FEED_TABLES = ["india_billing", "vietnam_billing", "japan_billing", "specialty_b
 CONVERTING_FEEDS = ["India", "Japan", "Multi-country"]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def key_repeats(mapping: DataFrame, name, key, exclude: tuple[str, ...] = ()) -> DataFrame:
     """Keys held by two or more mapping rows, with the number of distinct attribute tuples."""
@@ -46,7 +41,7 @@ def key_repeats(mapping: DataFrame, name, key, exclude: tuple[str, ...] = ()) ->
 def mapping_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mapping keys on more than one mapping row, which multiply billing rows in lookups."""
     maps = Mappings.from_source(TableSource(spark, source_dir))
-    return _union([
+    return union_same([
         key_repeats(maps.insurer, "insurer", "InsurerKey"),
         key_repeats(maps.product, F.concat(F.lit("product:"), F.col("Feed")), "KeyNorm", exclude=("Feed",)),
         key_repeats(maps.insurer_country, "insurer_country", "IdKey"),
@@ -67,7 +62,7 @@ def missing_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows are counted per (feed, key) before the check, so the join sees one row per key.
     """
     inputs = BillingInputs(spark, source_dir)
-    needed = _union([_feed_keys(inputs, f) for f in CONVERTING_FEEDS]) \
+    needed = union_same([_feed_keys(inputs, f) for f in CONVERTING_FEEDS]) \
         .groupBy("Feed", "RateKey").agg(F.count(F.lit(1)).alias("Rows"))
     joined = needed.join(bounded(_good_rate_keys(inputs.maps), known_small=inputs.maps.small["rates"]), "RateKey", "left")
     return joined.filter(F.col("__rate_hit").isNull()).select("Feed", F.col("RateKey").alias("CCYYEAR"), "Rows")
@@ -98,7 +93,7 @@ def feed_mapping_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
                            F.count_if(F.col("__ins_hit").isNotNull()).alias("InsurerMatched"),
                            F.count_if(F.col("__prod_hit").isNotNull()).alias("ProductMatched"),
                            rate_matched.alias("RateMatched")))
-    return _union(parts)
+    return union_same(parts)
 
 
 def client_baseline_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +129,7 @@ def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
 def duplicate_billing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeated rows in each raw billing feed."""
     src = TableSource(spark, source_dir)
-    return _union([duplicate_rows(src[t], t) for t in FEED_TABLES])
+    return union_same([duplicate_rows(src[t], t) for t in FEED_TABLES])
 
 
 def null_tokens(df: DataFrame, name: str) -> DataFrame:
@@ -155,7 +150,7 @@ def null_tokens(df: DataFrame, name: str) -> DataFrame:
 def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each raw feed spells a missing value, per text column."""
     src = TableSource(spark, source_dir)
-    return _union([null_tokens(src[t], t) for t in FEED_TABLES])
+    return union_same([null_tokens(src[t], t) for t in FEED_TABLES])
 
 
 def japan_unparsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,9 +174,9 @@ def feed_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         counts = [raw.agg(F.count(F.lit(1)).alias("v")).select(F.lit("RowsRead").alias("k"), "v"),
                   kept.agg(F.count(F.lit(1)).alias("v")).select(F.lit("RowsKept").alias("k"), "v"),
                   inputs.silver(feed).agg(F.count(F.lit(1)).alias("v")).select(F.lit("RowsWritten").alias("k"), "v")]
-        one = _union(counts).groupBy().pivot("k", ["RowsRead", "RowsKept", "RowsWritten"]).agg(F.first("v"))
+        one = union_same(counts).groupBy().pivot("k", ["RowsRead", "RowsKept", "RowsWritten"]).agg(F.first("v"))
         parts.append(one.select(F.lit(feed).alias("Feed"), "RowsRead", "RowsKept", "RowsWritten"))
-    return _union(parts)
+    return union_same(parts)
 
 
 class _NoMappings(Mappings):

@@ -12,11 +12,19 @@ import argparse
 import json
 import sys
 
-from tessera.plans import audits, billing, feeds, profiling, quality, reports, star
+from tessera.plans import audits, billing, bronze, feeds, mappings, profiling, quality, reports, star
 from tessera.session import build_session
 from tessera.sources.tables import overwrite_table
 
 TABLE_JOBS = {
+    "insurer_mapping_load": mappings.insurer_mapping_load,
+    "product_mapping_load": mappings.product_mapping_load,
+    "fx_rate_table": mappings.fx_rate_table,
+    "insurer_country_load": mappings.insurer_country_load,
+    "branch_country_load": mappings.branch_country_load,
+    "transaction_type_load": mappings.transaction_type_load,
+    "client_baseline_load": mappings.client_baseline_load,
+    "india_billing_bronze": bronze.india_billing_bronze,
     "consolidated_billing": billing.consolidated_billing,
     "mapping_backlog": billing.mapping_backlog,
     "transaction_summary_by_policy": audits.transaction_summary_by_policy,

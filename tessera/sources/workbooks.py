@@ -154,3 +154,17 @@ def read_sheets(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFr
 
     # The scan already spreads files over tasks; decoding in place avoids shuffling file bytes.
     return files.select("file_name", "content").mapInPandas(decode, SHEET_ROW_SCHEMA)
+
+
+def combine_files(spark: SparkSession, root: str, sheet: str | None = None, names: Sequence[str] | None = None,
+                  prefix: str | None = None, header_row: int = 1) -> DataFrame:
+    """Stack one sheet of many workbooks under the header of a sample file (the first by
+    name), tagging every row with its file's name as ``Source.Name``; cells stay text."""
+    from tessera.sources.sheets import data_rows, header_names
+
+    rows = read_sheets(list_files(spark, root, names=names, prefix=prefix), [sheet] if sheet else None)
+    sample = rows.filter(F.col("row_no") == header_row).orderBy("file_name").limit(1)
+    names_ = header_names(sample, header_row)
+    body = data_rows(rows, header_row)
+    return body.select(F.col("file_name").alias("Source.Name"),
+                       *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names_)])

@@ -68,3 +68,15 @@ def test_income_report_skips_title_rows_per_file(spark):
     assert [r["BROKERAGE"] for r in out] == [0.0, 0.0]
     assert [r["EXCHANGE RATE"] for r in out] == [None, None]
     assert {r["Source.Name"] for r in out} == {"Income 1.xlsx", "Income 2.xlsx"}
+
+
+def test_combine_files_tags_source(spark):
+    from tessera.sources.workbooks import combine_files
+    root = _folder()
+    for n in (1, 2):
+        write_xlsx(os.path.join(root, f"Premium_Volume_Report {n}.xlsx"), {"Data": [["COMPANY", "Premium"],
+                                                                                    [f"C{n}", 10 * n]]})
+    write_xlsx(os.path.join(root, "Other.xlsx"), {"Data": [["COMPANY"], ["X"]]})
+    out = combine_files(spark, root, prefix="Premium_Volume_Report").orderBy("`Source.Name`").collect()
+    assert [(r["Source.Name"], r["COMPANY"], r["Premium"]) for r in out] == \
+        [("Premium_Volume_Report 1.xlsx", "C1", "10"), ("Premium_Volume_Report 2.xlsx", "C2", "20")]

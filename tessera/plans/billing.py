@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
 from tessera.operators.lookups import bounded
-from tessera.operators.shape import union_same
+from tessera.operators.shape import split_rows, union_same
 from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
@@ -104,13 +104,6 @@ def historic_condition(invoice_date: Column | None = None) -> Column:
     return F.coalesce(d.between(F.lit(HISTORIC_FROM).cast("date"), F.lit(HISTORIC_TO).cast("date")), F.lit(False))
 
 
-def split_rows(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:
-    """Filter with both outputs: rows where the predicate holds, and all others
-    (including unknown), so that together they hold every row exactly once."""
-    p = F.coalesce(predicate, F.lit(False))
-    return df.filter(p), df.filter(~p)
-
-
 def consolidated_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five conformed feeds as one client-enriched table with partner flag and band."""
     inputs = BillingInputs(spark, source_dir)

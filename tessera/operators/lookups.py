@@ -167,3 +167,37 @@ def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,
     known = ref.select(F.col(ref_key).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
     return distinct_keys.join(known, "__k", "left_anti").withColumnRenamed("__k", out_name or ref_key)
 
+
+
+# A key holding more than this share of the large side's rows is handled as hot; there can
+# be at most 1 / HOT_KEY_SHARE such keys, which bounds the broadcast below.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
+                 share: float = HOT_KEY_SHARE, other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Equi-join a large table to another large one when a few keys may hold much of the data.
+
+    Rows are counted per key of ``big`` (a partial aggregation over the key column). Keys
+    holding more than ``share`` of all rows — at most ``1 / share`` of them — are hot. Hot
+    rows join the matching rows of ``other`` by broadcast, without a shuffle; all other rows
+    take the ordinary shuffle join, whose partitions are now free of the hot keys. The two
+    parts hold disjoint keys, so their union is exactly the plain join. ``how`` is 'inner'
+    or 'left'. The key counts are taken with one extra job over ``big``; pass a checkpointed
+    ``big`` when it is expensive to recompute.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("hot_key_join supports inner and left joins")
+    per_key = big.groupBy(col(big_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
+        F.col("__hk").isNotNull())
+    total = per_key.agg(F.sum("__n")).first()[0] or 0
+    hot = per_key.filter(F.col("__n") > F.lit(share * total)).select("__hk")
+    # At most 1/share keys can each hold more than `share` of the rows.
+    hot = F.broadcast(hot.withColumn("__hot", F.lit(True)))
+    flagged = big.join(hot, col(big_key) == F.col("__hk"), "left").drop("__hk")
+    is_hot = F.coalesce(F.col("__hot"), F.lit(False))
+    hot_rows, cold_rows = flagged.filter(is_hot).drop("__hot"), flagged.filter(~is_hot).drop("__hot")
+    other_hot = other.join(hot, col(other_key) == F.col("__hk"), "left_semi")
+    hot_part = hot_rows.join(bounded(other_hot, other_max_rows), hot_rows[big_key] == other_hot[other_key], how)
+    cold_part = cold_rows.join(other, cold_rows[big_key] == other[other_key], how)
+    return hot_part.unionByName(cold_part)

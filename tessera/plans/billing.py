@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
-from tessera.operators.lookups import bounded
+from tessera.operators.lookups import bounded, hot_key_join
 from tessera.operators.shape import split_rows, union_same
 from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
@@ -79,8 +79,9 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
                 partners: Sequence[str] = tuple(PARTNER_GROUPS), baseline_small: bool | None = None) -> DataFrame:
     """Union of conformed rows → client-enriched, rounded and labelled billing rows.
 
-    The baseline join is one-to-many on the trimmed client id; it is broadcast only when
-    the baseline provably fits, and otherwise shuffles with AQE splitting hot clients.
+    The baseline join is one-to-many on the trimmed client id; it is broadcast when the
+    baseline provably fits, and otherwise hot clients are split off to a broadcast join and
+    the rest shuffles.
     """
     base = baseline.select(F.col("ClientKey").alias("__ck"), F.col("Account").alias("BaselineAccount"),
                            "Industry", "Tier", "Segments").filter(F.col("__ck").isNotNull())
@@ -89,8 +90,11 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
         "PremiumUsd": F.round("PremiumUsd"),
         "BrokerageUsd": F.round("BrokerageUsd"),
     })
-    joined = rows.join(bounded(base, known_small=baseline_small), rows["ClientId"] == F.col("__ck"),
-                       "left").drop("__ck")
+    if baseline_small:
+        joined = rows.join(F.broadcast(base), rows["ClientId"] == F.col("__ck"), "left")
+    else:
+        joined = hot_key_join(rows, base, "ClientId", "__ck", "left")
+    joined = joined.drop("__ck")
     labelled = joined.withColumns({
         "PartnerFlag": F.when(F.col("InsurerMapping").isin(*partners), F.lit("Strategic"))
                         .otherwise(F.lit("Non Strategic")),

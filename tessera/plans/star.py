@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_key
+from tessera.operators.lookups import hot_key_join
 from tessera.operators.numbering import surrogate_key
 from tessera.operators.shape import first_per_key
 from tessera.plans.billing import BillingInputs
@@ -53,9 +54,13 @@ def build_client_dimension(billing: DataFrame, baseline: DataFrame) -> DataFrame
 
 
 def build_billing_fact(billing: DataFrame, clients: DataFrame) -> DataFrame:
-    """Billing rows with client surrogate keys and yyyymmdd keys per date role."""
+    """Billing rows with client surrogate keys and yyyymmdd keys per date role.
+
+    Both sides grow with the business and one client can hold a large share of the rows,
+    so the key lookup splits hot clients off to a broadcast join.
+    """
     keys = clients.select(F.col("ClientId").alias("__cid"), "ClientKey")
-    joined = billing.join(keys, billing["ClientId"] == F.col("__cid"), "left")
+    joined = hot_key_join(billing, keys, "ClientId", "__cid", "left")
     return joined.select(
         "ClientKey", date_key("InvoiceDate").alias("InvoiceDateKey"),
         date_key("InceptionDate").alias("InceptionDateKey"), date_key("ExpiryDate").alias("ExpiryDateKey"),

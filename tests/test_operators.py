@@ -81,3 +81,17 @@ def test_monthly_aggregate(spark):
                                 (None, "a", 4.0)], "d date, k string, v double")
     got = {(r["Month"], r["k"]): (r["Rows"], r["v"]) for r in monthly_aggregate(df, "d", ["k"], ["v"]).collect()}
     assert got == {(dt.date(2024, 1, 1), "a"): (2, 3.0), (None, "a"): (1, 4.0)}
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from tessera.operators.lookups import hot_key_join
+    from tests.conftest import rows_of_spark
+    # One key holds half the rows; another key repeats on the other side; nulls on both.
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"k{i}", i) for i in range(400)] +
+                                [(None, -1), ("dup", 7), ("missing", 8)], "k string, v int")
+    other = spark.createDataFrame([("hot", "H"), ("dup", "D1"), ("dup", "D2"), (None, "N")] +
+                                  [(f"k{i}", f"K{i}") for i in range(0, 400, 2)], "ok string, w string")
+    for how in ("left", "inner"):
+        got = hot_key_join(big, other, "k", "ok", how)
+        want = big.join(other, big["k"] == other["ok"], how)
+        assert rows_of_spark(got.select("k", "v", "ok", "w")) == rows_of_spark(want.select("k", "v", "ok", "w"))

@@ -36,3 +36,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(base), sql, digits=4)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_consolidated_with_large_baseline_path(spark, request, which):
+    base = request.getfixturevalue(which)
+    inputs = billing.BillingInputs(spark, base)
+    rows = billing.consolidate(inputs.all_silver(), inputs.maps.client_baseline, baseline_small=False)
+    assert_same_rows(rows, duck(base), feeds_sql.CONSOLIDATED_BILLING_SQL, digits=4)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.lookups import hot_keys, split_hot_join
 from tessera.session import checkpoint_root
 
 # Safety stop: a round count this high means the input is not the graph it claims to be.
@@ -31,9 +32,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     links = edges.select(node, ident).filter(F.col(node).isNotNull() & F.col(ident).isNotNull()).distinct()
     links = links.checkpoint(eager=True)
     labels = nodes.select(node).distinct().withColumn(label, F.col(node)).checkpoint(eager=True)
+    # Identifiers shared by a large share of the records are joined by broadcast each round.
+    hot = hot_keys(links, ident).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         ident_min = links.join(labels, node).groupBy(ident).agg(F.min(label).alias("__il"))
-        cand = links.join(ident_min, ident).groupBy(node).agg(F.min("__il").alias("__cand"))
+        ident_min = ident_min.withColumnRenamed(ident, "__ident")
+        cand = (split_hot_join(links, ident_min, ident, "__ident", hot, "inner")
+                .groupBy(node).agg(F.min("__il").alias("__cand")))
         step = labels.join(cand, node, "left").select(
             node, F.least(F.col(label), F.coalesce(F.col("__cand"), F.col(label))).alias(label),
             F.coalesce(F.col("__cand") < F.col(label), F.lit(False)).alias("__changed"))

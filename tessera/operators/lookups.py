@@ -37,11 +37,18 @@ def lookup(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, cols: Seque
 
     ``key`` is an expression over ``df``; ``ref_key`` names the already-normalised key
     column of ``ref``. Each matching mapping row gives its own output row, and a null or
-    unmatched key gives null attributes.
+    unmatched key gives null attributes. A mapping proven small is broadcast; a larger one
+    is joined with hot lookup keys split off to a broadcast join.
     """
     tag = f"__lk_{prefix or 'ref'}_{ref_key}"
     right = ref.select(F.col(ref_key).alias(tag), *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(bounded(right, max_rows, small), key == F.col(tag), "left")
+    if small is None:
+        small = right.limit(max_rows + 1).count() <= max_rows
+    if small:
+        return df.join(F.broadcast(right), key == F.col(tag), "left")
+    # A large mapping: split hot lookup keys off so that no key overloads one partition.
+    keyed = df.withColumn(f"{tag}_l", key)
+    return hot_key_join(keyed, right, f"{tag}_l", tag, "left").drop(f"{tag}_l")
 
 
 def lookup_multiplier(df: DataFrame, ref: DataFrame, key: Column, ref_key: str,
@@ -174,30 +181,43 @@ def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,
 HOT_KEY_SHARE = 0.01
 
 
-def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
-                 share: float = HOT_KEY_SHARE, other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join a large table to another large one when a few keys may hold much of the data.
+def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``share`` of the rows of ``big`` (at most ``1 / share`` keys),
+    found with one partial aggregation over the key column."""
+    per_key = big.groupBy(col(key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
+        F.col("__hk").isNotNull())
+    total = per_key.agg(F.sum("__n")).first()[0] or 0
+    return per_key.filter(F.col("__n") > F.lit(share * total)).select("__hk")
+
 
-    Rows are counted per key of ``big`` (a partial aggregation over the key column). Keys
-    holding more than ``share`` of all rows — at most ``1 / share`` of them — are hot. Hot
-    rows join the matching rows of ``other`` by broadcast, without a shuffle; all other rows
-    take the ordinary shuffle join, whose partitions are now free of the hot keys. The two
-    parts hold disjoint keys, so their union is exactly the plain join. ``how`` is 'inner'
-    or 'left'. The key counts are taken with one extra job over ``big``; pass a checkpointed
-    ``big`` when it is expensive to recompute.
+def split_hot_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, hot: DataFrame,
+                   how: str = "left", other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with the ``hot`` keys (column ``__hk``) split off to a broadcast join.
+
+    Hot rows of ``big`` join the matching rows of ``other`` by broadcast, without a
+    shuffle; all other rows take the ordinary shuffle join, whose partitions are then free
+    of the hot keys. The parts hold disjoint keys, so their union is exactly the plain join.
+    ``how`` is 'inner' or 'left'.
     """
     if how not in ("inner", "left"):
-        raise ValueError("hot_key_join supports inner and left joins")
-    per_key = big.groupBy(col(big_key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
-        F.col("__hk").isNotNull())
-    total = per_key.agg(F.sum("__n")).first()[0] or 0
-    hot = per_key.filter(F.col("__n") > F.lit(share * total)).select("__hk")
-    # At most 1/share keys can each hold more than `share` of the rows.
-    hot = F.broadcast(hot.withColumn("__hot", F.lit(True)))
-    flagged = big.join(hot, col(big_key) == F.col("__hk"), "left").drop("__hk")
+        raise ValueError("split_hot_join supports inner and left joins")
+    # hot_keys returns at most 1/share keys, so the flag table is bounded.
+    flags = F.broadcast(hot.select("__hk").withColumn("__hot", F.lit(True)))
+    flagged = big.join(flags, col(big_key) == F.col("__hk"), "left").drop("__hk")
     is_hot = F.coalesce(F.col("__hot"), F.lit(False))
     hot_rows, cold_rows = flagged.filter(is_hot).drop("__hot"), flagged.filter(~is_hot).drop("__hot")
-    other_hot = other.join(hot, col(other_key) == F.col("__hk"), "left_semi")
+    other_hot = other.join(flags, col(other_key) == F.col("__hk"), "left_semi")
     hot_part = hot_rows.join(bounded(other_hot, other_max_rows), hot_rows[big_key] == other_hot[other_key], how)
     cold_part = cold_rows.join(other, cold_rows[big_key] == other[other_key], how)
     return hot_part.unionByName(cold_part)
+
+
+def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
+                 share: float = HOT_KEY_SHARE, other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Equi-join a large table to another large one when a few keys may hold much of the data.
+
+    Keys of ``big`` holding more than ``share`` of its rows are hot (see :func:`hot_keys`)
+    and are joined by broadcast; the rest shuffles. Finding the hot keys costs one extra job
+    over ``big``'s key column; pass a checkpointed ``big`` when it is expensive to recompute.
+    """
+    return split_hot_join(big, other, big_key, other_key, hot_keys(big, big_key, share), how, other_max_rows)

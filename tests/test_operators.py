@@ -95,3 +95,17 @@ def test_hot_key_join_equals_plain_join(spark):
         got = hot_key_join(big, other, "k", "ok", how)
         want = big.join(other, big["k"] == other["ok"], how)
         assert rows_of_spark(got.select("k", "v", "ok", "w")) == rows_of_spark(want.select("k", "v", "ok", "w"))
+
+
+def test_lookup_large_mapping_path_matches_broadcast_path(spark):
+    from tessera.functions.columns import norm_key
+    from tessera.operators.lookups import lookup
+    from tests.conftest import rows_of_spark
+    # Invented feed rows: one product key dominates, one key is mapped twice, one is unmapped.
+    rows = spark.createDataFrame([(" aviation ",)] * 300 + [("fire",), ("Marine",), (None,), ("unknown",)], "p string")
+    ref = spark.createDataFrame([("AVIATION", "Specialty"), ("FIRE", "Property"), ("FIRE", "Property (old)"),
+                                 ("MARINE", "Marine")], "KeyNorm string, Globs string")
+    small = lookup(rows, ref, norm_key("p"), "KeyNorm", ["Globs"], small=True).select("p", "Globs")
+    large = lookup(rows, ref, norm_key("p"), "KeyNorm", ["Globs"], small=False).select("p", "Globs")
+    assert rows_of_spark(small) == rows_of_spark(large)
+    assert small.count() == 305

@@ -145,12 +145,13 @@ def build_fact(src: DataFrame, dims: dict[str, tuple[DataFrame, str, str]], date
 
     ``dims`` maps a natural-key column of ``src`` to (dimension, its natural key, its
     surrogate key); an unmatched or null natural key gives a null surrogate key.
-    ``date_roles`` maps each date column to the name of its key column.
+    ``date_roles`` maps each date column to the name of its key column. Hot natural keys
+    are split off to broadcast joins.
     """
     out = src
     for column, (dim, dim_key, surrogate) in dims.items():
         keys = dim.select(F.col(dim_key).alias(f"__{column}_nk"), F.col(surrogate).alias(surrogate))
-        out = out.join(keys, out[column] == F.col(f"__{column}_nk"), "left").drop(f"__{column}_nk", column)
+        out = hot_key_join(out, keys, column, f"__{column}_nk", "left").drop(f"__{column}_nk", column)
     return out.withColumns({key: date_key(d) for d, key in date_roles.items()})
 
 

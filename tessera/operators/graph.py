@@ -11,12 +11,16 @@ ends when a round changes no label, which happens after at most the graph's diam
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.lookups import hot_keys, split_hot_join
 from tessera.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 # Safety stop: a round count this high means the input is not the graph it claims to be.
 MAX_ROUNDS = 10_000
 
@@ -34,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     labels = nodes.select(node).distinct().withColumn(label, F.col(node)).checkpoint(eager=True)
     # Identifiers shared by a large share of the records are joined by broadcast each round.
     hot = hot_keys(links, ident).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    for rounds in range(1, MAX_ROUNDS + 1):
         ident_min = links.join(labels, node).groupBy(ident).agg(F.min(label).alias("__il"))
         ident_min = ident_min.withColumnRenamed(ident, "__ident")
         cand = (split_hot_join(links, ident_min, ident, "__ident", hot, "inner")
@@ -45,6 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         step = step.checkpoint(eager=True)
         changed = step.filter("__changed").count()
         labels = step.drop("__changed")
+        log.info("connected components: round %d changed %d labels", rounds, changed)
         if changed == 0:
             return labels
     raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components
 from tessera.plans.billing import BillingInputs
+from tessera.session import checkpoint_root
 
 
 def record_identifiers(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -24,6 +25,10 @@ def record_identifiers(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = silver.filter(F.col("SystemId").isNotNull()).select(
         F.concat(F.col("DataSource"), F.lit("|"), F.col("SystemId")).alias("node"),
         "DataSource", "SystemId", "PartyId", "DunsNumber")
+    # Records and both identifier kinds derive from these rows; materialise the narrow
+    # projection once instead of conforming every feed three times.
+    checkpoint_root(silver.sparkSession)
+    rows = rows.checkpoint(eager=True)
     records = rows.select("node", "DataSource", "SystemId").distinct()
     party = rows.filter(F.col("PartyId").isNotNull() & (F.col("PartyId") != F.col("SystemId"))
                         & ~F.col("PartyId").startswith("UNKNOWN")) \

@@ -116,8 +116,14 @@ def cardinality_profiles(tables: Mapping[str, DataFrame], approx: bool = False,
     """
     longs = []
     for name, df in tables.items():
-        recs = [F.struct(F.lit(f.name).alias("ColumnName"), value_key(col(f.name), f.dataType).alias("v"))
-                for f in df.schema.fields]
+        if approx:
+            # The sketch only needs a well-mixed 64-bit value per cell, not the value itself.
+            recs = [F.struct(F.lit(f.name).alias("ColumnName"),
+                             F.when(col(f.name).isNotNull(), F.xxhash64(col(f.name))).alias("v"))
+                    for f in df.schema.fields]
+        else:
+            recs = [F.struct(F.lit(f.name).alias("ColumnName"), value_key(col(f.name), f.dataType).alias("v"))
+                    for f in df.schema.fields]
         longs.append(df.select(F.lit(name).alias("TableName"), F.inline(F.array(*recs))))
     long = union_same(longs)
     if approx:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
 from tessera.operators.lookups import bounded, hot_key_join
-from tessera.operators.shape import split_rows, union_same
+from tessera.operators.shape import first_per_key, split_rows, union_same
 from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
@@ -182,6 +182,22 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
 
 
 
+def unmapped_transtype_samples(inputs: BillingInputs) -> DataFrame:
+    """One sample Asia specialty row per revenue type that no transaction-type row covers.
+
+    The sample is the row that sorts first over all its columns (nulls last), chosen by a
+    grouped minimum, so a frequent type never gathers its rows in one task.
+    """
+    asia = inputs.filtered("Specialty").filter(F.col("__stream") == "asia").drop("__stream")
+    known = (inputs.maps.transaction_type.select(norm_key("TransType").alias("__k")).filter(F.col("__k").isNotNull())
+             .distinct())
+    rows = asia.filter(F.col("revenue_type").isNotNull()).join(
+        bounded(known, known_small=inputs.maps.small["transaction_type"]),
+        norm_key("revenue_type") == F.col("__k"), "left_anti")
+    order = [e for c in rows.columns if c != "revenue_type" for e in (F.col(c).isNull(), F.col(c))]
+    return first_per_key(rows, ["revenue_type"], order)
+
+
 def mapping_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insurer, product and Asia transaction-type keys that no mapping covers."""
     return mapping_backlog_rows(BillingInputs(spark, source_dir))
@@ -216,7 +232,8 @@ def backlog_sheet_rows(backlog: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def run_mapping_backlog(spark: SparkSession, source_dir: str, backlog_target: str, sheets_target: str) -> int:
-    """Write the backlog first, then append its keys once to the mapping sheet rows.
+    """Write the backlog (and one sample row per unmapped Asia transaction type) first,
+    then append its keys once to the mapping sheet rows.
 
     The sheet rows are read from ``sheets_target`` (a copy of map_sheets that this job
     owns) and never overwritten; a rerun finds every key mapped and appends nothing.
@@ -229,6 +246,7 @@ def run_mapping_backlog(spark: SparkSession, source_dir: str, backlog_target: st
     inputs.maps = Mappings(sheets)
     backlog = mapping_backlog_rows(inputs).checkpoint(eager=True)
     overwrite_table(backlog, backlog_target)
+    overwrite_table(unmapped_transtype_samples(inputs), f"{backlog_target}_transtype_samples")
     new_rows = backlog_sheet_rows(backlog, sheets).checkpoint(eager=True)
     n = new_rows.count()
     if n:

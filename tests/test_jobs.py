@@ -89,3 +89,12 @@ def test_csv_export_format(spark, tmp_path):
 
 def test_table_source_optional(spark, tmp_path):
     assert TableSource(spark, str(tmp_path)).table("nothing", required=False) is None
+
+
+def test_transtype_samples_one_per_unmapped_type(spark, odd):
+    from tessera.plans.billing import BillingInputs, mapping_backlog_rows, unmapped_transtype_samples
+    inputs = BillingInputs(spark, odd)
+    samples = unmapped_transtype_samples(inputs)
+    types = sorted(r[0] for r in samples.select("revenue_type").collect())
+    backlog = sorted(r["Key"] for r in mapping_backlog_rows(inputs).filter("Mapping = 'transtype'").collect())
+    assert types == backlog

@@ -393,3 +393,16 @@ def invoice_integrity_by_source(spark: SparkSession, source_dir: str) -> DataFra
 def transactions_per_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Histogram of transaction headers per policy id (−1 and orphan ids included)."""
     return fanout_histogram(_src(spark, source_dir)["txn_header"], "PolicyId")
+
+
+def policy_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy keys of one data source that differ only by case or surrounding spaces.
+
+    Such keys are distinct under exact comparison but merge once keys are normalised
+    (upper case, trimmed), so a uniqueness check passes on data that a normalising join
+    would still multiply. One row per source and normalised key with two or more spellings.
+    """
+    policy = _src(spark, source_dir)["policy"].filter(F.col("PolicyKey").isNotNull())
+    per = policy.groupBy("DataSourceInstanceId", F.upper(F.trim("PolicyKey")).alias("NormalizedKey")).agg(
+        F.count_distinct("PolicyKey").alias("Spellings"), F.count(F.lit(1)).alias("Rows"))
+    return per.filter(F.col("Spellings") > 1)

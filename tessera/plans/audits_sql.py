@@ -253,3 +253,9 @@ GROUP BY 1
 """
 
 TRANSACTIONS_PER_POLICY_SQL = _fanout_sql("txn_header", "PolicyId")
+
+POLICY_KEY_VARIANTS_SQL = """
+SELECT DataSourceInstanceId, upper(trim(PolicyKey)) AS NormalizedKey, count(DISTINCT PolicyKey) AS Spellings,
+       count(*) AS Rows
+FROM policy WHERE PolicyKey IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT PolicyKey) > 1
+"""

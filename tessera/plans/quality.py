@@ -68,6 +68,30 @@ def missing_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.filter(F.col("__rate_hit").isNull()).select("Feed", F.col("RateKey").alias("CCYYEAR"), "Rows")
 
 
+def missing_fx_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Local-currency premium and brokerage that convert to 0 USD because the rate is missing.
+
+    Per converting feed and currency-year without a usable rate: rows, and the sums of the
+    local premium and brokerage they carry (nulls ignored), before lookups multiply rows.
+    """
+    inputs = BillingInputs(spark, source_dir)
+    parts = []
+    for feed in CONVERTING_FEEDS:
+        spec = inputs.spec(feed)
+        kept = inputs.filtered(feed)
+        if feed == "Japan":
+            from tessera.plans.feeds import japan_dates
+            kept = japan_dates(kept, inputs.maps)
+        premium, brokerage = spec.amounts["PremiumUsd"], spec.amounts["BrokerageUsd"]
+        parts.append(kept.select(F.lit(feed).alias("Feed"), spec.rate_key.alias("RateKey"),
+                                 F.col(premium).cast("double").alias("__p"), F.col(brokerage).cast("double").alias("__b")))
+    rows = union_same(parts).groupBy("Feed", "RateKey").agg(
+        F.count(F.lit(1)).alias("Rows"), F.sum("__p").alias("LocalPremium"), F.sum("__b").alias("LocalBrokerage"))
+    joined = rows.join(bounded(_good_rate_keys(inputs.maps), known_small=inputs.maps.small["rates"]), "RateKey", "left")
+    return joined.filter(F.col("__rate_hit").isNull()).select(
+        "Feed", F.col("RateKey").alias("CCYYEAR"), "Rows", "LocalPremium", "LocalBrokerage")
+
+
 def feed_mapping_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed, kept rows whose insurer, product and rate keys find at least one mapping row."""
     inputs = BillingInputs(spark, source_dir)

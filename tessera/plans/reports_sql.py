@@ -271,3 +271,19 @@ DAILY_POSTING_TOTALS_STREAM_SQL = """
 SELECT PostingDate, Currency, count(*) AS Rows, CAST(sum(Amount) AS DECIMAL(38,4)) AS Amount
 FROM txn_detail GROUP BY 1, 2
 """
+
+MISSING_FX_AMOUNTS_SQL = _with(JAPAN_SILVER_CTE, MULTI_COUNTRY_PREPARED_CTE) + """,
+conv AS (
+  SELECT 'India' AS Feed, 'INR-' || CAST(year(entry_date) AS VARCHAR) AS RateKey, brok_prem AS p, brokerage AS b
+  FROM india_billing WHERE department <> 'EB'
+  UNION ALL
+  SELECT 'Japan', 'JPY-' || CAST(year(d_start) AS VARCHAR), CAST(premium_jpy AS DOUBLE), CAST(commission_jpy AS DOUBLE)
+  FROM japan_dates
+  UNION ALL
+  SELECT 'Multi-country', Currency || '-' || CAST(year(invoice_date) AS VARCHAR), premium, brokerage FROM mc_base
+)
+SELECT Feed, RateKey AS CCYYEAR, count(*) AS Rows, sum(p) AS LocalPremium, sum(b) AS LocalBrokerage
+FROM conv
+WHERE RateKey IS NULL OR RateKey NOT IN (SELECT CCYYEAR FROM good_rates WHERE CCYYEAR IS NOT NULL)
+GROUP BY 1, 2
+"""

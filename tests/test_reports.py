@@ -17,6 +17,7 @@ CASES = [
     (star.policy_party_bridge, reports_sql.POLICY_PARTY_BRIDGE_SQL),
     (quality.client_baseline_integrity, reports_sql.CLIENT_BASELINE_INTEGRITY_SQL),
     (quality.missing_fx_rates, reports_sql.MISSING_FX_RATES_SQL),
+    (quality.missing_fx_amounts, reports_sql.MISSING_FX_AMOUNTS_SQL),
     (quality.feed_mapping_coverage, reports_sql.FEED_MAPPING_COVERAGE_SQL),
     (billing.mapping_backlog, reports_sql.MAPPING_BACKLOG_SQL),
     (bronze.india_billing_bronze, reports_sql.INDIA_BILLING_BRONZE_SQL),

@@ -22,6 +22,10 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     if master:
         builder = builder.master(master)
     conf = {
+        # Broadcast only what the code proves small, or what AQE measured at runtime; never
+        # on a size estimated from compressed files.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

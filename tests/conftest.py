@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from tessera.session import build_session
 
 TABLES = ["premium_report", "india_billing", "vietnam_billing", "japan_billing", "specialty_billing",
           "map_sheets", "data_source", "product", "policy", "txn_header", "txn_detail", "invoice"]
@@ -24,13 +24,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tessera-test-ckpt-")
-    session = (SparkSession.builder.master("local[*]")
-               .appName("tessera-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", ckpt)
-               .getOrCreate())
+    session = build_session("local[*]", "tessera-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": ckpt})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

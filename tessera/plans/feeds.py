@@ -64,7 +64,12 @@ REINSURANCE_PREFIX = "Reinsurance:Refer to Policy Description"
 
 @dataclass
 class FeedSpec:
-    """How one billing feed becomes conformed rows."""
+    """How one billing feed becomes conformed rows.
+
+    ``keep`` filters and derives columns from the raw rows; ``prepare`` applies lookups that
+    precede the product and insurer mappings (and may multiply rows); ``extra`` runs after
+    them; ``outputs`` derives the billing columns.
+    """
 
     name: str
     table: str
@@ -72,6 +77,7 @@ class FeedSpec:
     insurer_key: Column
     outputs: dict[str, Column]
     keep: Callable[[DataFrame], DataFrame] = lambda df: df
+    prepare: Callable[[DataFrame, Mappings], DataFrame] | None = None
     rate_key: Column | None = None
     amounts: dict[str, str] = field(default_factory=dict)
     null_amount_as_zero: bool = True
@@ -356,9 +362,18 @@ def _mc_system() -> Column:
 def _mc_product() -> Column:
     return F.coalesce(norm_key("risk_description"), F.lit("Unknown"))
 
+
+def multi_country_branch_override(df: DataFrame, maps: Mappings) -> DataFrame:
+    """The Hong Kong insurer-branch override on derived report rows."""
+    return override_lookup(df, maps.branch, "ins_branch", "Branch", "InsurerCountry", "insurer_country",
+                           scope=F.col("RevenueCountry") == F.lit("Hong Kong"), small=maps.small["branch"])
+
+
 def multi_country_spec() -> FeedSpec:
     return FeedSpec(
         name="Multi-country", table="premium_report",
+        keep=multi_country_derived,
+        prepare=multi_country_branch_override,
         product_key=norm_key("risk_description"),
         insurer_key=norm_key("insurer_name"),
         rate_key=F.concat(F.col("Currency"), F.lit("-"), F.year("invoice_date").cast("string")),
@@ -390,6 +405,7 @@ def multi_country_spec() -> FeedSpec:
         },
     )
 
+
 FEEDS: dict[str, Callable[[], FeedSpec]] = {
     "India": india_spec, "Vietnam": vietnam_spec, "Japan": japan_spec,
     "Specialty": specialty_spec, "Multi-country": multi_country_spec,
@@ -400,18 +416,13 @@ FEED_TABLES = {"India": "india_billing", "Vietnam": "vietnam_billing", "Japan":
 
 
 def kept_rows(spec: FeedSpec, raw: DataFrame, maps: Mappings) -> DataFrame:
-    """Rows of the raw feed that reach its lookups (for the multi-country report, after the
-    branch override)."""
-    if spec.name == "Multi-country":
-        return multi_country_prepared_rows(raw, maps.branch, maps.small["branch"])
-    return spec.keep(raw)
+    """Rows of the raw feed that reach its product and insurer lookups."""
+    kept = spec.keep(raw)
+    return spec.prepare(kept, maps) if spec.prepare is not None else kept
 
 
 def filtered_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
-    """Rows the feed's filters keep, before any mapping lookup (the branch override included)
-    can multiply them."""
-    if spec.name == "Multi-country":
-        return multi_country_derived(raw)
+    """Rows the feed's filters keep, before any mapping lookup can multiply them."""
     return spec.keep(raw)
 
 

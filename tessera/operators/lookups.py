@@ -1,9 +1,10 @@
 """Joins against mapping tables and between warehouse tables.
 
 Mapping tables are small, but some (the client baseline) grow with the data. A mapping is
-broadcast only after :func:`bounded` has proven its row count below a limit by counting at
-most ``limit + 1`` rows; otherwise the join shuffles and AQE's skew-join splitting handles
-hot keys on the large side.
+broadcast only after its row count is proven below a limit — from the size of the sheet it
+comes from, or by :func:`bounded` counting at most ``limit + 1`` rows. Otherwise the join
+shuffles, with the hot keys of the large side (each holding over 1% of its rows, so at most
+100 of them) split off to a broadcast join by :func:`hot_key_join`.
 """
 
 from __future__ import annotations

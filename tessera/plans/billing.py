@@ -1,6 +1,6 @@
 """Consolidated billing across the five feeds, and the checks that keep it honest.
 
-``consolidated`` unions the conformed feeds, enriches each row with client-baseline
+``consolidate`` unions the conformed feeds, enriches each row with client-baseline
 attributes, rounds USD amounts to whole numbers and labels the partner flag and the
 brokerage band. The other jobs report what the lookups could not map: unmapped keys to
 append to the mapping sheets, missing exchange rates, lookup coverage per feed, and a

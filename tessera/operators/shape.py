@@ -57,14 +57,14 @@ def sanitize_names(df: DataFrame, rule: Callable[[str], str] = sanitized_name) -
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str | DataType], round_integers: bool = True) -> DataFrame:
-    """Cast listed columns. Doubles bound for an integer type are rounded first, because a
-    plain cast truncates."""
+    """Cast listed columns; a value that does not convert becomes null. Values bound for an
+    integer type are rounded (half away from zero) first, because a plain cast truncates."""
     exprs = {}
     for name, t in types.items():
         c = col(name)
         tname = t if isinstance(t, str) else t.simpleString()
         if round_integers and tname in ("int", "bigint", "smallint", "tinyint"):
-            c = F.when(c.cast("double").isNotNull(), F.round(c.cast("double"))).otherwise(c.try_cast("double"))
+            c = F.round(c.try_cast("double"))
         exprs[name] = c.try_cast(t)
     return df.withColumns(exprs)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
-from tessera.operators.lookups import bounded, hot_key_join
+from tessera.operators.lookups import BROADCAST_MAX_ROWS, bounded, hot_key_join
 from tessera.operators.shape import first_per_key, split_rows, union_same
 from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
@@ -85,22 +85,21 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
     """
     base = baseline.select(F.col("ClientKey").alias("__ck"), F.col("Account").alias("BaselineAccount"),
                            "Industry", "Tier", "Segments").filter(F.col("__ck").isNotNull())
-    rows = silver.drop("PolicyDescription").withColumns({
-        "ClientId": F.trim("ClientId"),
-        "PremiumUsd": F.round("PremiumUsd"),
-        "BrokerageUsd": F.round("BrokerageUsd"),
-    })
+    adjusted = {"ClientId": F.trim("ClientId"), "PremiumUsd": F.round("PremiumUsd"),
+                "BrokerageUsd": F.round("BrokerageUsd")}
+    rows = silver.select(*[adjusted.get(c, F.col(c)).alias(c) for c in BILLING_COLUMNS if c != "PolicyDescription"])
+    if baseline_small is None:
+        baseline_small = base.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
     if baseline_small:
         joined = rows.join(F.broadcast(base), rows["ClientId"] == F.col("__ck"), "left")
     else:
         joined = hot_key_join(rows, base, "ClientId", "__ck", "left")
-    joined = joined.drop("__ck")
-    labelled = joined.withColumns({
+    labels = {
         "PartnerFlag": F.when(F.col("InsurerMapping").isin(*partners), F.lit("Strategic"))
                         .otherwise(F.lit("Non Strategic")),
         "BrokerageBand": band("BrokerageUsd", BROKERAGE_BOUNDS, BROKERAGE_LABELS, LOWEST_BAND),
-    })
-    return labelled.select(*CONSOLIDATED_COLUMNS)
+    }
+    return joined.select(*[labels.get(c, F.col(c)).alias(c) for c in CONSOLIDATED_COLUMNS])
 
 
 def historic_condition(invoice_date: Column | None = None) -> Column:

@@ -427,22 +427,33 @@ def filtered_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 
 
 def conform_feed(spec: FeedSpec, raw: DataFrame, maps: Mappings,
-                 kept_observation: Observation | None = None) -> DataFrame:
-    """Run one feed: keep rows, look up product, insurer (and rate), conform to the billing schema."""
+                 kept_observation: Observation | None = None, with_lookups: bool = True) -> DataFrame:
+    """Run one feed: keep rows, look up product, insurer (and rate), conform to the billing schema.
+
+    With ``with_lookups=False`` the product, insurer and rate lookups are skipped: their
+    attributes are null and USD amounts are computed with no rate (so 0 where the feed
+    converts), one output row per kept row.
+    """
     kept = kept_rows(spec, raw, maps)
     if kept_observation is not None:
         kept = kept.observe(kept_observation, F.count(F.lit(1)).alias("rows"))
     small = maps.small
-    df = lookup(kept, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS,
-                small=small["product"])
-    df = lookup(df, maps.insurer, spec.insurer_key, "InsurerKey", INSURER_ATTRS, small=small["insurer"])
+    if with_lookups:
+        df = lookup(kept, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS,
+                    small=small["product"])
+        df = lookup(df, maps.insurer, spec.insurer_key, "InsurerKey", INSURER_ATTRS, small=small["insurer"])
+    else:
+        df = kept.withColumns({c: F.lit(None).cast("string") for c in PRODUCT_ATTRS + INSURER_ATTRS})
     if spec.extra is not None:
         df = spec.extra(df, maps)
     exprs = dict(spec.outputs)
     if spec.rate_key is not None:
-        df = lookup(df, maps.rates, spec.rate_key, "CCYYEAR", ["Rate"],
-                    prefix="__fx_", small=small["rates"])
-        exprs.update(converted_amounts(spec.amounts, F.col("__fx_Rate"), spec.null_amount_as_zero))
+        if with_lookups:
+            df = lookup(df, maps.rates, spec.rate_key, "CCYYEAR", ["Rate"], prefix="__fx_", small=small["rates"])
+            rate = F.col("__fx_Rate")
+        else:
+            rate = F.lit(None).cast("double")
+        exprs.update(converted_amounts(spec.amounts, rate, spec.null_amount_as_zero))
     exprs["DataSource"] = F.lit(spec.name)
     for c in PRODUCT_ATTRS + INSURER_ATTRS:
         exprs.setdefault(c, F.col(c))

@@ -203,26 +203,6 @@ def feed_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_same(parts)
 
 
-class _NoMappings(Mappings):
-    """Mappings with no rows: conforming through it leaves every attribute null and USD at 0."""
-
-    def __init__(self, maps: Mappings):
-        super().__init__(maps.sheets)
-        self._base = maps
-
-    @property
-    def insurer(self):
-        return self._base.insurer.filter(F.lit(False))
-
-    @property
-    def product(self):
-        return self._base.product.filter(F.lit(False))
-
-    @property
-    def rates(self):
-        return self._base.rates.filter(F.lit(False))
-
-
 def legacy_inner_split(inputs: BillingInputs, feed: str = "India") -> tuple[DataFrame, DataFrame]:
     """The older conformance: rows whose product, insurer and rate keys all match keep
     their lookups; every other kept row comes out once, unmapped, with USD amounts of 0."""
@@ -244,7 +224,7 @@ def legacy_inner_split(inputs: BillingInputs, feed: str = "India") -> tuple[Data
     matched_raw = flagged.filter(ok).drop(*helper)
     unmatched_raw = flagged.filter(~ok).drop(*helper)
     matched = conform_feed(spec, matched_raw, maps)
-    unmatched = conform_feed(spec, unmatched_raw, _NoMappings(maps))
+    unmatched = conform_feed(spec, unmatched_raw, maps, with_lookups=False)
     return matched, unmatched
 
 

@@ -51,3 +51,9 @@ def test_small_mappings_are_broadcast(spark, sf001):
 def test_no_unpartitioned_window(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "Window" not in text or "SinglePartition" not in text
+
+
+def test_hot_key_split_in_billing_fact(spark, sf001):
+    text = plan_text(star.billing_fact(spark, sf001))
+    assert "Union" in text
+    assert "BroadcastHashJoin" in text

@@ -93,6 +93,10 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
     if baseline_small:
         joined = rows.join(F.broadcast(base), rows["ClientId"] == F.col("__ck"), "left")
     else:
+        # The hot-client count and the join both read the conformed rows: materialise once.
+        from tessera.session import checkpoint_root
+        checkpoint_root(rows.sparkSession)
+        rows = rows.checkpoint(eager=True)
         joined = hot_key_join(rows, base, "ClientId", "__ck", "left")
     labels = {
         "PartnerFlag": F.when(F.col("InsurerMapping").isin(*partners), F.lit("Strategic"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from tessera.functions.columns import SHEET_ERROR_TOKENS, cleanse_string, col
 
@@ -247,7 +247,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str | None = "Ra
     if rank:
         top = top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top
-
-
-def date_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]

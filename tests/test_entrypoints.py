@@ -39,3 +39,15 @@ def test_command_line_runs_jobs(spark, odd, tmp_path, capsys):
     total = sum(spark.read.parquet(str(tmp_path / "b" / p)).count() for p in ("historic", "current"))
     from tessera.plans.billing import consolidated_billing
     assert total == consolidated_billing(spark, odd).count()
+
+
+def test_simple_writing_jobs(spark, odd, tmp_path):
+    from tessera.plans import audits, bronze, reports
+    audits.run_transaction_summary(spark, odd, str(tmp_path / "ts"))
+    reports.run_monthly_premium_summary(spark, odd, str(tmp_path / "ms"))
+    bronze.run_india_billing_bronze(spark, odd, str(tmp_path / "ib"))
+    assert spark.read.parquet(str(tmp_path / "ts")).count() == audits.transaction_summary_by_policy(spark, odd).count()
+    assert spark.read.parquet(str(tmp_path / "ms")).count() == reports.monthly_premium_summary(spark, odd).count()
+    ib = spark.read.parquet(str(tmp_path / "ib"))
+    assert ib.count() == spark.read.parquet(f"{odd}/india_billing.parquet").count()
+    assert ib.filter("cust_code IS NULL OR brok_prem IS NULL").count() == 0

@@ -109,3 +109,14 @@ def test_lookup_large_mapping_path_matches_broadcast_path(spark):
     large = lookup(rows, ref, norm_key("p"), "KeyNorm", ["Globs"], small=False).select("p", "Globs")
     assert rows_of_spark(small) == rows_of_spark(large)
     assert small.count() == 305
+
+
+def test_convert_currency_policies(spark):
+    from tessera.operators.lookups import convert_currency
+    rows = spark.createDataFrame([("INR-2020", 100.0), ("INR-2099", 100.0), ("INR-2020", None)], "k string, amt double")
+    rates = spark.createDataFrame([("INR-2020", 0.5)], "CCYYEAR string, Rate double")
+    zero = [r["usd"] for r in convert_currency(rows, rates, F.col("k"), {"usd": "amt"}).collect()]
+    keep = [r["usd"] for r in convert_currency(rows, rates, F.col("k"), {"usd": "amt"},
+                                               null_amount_as_zero=False).collect()]
+    assert sorted(zero) == [0.0, 0.0, 50.0]
+    assert sorted(keep, key=lambda v: -1 if v is None else v) == [None, 0.0, 50.0]

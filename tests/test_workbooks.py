@@ -80,3 +80,31 @@ def test_combine_files_tags_source(spark):
     out = combine_files(spark, root, prefix="Premium_Volume_Report").orderBy("`Source.Name`").collect()
     assert [(r["Source.Name"], r["COMPANY"], r["Premium"]) for r in out] == \
         [("Premium_Volume_Report 1.xlsx", "C1", "10"), ("Premium_Volume_Report 2.xlsx", "C2", "20")]
+
+
+def test_bronze_feed_configurations(spark):
+    root = _folder()
+    write_xlsx(os.path.join(root, "Japan.xlsx"), {"Sheet1": [
+        ["Japan billing export"],
+        ["請求書番号", "契約者名", "保険会社名", "保険種類", "保険始期", "保険料", "手数料（税抜)"],
+        ["J1", "顧客", "保険", "火災", 45292, 1000.5, "n/a"]]})
+    jp = ingest.bronze_japan(spark, root, names=["Japan.xlsx"]).collect()[0]
+    assert jp["保険料"] == 1001 and jp["手数料（税抜_"] is None and jp["保険始期"] == dt.date(2024, 1, 1)
+    write_xlsx(os.path.join(root, "Vietnam.xlsx"), {"Sheet1": [
+        ["ClientID", "New/\n Renew", "Issue Date", "Premium USD"], ["12345678", "N", "2024-02-29", 10]]})
+    vn = ingest.bronze_vietnam(spark, root, names=["Vietnam.xlsx"])
+    assert "New/_ Renew" in vn.columns
+    row = vn.collect()[0]
+    assert (row["ClientID"], row["Issue Date"], row["Premium USD"]) == ("12345678", dt.date(2024, 2, 29), 10.0)
+    write_xlsx(os.path.join(root, "Asia Specialty Transactions.xlsx"), {"Sheet1": [
+        ["Asia specialty"], ["LegalEntity", "CreatedDate", "GrossBkgeUSDPlan"], ["E1", 45292.5, "12.5"]]})
+    asia = ingest.bronze_specialty_asia(spark, root, names=["Asia Specialty Transactions.xlsx"]).collect()[0]
+    assert asia["CreatedDate"] == dt.datetime(2024, 1, 1, 12, 0) and asia["GrossBkgeUSDPlan"] == 12.5
+    for n in ("CHINA", "KOREA"):
+        write_xlsx(os.path.join(root, f"Premium_Volume_Report {n}.xlsx"), {"Data": [
+            ["COMPANY", "INVOICE DATE", "Premium"], [f"C-{n}", 45300, 5]]})
+    report = ingest.bronze_premium_report(spark, root).collect()
+    assert sorted((r["Source.Name"], r["COMPANY"]) for r in report) == [
+        ("Premium_Volume_Report CHINA.xlsx", "C-CHINA"), ("Premium_Volume_Report KOREA.xlsx", "C-KOREA")]
+    london = ingest.bronze_specialty_london(spark, root, names=["Asia Specialty Transactions.xlsx"]).collect()
+    assert london[0]["Source.Name"] == "Asia Specialty Transactions.xlsx"

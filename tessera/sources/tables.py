@@ -16,7 +16,7 @@ class MissingTableError(LookupError):
 
 
 class TableSource:
-    """Resolves short table names to DataFrames under one folder (read_table).
+    """Resolves short table names to DataFrames under one folder.
 
     Tables are read lazily and once per name. A missing required table raises
     :class:`MissingTableError`; an optional one yields ``None``.
@@ -28,16 +28,31 @@ class TableSource:
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
+    def candidates(self, name: str) -> list[str]:
+        """Where a table may live: ``<name>.<format>`` (file or folder), else ``<name>``."""
+        return [f"{self.root}/{name}.{self.fmt}", f"{self.root}/{name}"]
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.{self.fmt}" if self.fmt == "parquet" else f"{self.root}/{name}"
+        """The first candidate location that Spark can read (the first one if none can)."""
+        for candidate in self.candidates(name):
+            try:
+                self.spark.read.format(self.fmt).load(candidate).schema
+                return candidate
+            except AnalysisException:
+                continue
+        return self.candidates(name)[0]
 
     def table(self, name: str, required: bool = True) -> DataFrame | None:
         if name not in self._cache:
-            try:
-                self._cache[name] = self.spark.read.format(self.fmt).load(self.path(name))
-            except AnalysisException as exc:
+            for candidate in self.candidates(name):
+                try:
+                    self._cache[name] = self.spark.read.format(self.fmt).load(candidate)
+                    break
+                except AnalysisException:
+                    continue
+            else:
                 if required:
-                    raise MissingTableError(f"table {name!r} not found under {self.root}") from exc
+                    raise MissingTableError(f"table {name!r} not found under {self.root}")
                 return None
         return self._cache[name]
 

@@ -51,3 +51,12 @@ def test_simple_writing_jobs(spark, odd, tmp_path):
     ib = spark.read.parquet(str(tmp_path / "ib"))
     assert ib.count() == spark.read.parquet(f"{odd}/india_billing.parquet").count()
     assert ib.filter("cust_code IS NULL OR brok_prem IS NULL").count() == 0
+
+
+def test_table_source_reads_plain_table_folders(spark, odd, tmp_path):
+    from tessera.plans import audits
+    for t in ("txn_detail", "txn_header"):
+        spark.read.parquet(f"{odd}/{t}.parquet").write.parquet(str(tmp_path / t))
+    got = audits.orphan_details(spark, str(tmp_path)).first()
+    want = audits.orphan_details(spark, odd).first()
+    assert tuple(got) == tuple(want)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 START = -1
 NEVER = 1 << 60
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,9 +47,8 @@ class MergeAutomaton:
         spec = json.loads(definition)
         letters = byte_letters()
         names = spec["model"]["vocab"]
-        self.labels = {i: bytes(letters[c] for c in name) for name, i in names.items()}
+        self.labels = token_labels(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels |= {i: text.encode() for text, i in self.special.items()}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.cut: dict[tuple[int, int], int] = {}  # (state, arc) -> step at which the arc is lost
         self.head: dict[int, int] = {}  # merged token -> token whose arcs it joined
@@ -167,17 +167,26 @@ class WordIds(dict):
         return packed
 
 
-_compiled: dict[int, tuple[MergeAutomaton, WordIds]] = {}
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The compiled automaton of a vocabulary with its word table, kept for all tasks of a process."""
+    return WordIds(MergeAutomaton(definition))
 
 
-def compiled(definition: str) -> tuple[MergeAutomaton, WordIds]:
-    """The automaton of a vocabulary, compiled once per process."""
-    key = hash(definition)
-    if key not in _compiled:
-        automaton = MergeAutomaton(definition)
-        _compiled.clear()
-        _compiled[key] = automaton, WordIds(automaton)
-    return _compiled[key]
+@lru_cache(maxsize=1)
+def token_labels(definition: str) -> list[bytes]:
+    """The bytes that label each token's arcs, by token id."""
+    spec, letters = json.loads(definition), byte_letters()
+    labels = {i: bytes(letters[c] for c in name) for name, i in spec["model"]["vocab"].items()}
+    labels |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [labels.get(i, b"") for i in range(max(labels) + 1)]
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
@@ -193,9 +202,10 @@ def encode(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
     id_type = documents.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, ids = compiled(definition.value)
-        for batch in batches:
-            packed = [b"".join(map(ids.__getitem__, automaton.words(t))) if t else b"" for t in batch.column(1).to_pylist()]
+        ids = word_ids(definition.value)
+        words = ids.automaton.words
+        for batch in small_batches(batches):
+            packed = [b"".join(map(ids.__getitem__, words(t))) if t else b"" for t in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -213,10 +223,8 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_column: str = "ids", tex
     schema = encoded.select(rest).schema.add(text_name, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, _ = compiled(definition.value)
-        highest = max(automaton.labels)
-        table = [automaton.labels.get(i, b"") for i in range(highest + 1)]
-        for batch in batches:
+        table = token_labels(definition.value)
+        for batch in small_batches(batches):
             lists = batch.column(batch.schema.get_field_index(ids_column))
             ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
             texts = [b"".join(map(table.__getitem__, values[a:b].tolist())).decode("utf-8", "replace")

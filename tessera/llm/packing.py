@@ -10,9 +10,11 @@ over at the end of a group become sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,11 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.common import text_chunks
+from tessera.llm.common import slices, text_chunks
 
 CAPACITY = 2048
-CACHE_WORDS = 300_000
+CACHE_WORDS = 200_000
 GROUP_PIECES = 4000
+ROWS_AT_ONCE = 2000
 # Control characters at which str.split() splits although they are no white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SOLID = regex.compile(r"\P{White_Space}+")
@@ -109,21 +112,47 @@ class ChunkIds(dict):
     """Token ids of a text between white space, as packed 32-bit integers.
 
     Holds for vocabularies that drop white space before merging, so that tokens never span it.
+    The chunks seen first, which hold the common words, stay; later ones are kept for one call.
     """
 
     def __init__(self, definition: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A special token between chunks keeps them apart in one long text.
+        self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"] if t["special"]}
+        self.recent: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        return self.recent[chunk]
 
     def learn(self, chunks: set[str]) -> None:
-        """Tokenize the chunks not seen before, all in one call."""
-        if len(self) > CACHE_WORDS:
-            self.clear()
+        """Tokenize the chunks not seen before."""
+        self.recent = {}
+        target = self if len(self) < CACHE_WORDS else self.recent
         new = [c for c in chunks if c not in self]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
+        if self.special:
+            mark, mark_id = next(iter(self.special.items()))
+            plain = [c for c in new if not any(s in c for s in self.special)]
+            new = [c for c in new if any(s in c for s in self.special)]
+            runs = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+            for run, found in zip(runs, self.encoded([mark.join(r) for r in runs]), strict=True):
+                ends = np.flatnonzero(found == mark_id).tolist()
+                packed = found.tobytes()
+                for chunk, start, end in zip(run, [-1, *ends], [*ends, len(found)], strict=True):
+                    target[chunk] = packed[4 * (start + 1) : 4 * end]
+        target.update((chunk, found.tobytes()) for chunk, found in zip(new, self.encoded(new), strict=True))
+
+    def encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def chunk_ids(definition: str) -> ChunkIds:
+    """The chunk table of a vocabulary, kept for all tasks of a process."""
+    return ChunkIds(definition)
 
 
 def drops_white_space(definition: str) -> bool:
@@ -157,7 +186,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
     full = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = ChunkIds(source.value)
+        ids = chunk_ids(source.value)
         for batch in batches:
             for a, b in text_chunks(batch["text"].fillna("").tolist()):
                 rows, texts = [], [chunks(t) for t in batch["text"].iloc[a:b]]
@@ -171,7 +200,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence = TaskContext.get().partitionId() << 33
         open_pieces: list[tuple] = []
-        for batch in batches:
+        for batch in slices(batches, ROWS_AT_ONCE):
             rows = []
             for piece in zip(*(batch[c].tolist() for c in ("id", "start", "doc_tokens", "ids")), strict=True):
                 if len(piece[3]) == full:

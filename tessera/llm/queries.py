@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, packing, quality, toxicity
+from tessera.llm import bpe, exact, language, packing, passages, quality, simhash, toxicity
 from tessera.llm.common import fold, labelled_sample, table
 
 # Labelled texts per class that a classifier learns from.
@@ -67,3 +67,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact.find_copies(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near copies."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document has."""
+    found = passages.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -44,6 +44,22 @@ def slices(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
             yield batch.iloc[start : start + rows]
 
 
+def sorted_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """One frame per value of ``key``, from rows that arrive sorted by it."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        frame = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
+        values = frame[key].to_numpy()
+        edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            yield frame.iloc[start:end]
+        rest = frame.iloc[edges[-1] :]
+    if rest is not None:
+        yield rest
+
+
 def code_points(text: str) -> np.ndarray:
     """The text as an array of Unicode code points."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)

@@ -27,11 +27,12 @@ from tokenizers import Tokenizer
 from tessera.llm.common import slices, text_chunks
 
 CAPACITY = 2048
-CACHE_WORDS = 200_000
+CACHE_WORDS = 300_000
 GROUP_PIECES = 4000
 ROWS_AT_ONCE = 2000
 # Control characters at which str.split() splits although they are no white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+MARKS = ".,;:!?%&$*#)\"-"
 SOLID = regex.compile(r"\P{White_Space}+")
 
 
@@ -132,7 +133,16 @@ class ChunkIds(dict):
         """Tokenize the chunks not seen before."""
         self.recent = {}
         target = self if len(self) < CACHE_WORDS else self.recent
-        new = [c for c in chunks if c not in self]
+        whole, ended = set(), []
+        for chunk in chunks:
+            if chunk not in self:
+                word = chunk.rstrip(MARKS)
+                if word != chunk and word.isalpha():  # letters and the marks behind them are split anyway
+                    ended.append((chunk, word, chunk[len(word) :]))
+                    whole.update(ended[-1][1:])
+                else:
+                    whole.add(chunk)
+        new = [c for c in whole if c not in self]
         if self.special:
             mark, mark_id = next(iter(self.special.items()))
             plain = [c for c in new if not any(s in c for s in self.special)]
@@ -144,6 +154,8 @@ class ChunkIds(dict):
                 for chunk, start, end in zip(run, [-1, *ends], [*ends, len(found)], strict=True):
                     target[chunk] = packed[4 * (start + 1) : 4 * end]
         target.update((chunk, found.tobytes()) for chunk, found in zip(new, self.encoded(new), strict=True))
+        for chunk, word, marks in ended:
+            target[chunk] = self[word] + self[marks]
 
     def encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -155,16 +167,23 @@ def chunk_ids(definition: str) -> ChunkIds:
     return ChunkIds(definition)
 
 
-def drops_white_space(definition: str) -> bool:
-    """Whether the vocabulary's splitting rule removes white space, which chunk-wise encoding needs."""
-    text = json.dumps(json.loads(definition).get("pre_tokenizer") or {})
-    return '"Removed"' in text and '"invert": true' in text
+def encodes_by_chunk(definition: str) -> bool:
+    """Whether the vocabulary uses small letters only and keeps letters, marks and white space apart."""
+    spec = json.loads(definition)
+    rules = json.dumps([spec.get("normalizer"), spec.get("pre_tokenizer")])
+    return all(part in rules for part in ('"Lowercase"', '"Removed"', '"invert": true', "[\\\\p{L}]+"))
 
 
 def chunks(text: str | None) -> list[str]:
-    """The text between white space, as Unicode defines it."""
+    """The text between white space, as Unicode defines it.
+
+    Capitals become small where that cannot change the tokens: special tokens are matched before,
+    and the small sigma depends on its place.
+    """
     if not text:
         return []
+    if "<" not in text and "\u03a3" not in text:
+        text = text.lower()
     return SOLID.findall(text) if SEPARATORS.search(text) else text.split()
 
 
@@ -178,8 +197,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    if not drops_white_space(definition):
-        raise ValueError("packing needs a vocabulary that removes white space")
+    if not encodes_by_chunk(definition):
+        raise ValueError("packing needs a lower-case vocabulary that removes white space")
     source = documents.sparkSession.sparkContext.broadcast(definition)
     id_type = documents.schema[id_column].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()

@@ -171,12 +171,13 @@ def window_hashes(documents: DataFrame, window: int) -> DataFrame:
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_removed`` and ``kept_text``.
+    """One row per document: its id, ``n_words``, ``n_removed``, ``kept_text`` and ``source_hash``.
 
     Words end at ASCII white space; the kept ones are joined by single spaces. Null, empty and
     short texts have no window and lose nothing. Windows that repeat inside one document only, or
     in rows that share an id, stay. Rows without an id come out unchanged and count for no other
-    document. Other columns are ignored, and an empty table gives no rows.
+    document. ``source_hash`` is Spark's ``xxhash64`` of the text as given and tells rows with one id
+    apart. Other columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -214,9 +215,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, id_column: str =
                 kept = [runs.text(s, e) if not n else
                         b" ".join([runs.words[i] for i in range(s, e) if not gone[i]]).decode("utf-8", "surrogatepass")
                         for s, e, n in zip(runs.first[:-1], runs.first[1:], removed, strict=True)]
-                yield pd.DataFrame({"id": ids.iloc[a:b].values, "n_words": runs.counts, "n_removed": removed, "kept_text": kept})
+                yield pd.DataFrame({"id": ids.iloc[a:b].values, "n_words": runs.counts, "n_removed": removed, "kept_text": kept,
+                                    "source_hash": batch["source_hash"].iloc[a:b].values})
 
-    return (rows.join(known, "id", "left").mapInPandas(run, "id long, n_words long, n_removed long, kept_text string")
+    schema = "id long, n_words long, n_removed long, kept_text string, source_hash long"
+    return (rows.withColumn("source_hash", F.xxhash64("text")).join(known, "id", "left").mapInPandas(run, schema)
             .withColumnRenamed("id", id_column))
 
 

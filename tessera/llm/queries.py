@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, packing, passages, quality, simhash, toxicity
+from tessera.llm import bpe, embedding, exact, html_text, language, packing, passages, quality, simhash, toxicity
 from tessera.llm.common import fold, labelled_sample, table
 
 # Labelled texts per class that a classifier learns from.
@@ -78,3 +78,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document has."""
     found = passages.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near copies and its group."""
+    return embedding.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(table(spark, folder, "pages"))

@@ -68,6 +68,7 @@ def block_masks(max_bits: int) -> list[int]:
 
 def cell_links(prints: np.ndarray, ids: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect all entries of a cell which are within ``max_bits`` of each other."""
+    prints = prints.view(np.uint64)  # bits are counted on the absolute value of signed numbers
     left, links = np.arange(len(prints)), []
     while len(left):
         queue, left = [left[0]], left[1:]

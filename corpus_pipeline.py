@@ -44,15 +44,14 @@ def without_near_copies(spark: SparkSession, documents: DataFrame, folder: str)
 
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; other texts stay as they are."""
-    cut = (passages.remove_repeats(documents).filter("n_removed > 0")
-           .select("doc_id", F.col("source_hash").alias("__hash"), F.col("kept_text").alias("__text"))
-           .dropDuplicates(["doc_id", "__hash"]))
-    joined = documents.withColumn("__hash", F.xxhash64("text")).join(cut, ["doc_id", "__hash"], "left")
-    new = {"text": F.coalesce("__text", "text")}
+    found = passages.remove_repeats(documents, carry=documents.columns)
+    cut = F.col("n_removed") > 0
+    new = {c: F.col("carried")[c] if c != "text" else F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
+           for c in documents.columns}
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        new["n_chars"] = F.when(F.col("__text").isNotNull(), F.length("__text").cast(kind)).otherwise(F.col("n_chars"))
-    return joined.withColumns(new).select(documents.columns)
+        new["n_chars"] = F.when(cut, F.length("kept_text").cast(kind)).otherwise(new["n_chars"])
+    return found.select([column.alias(name) for name, column in new.items()])
 
 
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

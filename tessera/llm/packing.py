@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from tessera.llm.common import slices, text_chunks
 
 CAPACITY = 2048
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 GROUP_PIECES = 4000
 ROWS_AT_ONCE = 2000
 # Control characters at which str.split() splits although they are no white space.
@@ -119,11 +120,16 @@ class ChunkIds(dict):
     def __init__(self, definition: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # A special token between chunks keeps them apart in one long text.
-        self.special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"] if t["special"]}
+        # Normalised words need no second normalisation and end with a token that says so.
+        self.plain = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "truncation": None, "padding": None}))
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = spec["model"].get("end_of_word_suffix") or "\0"
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.recent: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
@@ -133,32 +139,32 @@ class ChunkIds(dict):
         """Tokenize the chunks not seen before."""
         self.recent = {}
         target = self if len(self) < CACHE_WORDS else self.recent
-        whole, ended = set(), []
-        for chunk in chunks:
-            if chunk not in self:
-                word = chunk.rstrip(MARKS)
-                if word != chunk and word.isalpha():  # letters and the marks behind them are split anyway
-                    ended.append((chunk, word, chunk[len(word) :]))
-                    whole.update(ended[-1][1:])
-                else:
-                    whole.add(chunk)
-        new = [c for c in whole if c not in self]
-        if self.special:
-            mark, mark_id = next(iter(self.special.items()))
-            plain = [c for c in new if not any(s in c for s in self.special)]
-            new = [c for c in new if any(s in c for s in self.special)]
-            runs = [plain[i : i + 500] for i in range(0, len(plain), 500)]
-            for run, found in zip(runs, self.encoded([mark.join(r) for r in runs]), strict=True):
-                ends = np.flatnonzero(found == mark_id).tolist()
-                packed = found.tobytes()
-                for chunk, start, end in zip(run, [-1, *ends], [*ends, len(found)], strict=True):
-                    target[chunk] = packed[4 * (start + 1) : 4 * end]
-        target.update((chunk, found.tobytes()) for chunk, found in zip(new, self.encoded(new), strict=True))
+        words, others, ended = set(), set(), []
+        for chunk in chunks - self.keys():
+            word = chunk.rstrip(MARKS)
+            if not word.isalpha() or not is_normalized("NFC", word) or word.lower() != word:
+                others.add(chunk)
+            elif word == chunk:
+                words.add(word)
+            else:  # letters and the marks behind them are split anyway
+                ended.append((chunk, word, chunk[len(word) :]))
+                words.add(word)
+                others.add(ended[-1][2])
+        new = list(words - self.keys())
+        runs = [new[i : i + 500] for i in range(0, len(new), 500)]
+        for run, found in zip(runs, self.encoded(self.plain, [" ".join(r) for r in runs]), strict=True):
+            packed, start = found.tobytes(), 0
+            for word, end in zip(run, (4 * np.flatnonzero(self.ends[found]) + 4).tolist(), strict=True):
+                target[word] = packed[start:end]
+                start = end
+        new = list(others - self.keys())
+        target.update((chunk, found.tobytes()) for chunk, found in zip(new, self.encoded(self.tokenizer, new), strict=True))
         for chunk, word, marks in ended:
             target[chunk] = self[word] + self[marks]
 
-    def encoded(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def encoded(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
@@ -171,7 +177,7 @@ def encodes_by_chunk(definition: str) -> bool:
     """Whether the vocabulary uses small letters only and keeps letters, marks and white space apart."""
     spec = json.loads(definition)
     rules = json.dumps([spec.get("normalizer"), spec.get("pre_tokenizer")])
-    return all(part in rules for part in ('"Lowercase"', '"Removed"', '"invert": true', "[\\\\p{L}]+"))
+    return bool(spec["model"].get("end_of_word_suffix")) and all(part in rules for part in ('"Lowercase"', '"Removed"', '"invert": true', "[\\\\p{L}]+"))
 
 
 def chunks(text: str | None) -> list[str]:
@@ -206,7 +212,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = chunk_ids(source.value)
-        for batch in batches:
+        for batch in slices(batches, ROWS_AT_ONCE):
             for a, b in text_chunks(batch["text"].fillna("").tolist()):
                 rows, texts = [], [chunks(t) for t in batch["text"].iloc[a:b]]
                 ids.learn(set().union(*texts))

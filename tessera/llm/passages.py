@@ -19,14 +19,16 @@ and the shuffled data grow in proportion to the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.llm.common import mix, text_chunks
 from tessera.session import scratch_path
@@ -170,14 +172,14 @@ def window_hashes(documents: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_removed``, ``kept_text`` and ``source_hash``.
+                   text_column: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """One row per document: its id, ``n_words``, ``n_removed`` and ``kept_text``.
 
     Words end at ASCII white space; the kept ones are joined by single spaces. Null, empty and
     short texts have no window and lose nothing. Windows that repeat inside one document only, or
     in rows that share an id, stay. Rows without an id come out unchanged and count for no other
-    document. ``source_hash`` is Spark's ``xxhash64`` of the text as given and tells rows with one id
-    apart. Other columns are ignored, and an empty table gives no rows.
+    document. Other columns are ignored unless ``carry`` names columns: then ``text`` as given and
+    the struct ``carried`` with the named others are returned too. An empty table gives no rows.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -203,29 +205,31 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, id_column: str =
              .agg(F.collect_list(F.struct("span", "owner", "at")).alias("known"))
              .select("id", F.col("known.span").alias("spans"), F.col("known.owner").alias("owners"), F.col("known.at").alias("places")))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["id"], batch["text"].fillna("").tolist()
+            texts = [t or "" for t in batch["text"].to_pylist()]
             for a, b in text_chunks(texts):
+                part = batch.slice(a, b - a)
                 runs = WordRuns(texts[a:b])
-                known_here = [joined(batch[c].iloc[a:b]) for c in ("spans", "owners")]
-                places = [p if p is not None else [] for p in batch["places"].iloc[a:b]]
-                gone = repeated_words(runs, ids.iloc[a:b].fillna(-1).to_numpy(np.int64), places, *known_here, window)
+                ids = part["id"].fill_null(-(1 << 63)).to_numpy()
+                places = [p or [] for p in part["places"].to_pylist()]
+                gone = repeated_words(runs, ids, places, part["spans"].flatten().to_numpy(),
+                                      part["owners"].flatten().to_numpy(), window)
                 removed = np.bincount(runs.owner, gone, b - a).astype(np.int64)
                 kept = [runs.text(s, e) if not n else
                         b" ".join([runs.words[i] for i in range(s, e) if not gone[i]]).decode("utf-8", "surrogatepass")
                         for s, e, n in zip(runs.first[:-1], runs.first[1:], removed, strict=True)]
-                yield pd.DataFrame({"id": ids.iloc[a:b].values, "n_words": runs.counts, "n_removed": removed, "kept_text": kept,
-                                    "source_hash": batch["source_hash"].iloc[a:b].values})
-
-    schema = "id long, n_words long, n_removed long, kept_text string, source_hash long"
-    return (rows.withColumn("source_hash", F.xxhash64("text")).join(known, "id", "left").mapInPandas(run, schema)
-            .withColumnRenamed("id", id_column))
-
-
-def joined(lists: pd.Series) -> np.ndarray:
-    """The numbers of all lists in one array; null lists are empty."""
-    return np.concatenate([np.zeros(0, np.int64), *(x for x in lists if x is not None)])
+                columns = [part["id"], pa.array(runs.counts), pa.array(removed), pa.array(kept, pa.string())]
+                yield pa.RecordBatch.from_arrays([*columns, *(part[c] for c in given)], schema.names)
+
+    others = [F.col(c) for c in carry if c != text_column]
+    whole = rows if not carry else documents.select(
+        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
+        F.struct(*others or [F.lit(None).alias("none")]).alias("carried"))
+    given = ["text", "carried"] if carry else []
+    schema = StructType([*(StructField(n, LongType()) for n in ("id", "n_words", "n_removed")),
+                         StructField("kept_text", StringType()), *(whole.schema[c] for c in given)])
+    return whole.join(known, "id", "left").mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def repeated_words(runs: WordRuns, ids: np.ndarray, places: list, spans: np.ndarray, owners: np.ndarray,

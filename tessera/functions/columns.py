@@ -37,7 +37,7 @@ def clean_text(c: str | Column, strip_control: bool = True, null_as_empty: bool
     out = col(c)
     if strip_control:
         out = F.regexp_replace(out, r"\p{Cc}", "")
-    out = F.regexp_replace(out, r"^\s+|\s+$", "")
+    out = F.regexp_replace(out, r"(?U)^\s+|\s+$", "")
     if upper:
         out = F.upper(out)
     if null_as_empty:

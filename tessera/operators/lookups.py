@@ -3,8 +3,8 @@
 Mapping tables are small, but some (the client baseline) grow with the data. A mapping is
 broadcast only after its row count is proven below a limit — from the size of the sheet it
 comes from, or by :func:`bounded` counting at most ``limit + 1`` rows. Otherwise the join
-shuffles, with the hot keys of the large side (each holding over 1% of its rows, so at most
-100 of them) split off to a broadcast join by :func:`hot_key_join`.
+shuffles, with every key of the large side spread over several partitions by
+:func:`hot_key_join`.
 """
 
 from __future__ import annotations
@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import col
 
+# Partitions over which one key of a large table is spread.
+SALTS = 16
+
 # Largest mapping (in rows) that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> bool:
+    """Whether ``df`` provably holds at most ``max_rows`` rows, reading no more than one row beyond."""
+    return known_small if known_small is not None else df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
     """Broadcast ``df`` when it provably holds at most ``max_rows`` rows, else leave it.
 
@@ -28,8 +36,7 @@ def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_small: bool
     the sheet a mapping comes from). Otherwise the check reads at most ``max_rows + 1``
     rows, so it stays cheap for large inputs.
     """
-    small = known_small if known_small is not None else df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, max_rows, known_small) else df
 
 
 def lookup(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, cols: Sequence[str],
@@ -38,18 +45,11 @@ def lookup(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, cols: Seque
 
     ``key`` is an expression over ``df``; ``ref_key`` names the already-normalised key
     column of ``ref``. Each matching mapping row gives its own output row, and a null or
-    unmatched key gives null attributes. A mapping proven small is broadcast; a larger one
-    is joined with hot lookup keys split off to a broadcast join.
+    unmatched key gives null attributes.
     """
     tag = f"__lk_{prefix or 'ref'}_{ref_key}"
     right = ref.select(F.col(ref_key).alias(tag), *[F.col(c).alias(prefix + c) for c in cols])
-    if small is None:
-        small = right.limit(max_rows + 1).count() <= max_rows
-    if small:
-        return df.join(F.broadcast(right), key == F.col(tag), "left")
-    # A large mapping: split hot lookup keys off so that no key overloads one partition.
-    keyed = df.withColumn(f"{tag}_l", key)
-    return hot_key_join(keyed, right, f"{tag}_l", tag, "left").drop(f"{tag}_l")
+    return mapping_join(df, right, key, tag, is_small(right, max_rows, small))
 
 
 def lookup_multiplier(df: DataFrame, ref: DataFrame, key: Column, ref_key: str,
@@ -57,7 +57,7 @@ def lookup_multiplier(df: DataFrame, ref: DataFrame, key: Column, ref_key: str,
     """Repeat each row once per matching mapping row, adding no column (at least once)."""
     tag = "__mult_key"
     right = ref.select(F.col(ref_key).alias(tag)).filter(F.col(tag).isNotNull())
-    return df.join(bounded(right, max_rows, small), key == F.col(tag), "left").drop(tag)
+    return mapping_join(df, right, key, tag, is_small(right, max_rows, small)).drop(tag)
 
 
 def split_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column,
@@ -102,15 +102,13 @@ def override_lookup(df: DataFrame, ref: DataFrame, df_key: str, ref_key: str, va
     """Inside ``scope`` each mapping row with an exactly equal key replaces ``target``.
 
     A null mapped value keeps the original; rows outside the scope or without a match
-    keep theirs, once. The scope sits in the join condition so that duplicate
+    keep theirs, once. Rows outside the scope join on a null key, so that duplicate
     mapping keys only multiply the rows they apply to.
     """
     right = ref.select(F.col(ref_key).alias("__ov_key"), F.col(value_col).alias("__ov_val"))
-    left = df.withColumn("__ov_scope", scope)
-    cond = (F.col("__ov_scope") & (col(df_key) == F.col("__ov_key")))
-    joined = left.join(bounded(right, max_rows, small), cond, "left")
+    joined = mapping_join(df, right, F.when(scope, col(df_key)), "__ov_key", is_small(right, max_rows, small))
     return (joined.withColumn(target, F.coalesce(F.col("__ov_val"), col(target)))
-                  .drop("__ov_key", "__ov_val", "__ov_scope"))
+                  .drop("__ov_key", "__ov_val"))
 
 
 @dataclass
@@ -136,7 +134,7 @@ def cascade_lookup(df: DataFrame, stages: Sequence[LookupStage]) -> DataFrame:
         tag = f"__cs{i}"
         right = st.ref.select(F.col(st.ref_key).alias(tag), F.lit(True).alias(f"{tag}_hit"),
                               *[F.col(c).alias(f"{tag}_{o}") for c, o in zip(st.cols, out_cols)])
-        joined = current.join(bounded(right), (~F.col(marker)) & (st.key == F.col(tag)), "left")
+        joined = mapping_join(current, right, F.when(~F.col(marker), st.key), tag, is_small(right))
         hit = F.coalesce(F.col(f"{tag}_hit"), F.lit(False))
         for o in out_cols:
             prev = F.col(o) if o in current.columns else F.lit(None).cast("string")
@@ -177,48 +175,28 @@ def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,
 
 
 
-# A key holding more than this share of the large side's rows is handled as hot; there can
-# be at most 1 / HOT_KEY_SHARE such keys, which bounds the broadcast below.
-HOT_KEY_SHARE = 0.01
-
-
-def hot_keys(big: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of the rows of ``big`` (at most ``1 / share`` keys),
-    found with one partial aggregation over the key column."""
-    per_key = big.groupBy(col(key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n")).filter(
-        F.col("__hk").isNotNull())
-    total = per_key.agg(F.sum("__n")).first()[0] or 0
-    return per_key.filter(F.col("__n") > F.lit(share * total)).select("__hk")
-
-
-def split_hot_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, hot: DataFrame,
-                   how: str = "left", other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with the ``hot`` keys (column ``__hk``) split off to a broadcast join.
+def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
+                 salts: int = SALTS) -> DataFrame:
+    """Equi-join a large table to another large one when a few keys may hold much of the data.
 
-    Hot rows of ``big`` join the matching rows of ``other`` by broadcast, without a
-    shuffle; all other rows take the ordinary shuffle join, whose partitions are then free
-    of the hot keys. The parts hold disjoint keys, so their union is exactly the plain join.
-    ``how`` is 'inner' or 'left'.
+    Each key of ``big``, null included, is spread over ``salts`` partitions by a hash of the
+    whole row, and every row of ``other`` is repeated once per salt. The plan needs no job of its
+    own, so it also works on a stream. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_hot_join supports inner and left joins")
-    # hot_keys returns at most 1/share keys, so the flag table is bounded.
-    flags = F.broadcast(hot.select("__hk").withColumn("__hot", F.lit(True)))
-    flagged = big.join(flags, col(big_key) == F.col("__hk"), "left").drop("__hk")
-    is_hot = F.coalesce(F.col("__hot"), F.lit(False))
-    hot_rows, cold_rows = flagged.filter(is_hot).drop("__hot"), flagged.filter(~is_hot).drop("__hot")
-    other_hot = other.join(flags, col(other_key) == F.col("__hk"), "left_semi")
-    hot_part = hot_rows.join(bounded(other_hot, other_max_rows), hot_rows[big_key] == other_hot[other_key], how)
-    cold_part = cold_rows.join(other, cold_rows[big_key] == other[other_key], how)
-    return hot_part.unionByName(cold_part)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"hot_key_join does not support {how} joins")
+    spread = big.withColumn("__salt", F.pmod(F.xxhash64(*[col(c) for c in big.columns]), F.lit(salts)).cast("int"))
+    copies = (other.filter(col(other_key).isNotNull())
+              .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    joined = spread.join(copies, (spread[big_key] == copies[other_key]) & (F.col("__salt") == F.col("__copy")), how)
+    return joined.drop("__salt", "__copy")
 
 
-def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
-                 share: float = HOT_KEY_SHARE, other_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join a large table to another large one when a few keys may hold much of the data.
+def mapping_join(df: DataFrame, ref: DataFrame, key: Column, ref_key: str, small: bool) -> DataFrame:
+    """Left join of rows to a mapping: broadcast when it is proven small, else a spread shuffle join.
 
-    Keys of ``big`` holding more than ``share`` of its rows are hot (see :func:`hot_keys`)
-    and are joined by broadcast; the rest shuffles. Finding the hot keys costs one extra job
-    over ``big``'s key column; pass a checkpointed ``big`` when it is expensive to recompute.
+    Both give the same rows, in a batch and on a stream.
     """
-    return split_hot_join(big, other, big_key, other_key, hot_keys(big, big_key, share), how, other_max_rows)
+    if small:
+        return df.join(F.broadcast(ref), key == F.col(ref_key), "left")
+    return hot_key_join(df.withColumn("__key", key), ref, "__key", ref_key).drop("__key")

@@ -173,25 +173,19 @@ def numeric_profile(df: DataFrame, table: str) -> DataFrame | None:
 def value_distributions(df: DataFrame, table: str, low: int = 2, high: int = 25) -> DataFrame | None:
     """Value frequencies of string columns with ``low``..``high`` distinct non-null values.
 
-    A cheap HyperLogLog pass discards clearly high-cardinality columns, an exact distinct
-    count settles the rest, and the frequencies of the chosen columns come from one
-    (column, value) aggregation that combines map-side.
+    One (column, value) aggregation, which combines map-side, gives both the frequencies and
+    the exact number of distinct values per column; no job runs while the plan is built.
     """
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     if not names:
         return None
-    est = df.agg(*[F.approx_count_distinct(col(c), 0.05).alias(f"c{i}") for i, c in enumerate(names)]).first()
-    candidates = [c for i, c in enumerate(names) if est[f"c{i}"] <= high * 2]
-    if not candidates:
-        return None
-    exact = df.agg(*[F.count_distinct(col(c)).alias(f"c{i}") for i, c in enumerate(candidates)]).first()
-    chosen = [c for i, c in enumerate(candidates) if low <= exact[f"c{i}"] <= high]
-    if not chosen:
-        return None
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("ColumnName"), col(c).alias("Value"))
-                                        for c in chosen])))
-    return (long.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows"))
-                .select(F.lit(table).alias("TableName"), "ColumnName", "Value", "Rows"))
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("ColumnName"), col(c).alias("Value")) for c in names])))
+    counts = long.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows"))
+    chosen = (counts.groupBy("ColumnName").agg(F.count("Value").alias("__distinct"))
+              .filter(F.col("__distinct").between(low, high)).select("ColumnName"))
+    # one row per column of the table at most
+    return (counts.join(F.broadcast(chosen), "ColumnName", "left_semi")
+            .select(F.lit(table).alias("TableName"), "ColumnName", "Value", "Rows"))
 
 
 def shared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -208,5 +202,9 @@ def shared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return grouped.filter(F.col("TableCount") >= 2).orderBy(F.col("TableCount").desc(), "ColumnName")
 
 
-def union_profiles(frames: Sequence[DataFrame | None]) -> DataFrame:
-    return union_same([f for f in frames if f is not None])
+def union_profiles(frames: Sequence[DataFrame | None], schema: str | None = None) -> DataFrame:
+    """All profiles in one table; ``schema`` describes the empty result when no table has any."""
+    present = [f for f in frames if f is not None]
+    if not present and schema:
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    return union_same(present)

@@ -8,10 +8,10 @@ parent, and whether invoices reach usable dimension values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import due_horizon, pct, usable
+from tessera.functions.columns import due_horizon, pct, usable, week_of_year, week_start
 from tessera.operators.audit import (
     attribute_coverage, child_key_counts, duplicate_keys, fanout_histogram, fk_integrity, group_counts,
     key_uniqueness, parent_coverage, parent_keys, quality_report,
@@ -111,7 +111,7 @@ def invoice_product_reachability(spark: SparkSession, source_dir: str) -> DataFr
     src = _src(spark, source_dir)
     joined = _invoice_headers(src)
     products = parent_keys(src["product"], "ProductId").withColumnRenamed("__key", "ProductId")
-    joined = joined.join(products, "ProductId", "left")
+    joined = joined.join(bounded(products), "ProductId", "left")
     has_header = F.coalesce(F.col("__has_header"), F.lit(False))
     product_ok = has_header & usable("ProductId")
     known = product_ok & F.col("__present").isNotNull()
@@ -406,3 +406,17 @@ def policy_key_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     per = policy.groupBy("DataSourceInstanceId", F.upper(F.trim("PolicyKey")).alias("NormalizedKey")).agg(
         F.count_distinct("PolicyKey").alias("Spellings"), F.count(F.lit(1)).alias("Rows"))
     return per.filter(F.col("Spellings") > 1)
+
+
+def weekly_posting_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly detail postings per currency with the change from the week before."""
+    details = _src(spark, source_dir)["txn_detail"]
+    weeks = details.groupBy(week_start("PostingDate").alias("WeekStartDate"), "Currency").agg(
+        F.count(F.lit(1)).alias("Rows"), F.count_distinct("TransactionId").alias("Transactions"),
+        F.sum("Amount").cast("decimal(38,4)").alias("Amount"))
+    # the row before is the previous week's only if it starts seven days earlier
+    order = Window.partitionBy("Currency").orderBy("WeekStartDate")
+    follows = F.lag("WeekStartDate").over(order) == F.date_sub("WeekStartDate", 7)
+    return weeks.select("WeekStartDate", "Currency", F.year("WeekStartDate").alias("Year"),
+                        week_of_year("WeekStartDate").alias("WeekNumber"), "Rows", "Transactions", "Amount",
+                        F.when(follows, F.col("Amount") - F.lag("Amount").over(order)).cast("decimal(38,4)").alias("AmountChange"))

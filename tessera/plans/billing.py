@@ -9,15 +9,15 @@ reconciliation of rows read, kept and written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, norm_key
-from tessera.operators.lookups import BROADCAST_MAX_ROWS, bounded, hot_key_join
+from tessera.operators.lookups import bounded, is_small, mapping_join
 from tessera.operators.shape import first_per_key, split_rows, union_same
-from tessera.plans.feeds import BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
+from tessera.plans.feeds import LOOKUPS, BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource, overwrite_table
 
@@ -60,15 +60,16 @@ class BillingInputs:
     def filtered(self, feed: str) -> DataFrame:
         return filtered_rows(self.spec(feed), self.raw(feed))
 
-    def silver(self, feed: str) -> DataFrame:
-        return conform_feed(self.spec(feed), self.raw(feed), self.maps)
+    def silver(self, feed: str, lookups: Collection[str] = LOOKUPS) -> DataFrame:
+        return conform_feed(self.spec(feed), self.raw(feed), self.maps, lookups=lookups)
 
     def consolidated(self) -> DataFrame:
         return consolidate(self.all_silver(), self.maps.client_baseline,
                            baseline_small=self.maps.small["client_baseline"])
 
-    def all_silver(self) -> DataFrame:
-        frames = [self.silver(f) for f in FEED_NAMES]
+    def all_silver(self, lookups: Collection[str] = LOOKUPS) -> DataFrame:
+        """The five conformed feeds; a job that needs few mapped attributes names their lookups."""
+        frames = [self.silver(f, lookups) for f in FEED_NAMES]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -79,25 +80,14 @@ def consolidate(silver: DataFrame, baseline: DataFrame,
                 partners: Sequence[str] = tuple(PARTNER_GROUPS), baseline_small: bool | None = None) -> DataFrame:
     """Union of conformed rows → client-enriched, rounded and labelled billing rows.
 
-    The baseline join is one-to-many on the trimmed client id; it is broadcast when the
-    baseline provably fits, and otherwise hot clients are split off to a broadcast join and
-    the rest shuffles.
+    The baseline join is one-to-many on the trimmed client id.
     """
     base = baseline.select(F.col("ClientKey").alias("__ck"), F.col("Account").alias("BaselineAccount"),
                            "Industry", "Tier", "Segments").filter(F.col("__ck").isNotNull())
     adjusted = {"ClientId": F.trim("ClientId"), "PremiumUsd": F.round("PremiumUsd"),
                 "BrokerageUsd": F.round("BrokerageUsd")}
     rows = silver.select(*[adjusted.get(c, F.col(c)).alias(c) for c in BILLING_COLUMNS if c != "PolicyDescription"])
-    if baseline_small is None:
-        baseline_small = base.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    if baseline_small:
-        joined = rows.join(F.broadcast(base), rows["ClientId"] == F.col("__ck"), "left")
-    else:
-        # The hot-client count and the join both read the conformed rows: materialise once.
-        from tessera.session import checkpoint_root
-        checkpoint_root(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
-        joined = hot_key_join(rows, base, "ClientId", "__ck", "left")
+    joined = mapping_join(rows, base, F.col("ClientId"), "__ck", is_small(base, known_small=baseline_small))
     labels = {
         "PartnerFlag": F.when(F.col("InsurerMapping").isin(*partners), F.lit("Strategic"))
                         .otherwise(F.lit("Non Strategic")),
@@ -211,27 +201,32 @@ def backlog_sheet_rows(backlog: DataFrame, sheets: DataFrame) -> DataFrame:
     sheet's last row so that an append keeps row numbers unique.
 
     Insurer keys go to the insurer sheet, product keys to their feed's product sheet and
-    transaction types to the transaction-type sheet, numbered in key order per sheet with
-    the skew-safe numbering operator.
+    transaction types to the transaction-type sheet. Keys that differ only by case or
+    surrounding spaces give one row; rows are as wide as the sheet's header.
     """
     from tessera.operators.numbering import record_id
     from tessera.plans import mappings as m
 
-    target = (backlog
-              .withColumn("file_name", F.when(F.col("Mapping") == "insurer", F.lit(m.INSURER_FILE[0]))
-                          .when(F.col("Mapping") == "product", F.lit(m.PRODUCT_FILE))
-                          .otherwise(F.lit(m.TRANSACTION_TYPE_FILE[0])))
-              .withColumn("sheet", F.when(F.col("Mapping") == "insurer", F.lit(m.INSURER_FILE[1]))
-                          .when(F.col("Mapping") == "product", F.col("Feed"))
-                          .otherwise(F.lit(m.TRANSACTION_TYPE_FILE[1]))))
-    last = sheets.groupBy("file_name", "sheet").agg(F.max("row_no").alias("__last"))
-    target = target.withColumn("__sheet", F.concat_ws("/", "file_name", "sheet"))
-    ranked = record_id(target, "__rn", "__sheet", [F.col("Key")])
-    numbered = ranked.join(last, ["file_name", "sheet"], "left").withColumn(
-        "row_no", F.coalesce(F.col("__last"), F.lit(1)) + F.col("__rn"))
-    return numbered.select("file_name", "sheet", F.col("row_no").cast("bigint"),
-                           F.concat(F.array(F.col("Key")),
-                                    F.array_repeat(F.lit(None).cast("string"), 3)).alias("cells"))
+    kind = F.col("Mapping")
+    keys = (backlog
+            .select(F.when(kind == "insurer", F.lit(m.INSURER_FILE[0])).when(kind == "product", F.lit(m.PRODUCT_FILE))
+                    .otherwise(F.lit(m.TRANSACTION_TYPE_FILE[0])).alias("file_name"),
+                    F.when(kind == "insurer", F.lit(m.INSURER_FILE[1])).when(kind == "product", F.col("Feed"))
+                    .otherwise(F.lit(m.TRANSACTION_TYPE_FILE[1])).alias("sheet"), "Key")
+            .groupBy("file_name", "sheet", norm_key("Key")).agg(F.min("Key").alias("Key"))
+            .select("file_name", "sheet", "Key", F.concat_ws("/", "file_name", "sheet").alias("__sheet")))
+    ends = sheets.groupBy("file_name", "sheet").agg(
+        F.max("row_no").alias("__last"), F.max(F.when(F.col("row_no") == 1, F.size("cells"))).alias("__width"))
+    numbered = record_id(keys, "__rn", "__sheet", [F.col("Key")]).join(ends, ["file_name", "sheet"], "left")
+    blanks = F.array_repeat(F.lit(None).cast("string"), F.greatest(F.coalesce("__width", F.lit(1)) - 1, F.lit(0)))
+    return numbered.select("file_name", "sheet", (F.coalesce("__last", F.lit(0)) + F.col("__rn")).cast("bigint").alias("row_no"),
+                           F.concat(F.array("Key"), blanks).alias("cells"))
+
+
+def mapping_backlog_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mapping backlog as new sheet rows, ready to append to the mapping workbooks."""
+    inputs = BillingInputs(spark, source_dir)
+    return backlog_sheet_rows(mapping_backlog_rows(inputs), inputs.maps.sheets)
 
 
 def run_mapping_backlog(spark: SparkSession, source_dir: str, backlog_target: str, sheets_target: str) -> int:

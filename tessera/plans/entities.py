@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components
+from tessera.operators.lookups import hot_key_join
 from tessera.plans.billing import BillingInputs
 from tessera.session import checkpoint_root
 
@@ -33,7 +34,7 @@ def record_identifiers(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
     party = rows.filter(F.col("PartyId").isNotNull() & (F.col("PartyId") != F.col("SystemId"))
                         & ~F.col("PartyId").startswith("UNKNOWN")) \
         .select("node", F.concat(F.lit("P:"), F.col("PartyId")).alias("ident"))
-    duns = rows.filter(F.col("DunsNumber").rlike("^[0-9]{9}$") & (F.col("DunsNumber") != "000000000")) \
+    duns = rows.filter(F.col("DunsNumber").rlike(r"^[0-9]{9}\z") & (F.col("DunsNumber") != "000000000")) \
         .select("node", F.concat(F.lit("D:"), F.col("DunsNumber")).alias("ident"))
     return records, party.unionByName(duns)
 
@@ -43,10 +44,12 @@ def resolve_entities(silver: DataFrame) -> DataFrame:
     records, idents = record_identifiers(silver)
     labels = connected_components(records.select("node"), idents)
     sized = labels.groupBy("component").agg(F.count(F.lit(1)).alias("ComponentSize"))
-    out = records.join(labels, "node").join(sized, "component")
+    # one entity can hold much of the records, so its key is spread
+    out = hot_key_join(records.join(labels, "node"), sized.withColumnRenamed("component", "__entity"), "component",
+                       "__entity", "inner")
     return out.select("DataSource", "SystemId", F.col("component").alias("EntityId"), "ComponentSize")
 
 
 def client_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client records of all feeds grouped into entities through shared party ids or DUNS numbers."""
-    return resolve_entities(BillingInputs(spark, source_dir).all_silver())
+    return resolve_entities(BillingInputs(spark, source_dir).all_silver(lookups=()))

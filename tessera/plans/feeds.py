@@ -10,7 +10,7 @@ output row per mapping row.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -415,6 +415,10 @@ FEED_TABLES = {"India": "india_billing", "Vietnam": "vietnam_billing", "Japan":
                "Specialty": "specialty_billing", "Multi-country": "premium_report"}
 
 
+# The mapping lookups of a feed, by name.
+LOOKUPS = ("product", "insurer", "rates")
+
+
 def kept_rows(spec: FeedSpec, raw: DataFrame, maps: Mappings) -> DataFrame:
     """Rows of the raw feed that reach its product and insurer lookups."""
     kept = spec.keep(raw)
@@ -427,28 +431,31 @@ def filtered_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 
 
 def conform_feed(spec: FeedSpec, raw: DataFrame, maps: Mappings,
-                 kept_observation: Observation | None = None, with_lookups: bool = True) -> DataFrame:
+                 kept_observation: Observation | None = None,
+                 lookups: Collection[str] = LOOKUPS) -> DataFrame:
     """Run one feed: keep rows, look up product, insurer (and rate), conform to the billing schema.
 
-    With ``with_lookups=False`` the product, insurer and rate lookups are skipped: their
-    attributes are null and USD amounts are computed with no rate (so 0 where the feed
-    converts), one output row per kept row.
+    Lookups not named in ``lookups`` are skipped: their attributes are null, they repeat no
+    row, and without rates USD amounts are 0 where the feed converts.
     """
     kept = kept_rows(spec, raw, maps)
     if kept_observation is not None:
         kept = kept.observe(kept_observation, F.count(F.lit(1)).alias("rows"))
     small = maps.small
-    if with_lookups:
-        df = lookup(kept, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS,
-                    small=small["product"])
+    df = kept
+    if "product" in lookups:
+        df = lookup(df, maps.product_for(spec.name), spec.product_key, "KeyNorm", PRODUCT_ATTRS, small=small["product"])
+    else:
+        df = df.withColumns({c: F.lit(None).cast("string") for c in PRODUCT_ATTRS})
+    if "insurer" in lookups:
         df = lookup(df, maps.insurer, spec.insurer_key, "InsurerKey", INSURER_ATTRS, small=small["insurer"])
     else:
-        df = kept.withColumns({c: F.lit(None).cast("string") for c in PRODUCT_ATTRS + INSURER_ATTRS})
+        df = df.withColumns({c: F.lit(None).cast("string") for c in INSURER_ATTRS})
     if spec.extra is not None:
         df = spec.extra(df, maps)
     exprs = dict(spec.outputs)
     if spec.rate_key is not None:
-        if with_lookups:
+        if "rates" in lookups:
             df = lookup(df, maps.rates, spec.rate_key, "CCYYEAR", ["Rate"], prefix="__fx_", small=small["rates"])
             rate = F.col("__fx_Rate")
         else:

@@ -43,8 +43,8 @@ def product_mapping(sheets: DataFrame) -> DataFrame:
     rows = data_rows(sheet_rows(sheets, PRODUCT_FILE))
 
     def cell(i: int) -> F.Column:
-        cleaned = clean_text(F.get(F.col("cells"), i))
-        return F.when(cleaned.isin(*SHEET_ERROR_TOKENS), F.lit("OTHERS")).otherwise(cleaned)
+        given = F.get(F.col("cells"), i)
+        return F.when(given.isin(*SHEET_ERROR_TOKENS), F.lit("OTHERS")).otherwise(clean_text(given))
 
     out = rows.select(F.col("sheet").alias("Feed"), cell(0).alias("ProductKey"),
                       cell(1).alias("SubProductClass"), cell(2).alias("Globs"),

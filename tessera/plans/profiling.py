@@ -18,7 +18,8 @@ def registry(spark: SparkSession, source_dir: str, required: bool = False) -> di
 
 
 def _readable(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {k: v for k, v in registry(spark, source_dir).items() if v is not None}
+    """Every registry table; a missing one is an error, since its profile would be missing too."""
+    return registry(spark, source_dir, required=True)
 
 
 def table_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def value_distributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value frequencies of every low-cardinality (2–25 values) text column."""
     return profile.union_profiles([profile.value_distributions(df, n)
-                                   for n, df in _readable(spark, source_dir).items()])
+                                   for n, df in _readable(spark, source_dir).items()],
+                                  "TableName string, ColumnName string, Value string, Rows bigint")
 
 
 def shared_columns(spark: SparkSession, source_dir: str) -> DataFrame:

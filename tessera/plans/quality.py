@@ -224,7 +224,7 @@ def legacy_inner_split(inputs: BillingInputs, feed: str = "India") -> tuple[Data
     matched_raw = flagged.filter(ok).drop(*helper)
     unmatched_raw = flagged.filter(~ok).drop(*helper)
     matched = conform_feed(spec, matched_raw, maps)
-    unmatched = conform_feed(spec, unmatched_raw, maps, with_lookups=False)
+    unmatched = conform_feed(spec, unmatched_raw, maps, lookups=())
     return matched, unmatched
 
 
@@ -233,3 +233,26 @@ def india_billing_legacy_inner(spark: SparkSession, source_dir: str) -> DataFram
     matched, unmatched = legacy_inner_split(BillingInputs(spark, source_dir))
     return matched.withColumn("Outcome", F.lit("matched")).unionByName(
         unmatched.withColumn("Outcome", F.lit("unmatched")))
+
+
+def policy_term_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Policy term lengths, missing dates and expiry before start in each raw billing feed."""
+    source = TableSource(spark, source_dir)
+    terms = {
+        "India": ("india_billing", F.col("start_date"), F.col("expiry_date")),
+        "Vietnam": ("vietnam_billing", F.col("inception_date"), F.col("expiry_date")),
+        "Japan": ("japan_billing", parse_date("policy_start", JAPAN_DATE_FORMATS), parse_date("policy_end", JAPAN_DATE_FORMATS)),
+        "Specialty": ("specialty_billing", F.to_date("inception_date"), F.to_date("expiry_date")),
+        "Multi-country": ("premium_report", F.col("effective_date"), F.col("expiry_date")),
+    }
+    parts = []
+    for feed, (table, start, end) in terms.items():
+        rows = source[table].select(start.alias("start"), end.alias("end"))
+        days = F.when(F.col("end") >= F.col("start"), F.datediff("end", "start"))
+        parts.append(rows.agg(
+            F.lit(feed).alias("Feed"), F.count(F.lit(1)).alias("Rows"),
+            F.count_if(F.col("start").isNull()).alias("MissingStart"), F.count_if(F.col("end").isNull()).alias("MissingEnd"),
+            F.count_if(F.col("end") < F.col("start")).alias("EndBeforeStart"),
+            F.min(days).cast("bigint").alias("MinDays"), F.median(days).alias("MedianDays"),
+            F.avg(days).alias("MeanDays"), F.max(days).cast("bigint").alias("MaxDays")))
+    return union_same(parts)

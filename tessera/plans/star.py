@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_key
-from tessera.operators.lookups import hot_key_join
+from tessera.operators.lookups import bounded, hot_key_join
 from tessera.operators.numbering import surrogate_key
 from tessera.operators.shape import first_per_key
 from tessera.plans.billing import BillingInputs
 from tessera.session import checkpoint_root
-from tessera.sources.tables import overwrite_table
+from tessera.sources.tables import TableSource, overwrite_table
 
 FACT_COPIED = ["DataSource", "InvoicePolicyNumber", "SystemProductId", "Globs", "InsurerMapping",
                "RevenueCountry", "TransactionType", "PremiumUsd", "BrokerageUsd"]
@@ -83,7 +83,9 @@ def _billing(spark: SparkSession, source_dir: str) -> tuple[DataFrame, BillingIn
 
 def client_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client dimension from consolidated billing and the client baseline."""
-    billing, inputs = _billing(spark, source_dir)
+    # mappings add no client attribute, and rows they repeat change no minimum, maximum or set
+    inputs = BillingInputs(spark, source_dir)
+    billing = inputs.all_silver(lookups=()).withColumn("ClientId", F.trim("ClientId"))
     return build_client_dimension(billing, inputs.maps.client_baseline)
 
 
@@ -102,8 +104,8 @@ def billing_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def policy_party_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Many-to-many bridge between billed policies and their client and insurer parties."""
-    billing, _ = _billing(spark, source_dir)
-    return build_policy_party_bridge(billing)
+    billing = BillingInputs(spark, source_dir).all_silver(lookups=("insurer",))
+    return build_policy_party_bridge(billing.withColumn("ClientId", F.trim("ClientId")))
 
 
 def run_star(spark: SparkSession, source_dir: str, target_root: str) -> None:
@@ -168,3 +170,33 @@ def build_bridge(links: DataFrame, left: tuple[DataFrame, str, str], right: tupl
                 .join(rdim.select(rnat, rkey), rnat, "inner"))
     cols = [lkey, rkey] + ([role] if role else [])
     return out.select(*cols).distinct()
+
+
+def build_transaction_fact(details: DataFrame, headers: DataFrame, policies: DataFrame, products: DataFrame) -> DataFrame:
+    """Detail rows with policy and product surrogate keys and the transaction's date key.
+
+    ``policies`` and ``products`` hold an id and its surrogate key. The keys are looked up per
+    transaction first, so the details, where one transaction can hold much of the rows, are
+    joined once.
+    """
+    known = (headers.select("TransactionId", "PolicyId", "ProductId", "DataSourceInstanceId",
+                            date_key("TransactionDate").alias("TransactionDateKey"))
+             .transform(lambda h: hot_key_join(h, policies.withColumnRenamed("PolicyId", "__policy"), "PolicyId", "__policy"))
+             .join(bounded(products), "ProductId", "left")
+             .select(F.col("TransactionId").alias("__id"), "PolicyKey", "ProductKey", "TransactionDateKey", "DataSourceInstanceId"))
+    joined = hot_key_join(details, known, "TransactionId", "__id")
+    unknown = {c: F.coalesce(c, F.lit(-1)).cast("bigint").alias(c) for c in ("PolicyKey", "ProductKey", "DataSourceInstanceId")}
+    return joined.select("TransactionDetailId", "TransactionId", unknown["PolicyKey"], unknown["ProductKey"],
+                         "TransactionDateKey", unknown["DataSourceInstanceId"], "AmountType", "Currency", "Amount",
+                         "CorporateAmount")
+
+
+def transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction fact at detail-line grain with policy, product and date keys."""
+    source = TableSource(spark, source_dir)
+    keys = {}
+    for table, column, name in (("policy", "PolicyId", "PolicyKey"), ("product", "ProductId", "ProductKey")):
+        ids = source[table].select(column).filter(F.col(column) != -1).distinct()
+        keys[table] = surrogate_key(ids, name, [F.col(column)])
+    details = source["txn_detail"].select("TransactionDetailId", "TransactionId", "AmountType", "Currency", "Amount", "CorporateAmount")
+    return build_transaction_fact(details, source["txn_header"], keys["policy"], keys["product"])

@@ -1 +1 @@
-"""Scans and sinks: Parquet table folders, mapping sheets, workbooks and CSV export."""
+"""Scans and sinks: Parquet table folders, mapping sheets and CSV export."""

@@ -1,8 +1,6 @@
 """Spreadsheet rows held as ``(file_name, sheet, row_no, cells)`` records.
 
-Workbooks arrive as ordered, headerless sheet rows; the decoder in
-:mod:`tessera.sources.workbooks` produces the same shape from ``.xlsx`` files. A *sheet*
-is the rows of one file and sheet name ordered by ``row_no``; one row is the header, the
+Workbooks arrive as ordered, headerless sheet rows. A *sheet* is the rows of one file and sheet name ordered by ``row_no``; one row is the header, the
 rows after it are data, and rows whose cells are all empty are ignored.
 """
 

@@ -7,10 +7,15 @@ laptop sample or on a cluster path.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException, UnknownException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
+# What Spark raises for a path that does not exist or whose files are not of the format.
+UNREADABLE = (AnalysisException, SparkRuntimeException, UnknownException, Py4JJavaError)
+
+
 class MissingTableError(LookupError):
     """Raised when a required input table cannot be found or read."""
 
@@ -38,7 +43,7 @@ class TableSource:
             try:
                 self.spark.read.format(self.fmt).load(candidate).schema
                 return candidate
-            except AnalysisException:
+            except UNREADABLE:
                 continue
         return self.candidates(name)[0]
 
@@ -48,7 +53,7 @@ class TableSource:
                 try:
                     self._cache[name] = self.spark.read.format(self.fmt).load(candidate)
                     break
-                except AnalysisException:
+                except UNREADABLE:
                     continue
             else:
                 if required:
@@ -117,6 +122,9 @@ def export_csv(df: DataFrame, target: str) -> None:
     first_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     lines = df.select(F.when(first_in_partition, F.concat(F.lit(header + "\r\n"), line)).otherwise(line)
                       .alias("value"))
+    # without any row, one part file holds the header alone
+    top = df.sparkSession.range(1).select(F.lit(header).alias("value"))
+    lines = lines.unionByName(top.join(df.select(F.lit(1).alias("__row")).limit(1), F.lit(True), "left_anti"))
     lines.write.mode("overwrite").option("lineSep", "\r\n").option("encoding", "UTF-8").text(target)
 
 

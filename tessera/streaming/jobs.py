@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.lookups import hot_key_join
 from tessera.plans.feeds import conform_feed, multi_country_spec
 from tessera.plans.mappings import Mappings
 from tessera.session import scratch_path
@@ -56,14 +57,14 @@ def run_detail_orphan_stream(spark: SparkSession, detail_path: str, header: Data
                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Append detail rows whose non-null TransactionId has no header to a quarantine table.
 
-    The header side is reduced to its distinct ids, the static side of a stream–static
-    anti join, so each micro-batch only probes it.
+    The header ids are the static side of a stream–static anti join. One transaction can hold
+    much of a batch, so its rows are spread over several partitions.
     """
     details = _read_stream(spark, detail_path, max_files_per_trigger)
-    keys = header.select("TransactionId").filter(F.col("TransactionId").isNotNull()).distinct()
-    orphans = (details.filter(F.col("TransactionId").isNotNull())
-                      .join(keys, "TransactionId", "left_anti")
-                      .select("TransactionDetailId", "TransactionId", "Amount", "LoadedAt"))
+    rows = (details.filter(F.col("TransactionId").isNotNull())
+                   .select("TransactionDetailId", "TransactionId", "Amount", "LoadedAt"))
+    keys = header.select(F.col("TransactionId").alias("__id"))
+    orphans = hot_key_join(rows, keys, "TransactionId", "__id", "left_anti")
     query = (orphans.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
     query.awaitTermination()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,16 +25,21 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
+def weight_slices(weights: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Slices of a list whose weights add up to about ``limit``; a heavier item stands alone."""
+    start = size = end = 0
+    for end, weight in enumerate(weights, 1):
+        if size and size + weight > limit:
+            yield start, end - 1
+            start, size = end - 1, 0
+        size += weight
+    if start < end:
+        yield start, end
+
+
 def text_chunks(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
-    """Slices of ``texts`` with about ``limit`` characters each; a longer text stands alone."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+    """Slices of ``texts`` with about ``limit`` characters each."""
+    return weight_slices(map(len, texts), limit)
 
 
 def slices(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:

@@ -18,18 +18,22 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tessera.llm.common import slices, text_chunks
+from tessera.llm.common import CHUNK_CHARS, weight_slices
 
 CAPACITY = 2048
 CACHE_WORDS = 150_000
 GROUP_PIECES = 4000
+PLACES = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 ROWS_AT_ONCE = 2000
 # Control characters at which str.split() splits although they are no white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -194,11 +198,12 @@ def chunks(text: str | None) -> list[str]:
 
 
 def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = CAPACITY,
-         id_column: str = "doc_id", text_column: str = "text", seed: int = 7) -> DataFrame:
+         id_column: str = "doc_id", text_column: str = "text", seed: int = 7, with_ids: bool = True) -> DataFrame:
     """One row per piece of a document: where it lies in its document and in its sequence, with its ids.
 
     Every document ends with the token ``end_id``, so null, empty and blank texts have one token.
-    ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers. Repeated rows are
+    ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers, ``ids_crc32`` their
+    checksum; ``with_ids=False`` leaves out the tokens themselves. Repeated rows are
     packed each, other columns are ignored, and an empty table gives no rows.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -210,36 +215,48 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
     end = np.array([end_id], "<u4").tobytes()
     full = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = chunk_ids(source.value)
-        for batch in slices(batches, ROWS_AT_ONCE):
-            for a, b in text_chunks(batch["text"].fillna("").tolist()):
-                rows, texts = [], [chunks(t) for t in batch["text"].iloc[a:b]]
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for a, b in weight_slices(sizes, CHUNK_CHARS):
+                part = batch.slice(a, b - a)
+                texts = [chunks(t) for t in part["text"].to_pylist()]
                 ids.learn(set().union(*texts))
-                for key, place, words in zip(batch["id"].iloc[a:b], batch["place"].iloc[a:b], texts, strict=True):
+                row, start, total, pieces = [], [], [], []
+                for n, words in enumerate(texts):
                     packed = b"".join(map(ids.__getitem__, words)) + end
-                    rows += [(key, place, at // 4, len(packed) // 4, packed[at : at + full])
-                             for at in range(0, len(packed), full)]
-                yield pd.DataFrame(rows, columns=["id", "place", "start", "doc_tokens", "ids"])
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                    for at in range(0, len(packed), full):
+                        row.append(n)
+                        start.append(at // 4)
+                        total.append(len(packed) // 4)
+                        pieces.append(packed[at : at + full])
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(pa.array(row)), part["place"].take(pa.array(row)), pa.array(start, pa.int64()),
+                     pa.array(total, pa.int64()), pa.array(pieces, pa.binary())], ["id", "place", "start", "doc_tokens", "ids"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         open_pieces: list[tuple] = []
-        for batch in slices(batches, ROWS_AT_ONCE):
-            rows = []
-            for piece in zip(*(batch[c].tolist() for c in ("id", "start", "doc_tokens", "ids")), strict=True):
-                if len(piece[3]) == full:
-                    rows.append((piece[0], piece[1], capacity, zlib.crc32(piece[3]), piece[2], sequence, 0, piece[3]))
-                    sequence += 1
-                else:
-                    open_pieces.append(piece)
-                if len(open_pieces) == GROUP_PIECES:
-                    sequence = place_pieces(open_pieces, sequence, rows)
-                    open_pieces = []
-            yield pd.DataFrame(rows, columns=names)
+        for batch in batches:
+            for a in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part, rows = batch.slice(a, ROWS_AT_ONCE), []
+                for piece in zip(*(part[c].to_pylist() for c in ("id", "start", "doc_tokens", "ids")), strict=True):
+                    if len(piece[3]) == full:
+                        rows.append((piece[0], piece[1], capacity, zlib.crc32(piece[3]), piece[2], sequence, 0, piece[3]))
+                        sequence += 1
+                    else:
+                        open_pieces.append(piece)
+                    if len(open_pieces) == GROUP_PIECES:
+                        sequence = place_pieces(open_pieces, sequence, rows)
+                        open_pieces = []
+                yield table(rows)
         rows = []
         place_pieces(open_pieces, sequence, rows)
-        yield pd.DataFrame(rows, columns=names)
+        yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], arrow_schema)
 
     def place_pieces(pieces: list[tuple], sequence: int, rows: list[tuple]) -> int:
         """Append the packed rows of one group; returns the next free sequence number."""
@@ -253,14 +270,15 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
             sequence += 1
         return sequence
 
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+    schema = StructType([StructField("id", documents.schema[id_column].dataType),
+                         *(StructField(n, LongType()) for n in PLACES), *([StructField("ids", BinaryType())] if with_ids else [])])
+    names, arrow_schema = schema.names, to_arrow_schema(schema)
     pieces = (documents.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text",
                                    "monotonically_increasing_id() AS place")
-              .mapInPandas(cut, f"id {id_type}, place long, start long, doc_tokens long, ids binary"))
+              .mapInArrow(cut, f"id {id_type}, place long, start long, doc_tokens long, ids binary"))
     # A hash of the row's place deals the documents at random and fixes their order, so that a
     # repeated task builds the same sequences.
     dealt = pieces.withColumn("turn", F.xxhash64("place", F.lit(seed)))
     return (dealt.repartition("turn").sortWithinPartitions("turn", "start").drop("place", "turn")
-            .mapInPandas(fill, f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "
-                               "sequence_id long, offset long, ids binary")
+            .mapInArrow(fill, schema)
             .withColumnRenamed("id", id_column))

@@ -61,7 +61,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into training sequences of at most 2,048 tokens."""
-    return packing.pack(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json")).drop("ids")
+    return packing.pack(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), with_ids=False)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

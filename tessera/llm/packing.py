@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from tessera.llm.common import CHUNK_CHARS, weight_slices
 
 CAPACITY = 2048
-CACHE_WORDS = 150_000
+CACHE_WORDS = 250_000
 GROUP_PIECES = 4000
 PLACES = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 ROWS_AT_ONCE = 2000
@@ -219,7 +219,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: i
         ids = chunk_ids(source.value)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
-            for a, b in weight_slices(sizes, CHUNK_CHARS):
+            for a, b in weight_slices(sizes, 3 * CHUNK_CHARS):
                 part = batch.slice(a, b - a)
                 texts = [chunks(t) for t in part["text"].to_pylist()]
                 ids.learn(set().union(*texts))

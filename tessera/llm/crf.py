@@ -67,8 +67,11 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 
 
 def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_features: int,
-              steps: int = 80, rate: float = 0.3, penalty: float = 1e-4) -> ChainModel:
-    """Fit by gradient ascent on the penalised likelihood, with Adam step sizes."""
+              steps: int = 80, rate: float = 0.3, penalty: float = 1e-4, silent: int | None = None) -> ChainModel:
+    """Fit by gradient ascent on the penalised likelihood, with Adam step sizes.
+
+    The weight of the feature ``silent`` stays zero.
+    """
     model = ChainModel(np.zeros(n_features), np.zeros((2, 2)))
     if not len(features):
         return model
@@ -84,6 +87,8 @@ def fit_chain(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, n_f
         slope = np.concatenate((np.bincount(flat, np.repeat(labels - marginals, width), n_features),
                                 (seen - expected).ravel())) / n
         slope -= penalty * np.concatenate((model.weights, model.transitions.ravel()))
+        if silent is not None:
+            slope[silent] = 0
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)

@@ -27,6 +27,8 @@ from tessera.llm.crf import SCORE_LIMIT, ChainModel, fit_chain, forward_backward
 TOKEN = re.compile(r"\w+|[.!?\n]")
 BREAKS = frozenset(".!?\n")
 FEATURE_BITS = 18
+SILENT = 1
+UNSEEN_EVERY = 5
 PREFIXES = (4, 5, 6)
 CACHE_WORDS = 300_000
 TRAINING_TOKENS = 400_000
@@ -57,9 +59,9 @@ def word_parts(word: str) -> list[str]:
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed feature ids of a word; feature 0 is the bias."""
-    size = (1 << FEATURE_BITS) - 1
-    return [0, *(zlib.crc32(p.encode("utf-8", "surrogatepass")) % size + 1 for p in word_parts(word))]
+    """Hashed feature ids of a word; feature 0 is the bias, feature 1 stands for a missing part."""
+    size = (1 << FEATURE_BITS) - 2
+    return [0, *(zlib.crc32(p.encode("utf-8", "surrogatepass")) % size + 2 if p else SILENT for p in word_parts(word))]
 
 
 def without_near_copies(sample: list[tuple[str, int]], signatures: int = 4) -> list[tuple[str, int]]:
@@ -105,6 +107,7 @@ def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: fl
     marked = {p for p, n in counts[1].items() if is_toxic_part(n, counts[0][p], base, odds, surprise)}
     features: dict[str, list[int]] = {}
     rows, labels, lengths = [], [], []
+    unseen = [0] + [SILENT] * (len(PREFIXES) + 1)
     for pick in (1, 0):
         taken = 0
         for text, label in sample:
@@ -119,14 +122,16 @@ def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: fl
                     continue
                 if word not in features:
                     features[word] = word_features(word)
-                rows.append(features[word])
-                labels.append(int(label and not marked.isdisjoint(word_parts(word))))
+                toxic = bool(label) and not marked.isdisjoint(word_parts(word))
+                # some words count as unseen, so that the bias learns how words without weights are labelled
+                rows.append(unseen if not toxic and taken % UNSEEN_EVERY == 0 else features[word])
+                labels.append(int(toxic))
                 size += 1
                 taken += 1
             if size:
                 lengths.append(size)
     chain = fit_chain(np.array(rows, np.int64).reshape(-1, len(PREFIXES) + 2), np.array(labels, np.int64),
-                      np.array(lengths, np.int64), 1 << FEATURE_BITS, penalty=1e-6)
+                      np.array(lengths, np.int64), 1 << FEATURE_BITS, penalty=1e-6, silent=SILENT)
     chain.weights = chain.weights.astype(np.float32)
     model = ToxicityModel(chain, np.array([-3.0, 1.0, 0.0]))
     if 0 < base < 1 and marked:

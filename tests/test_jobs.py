@@ -55,7 +55,10 @@ def test_backlog_appends_once(spark, odd, tmp_path):
     appended = billing.run_mapping_backlog(spark, odd, str(tmp_path / "backlog1"), sheets)
     assert appended > 0
     assert spark.read.parquet(sheets).count() == before + appended
-    assert spark.read.parquet(str(tmp_path / "backlog1")).count() == appended
+    # keys of one sheet that differ only by case or outer spaces are appended once
+    backlog = spark.read.parquet(str(tmp_path / "backlog1"))
+    sheet = F.when(F.col("Mapping") == "product", F.col("Feed")).otherwise(F.col("Mapping"))
+    assert backlog.select(sheet, F.upper(F.trim("Key"))).distinct().count() == appended
     again = billing.run_mapping_backlog(spark, odd, str(tmp_path / "backlog2"), sheets)
     assert again == 0
     dupes = spark.read.parquet(sheets).groupBy("file_name", "sheet", "row_no").count().filter("count > 1")

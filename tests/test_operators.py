@@ -120,3 +120,41 @@ def test_convert_currency_policies(spark):
                                                null_amount_as_zero=False).collect()]
     assert sorted(zero) == [0.0, 0.0, 50.0]
     assert sorted(keep, key=lambda v: -1 if v is None else v) == [None, 0.0, 50.0]
+
+
+def test_large_mappings_also_work_on_a_stream(spark, sf001, tmp_path):
+    from tessera.plans.feeds import conform_feed, multi_country_spec
+    from tessera.plans.mappings import Mappings
+    from tests.conftest import rows_of_spark
+    report, sheets = f"{sf001}/premium_report.parquet", spark.read.parquet(f"{sf001}/map_sheets.parquet")
+    batch = spark.read.parquet(report)
+    stream = spark.readStream.schema(batch.schema).parquet(f"{sf001}/premium_report*.parquet")
+    few = Mappings(sheets, max_broadcast_rows=10)
+    query = (conform_feed(multi_country_spec(), stream, few).writeStream.format("parquet").trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "progress")).start(str(tmp_path / "out")))
+    query.awaitTermination()
+    want = conform_feed(multi_country_spec(), batch, Mappings(sheets))
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "out"))) == rows_of_spark(want)
+
+
+def test_cells_with_error_text_or_wide_spaces(spark):
+    from tessera.plans.mappings import product_mapping
+    sheet = [("Product Mapping.xlsx", "India", 1, ["Policy Type", "a", "b", "c"]),
+             ("Product Mapping.xlsx", "India", 2, ["\u3000Fire\u00a0", "#N/A", "#N/A\t", None])]
+    row = product_mapping(spark.createDataFrame(sheet, "file_name string, sheet string, row_no long, cells array<string>")).first()
+    assert (row["ProductKey"], row["SubProductClass"], row["Globs"], row["GlobsSplitPc"]) == ("Fire", "OTHERS", "#N/A", None)
+
+
+def test_long_chain_resolves_in_few_rounds(spark, caplog):
+    import logging
+    from tessera.operators.graph import linked_components
+    chain = spark.range(1000).selectExpr("(id * 7919) % 1001 AS left", "((id + 1) * 7919) % 1001 AS right")
+    with caplog.at_level(logging.INFO, logger="tessera.operators.graph"):
+        assert {r["component"] for r in linked_components(chain).collect()} == {0}
+    assert len(caplog.records) < 20
+
+
+def test_empty_csv_export_has_a_header(spark, tmp_path):
+    from tessera.sources.tables import export_csv
+    export_csv(spark.createDataFrame([], "a string, b int"), str(tmp_path / "out"))
+    assert [r[0] for r in spark.read.text(str(tmp_path / "out")).collect()] == ["a,b"]

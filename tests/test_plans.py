@@ -53,7 +53,6 @@ def test_no_unpartitioned_window(spark, sf001, job):
     assert "Window" not in text or "SinglePartition" not in text
 
 
-def test_hot_key_split_in_billing_fact(spark, sf001):
+def test_hot_clients_are_spread_in_billing_fact(spark, sf001):
     text = plan_text(star.billing_fact(spark, sf001))
-    assert "Union" in text
-    assert "BroadcastHashJoin" in text
+    assert "__salt" in text and "__copy" in text

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tessera.plans import profiling
+from tessera.sources.tables import MissingTableError
 from tests.conftest import TABLES, duck, rows_of_spark
 
 
@@ -94,8 +95,21 @@ def test_missing_table_reports_minus_one(spark, sf001, tmp_path):
         os.symlink(os.path.join(sf001, f"{t}.parquet"), tmp_path / f"{t}.parquet")
     over = {r["TableName"]: r["Rows"] for r in profiling.table_overview(spark, str(tmp_path)).collect()}
     assert over[TABLES[0]] > 0 and over[TABLES[5]] == -1
-    assert rows_of_spark(profiling.null_profile(spark, str(tmp_path)).select("TableName").distinct()) == \
-        {(TABLES[0],): 1, (TABLES[1],): 1}
+    with pytest.raises(MissingTableError):  # a profile without the table would look complete
+        profiling.null_profile(spark, str(tmp_path))
+
+
+def test_unreadable_table_reports_minus_one(spark, tmp_path):
+    (tmp_path / "invoice.parquet").write_text("made up for the test: not a Parquet file")
+    over = {r["TableName"]: (r["Rows"], r["Columns"]) for r in profiling.table_overview(spark, str(tmp_path)).collect()}
+    assert over["invoice"] == (-1, -1)
+
+
+def test_value_distributions_of_empty_tables(spark, sf001, tmp_path):
+    for t in TABLES:
+        spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).limit(0).write.parquet(str(tmp_path / f"{t}.parquet"))
+    found = profiling.value_distributions(spark, str(tmp_path))
+    assert found.columns == ["TableName", "ColumnName", "Value", "Rows"] and found.count() == 0
 
 
 @pytest.mark.parametrize("name", ["table_overview", "null_profile", "cardinality_profile", "date_profile",

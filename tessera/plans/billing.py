@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import band, norm_key
+from tessera.functions.columns import band, clean_text, norm_key
 from tessera.operators.lookups import bounded, is_small, mapping_join
 from tessera.operators.shape import first_per_key, split_rows, union_same
 from tessera.plans.feeds import LOOKUPS, BILLING_COLUMNS, FEED_NAMES, FEED_TABLES, FEEDS, conform_feed, filtered_rows, kept_rows
@@ -175,6 +175,25 @@ def mapping_backlog_rows(inputs: BillingInputs) -> DataFrame:
 
 
 
+def product_lookup_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product groups for unmapped product keys: the feed's own sheet with the cleaned key, then the other feeds'."""
+    inputs = BillingInputs(spark, source_dir)
+    rows = (union_same([_feed_keys(inputs, f) for f in FEED_NAMES]).groupBy("Feed", F.col("ProductKey").alias("Key"))
+            .agg(F.count(F.lit(1)).alias("BillingRows")))
+    keys = (mapping_backlog_rows(inputs).filter("Mapping = 'product'").select("Feed", "Key")
+            .join(rows, ["Feed", "Key"], "left").withColumn("CleanKey", clean_text("Key")))
+    groups = ["SubProductClass", "Globs", "GlobsSplitPc"]
+    sheets = inputs.maps.product.select(F.col("Feed").alias("MatchedFeed"), F.col("KeyNorm").alias("__sheet_key"), *groups).distinct()
+    found = mapping_join(keys, sheets, F.col("CleanKey"), "__sheet_key", inputs.maps.small["product"])
+    order = F.array_position(F.array(*[F.lit(f) for f in FEED_NAMES]), F.col("MatchedFeed"))
+    turn = F.when(F.col("MatchedFeed") == F.col("Feed"), 0).otherwise(order)
+    # a key meets a few mapping rows only, so its window is small
+    first = F.min("__turn").over(Window.partitionBy("Feed", "Key"))
+    return (found.withColumn("__turn", turn).withColumn("__first", first)
+            .filter(F.col("__turn").eqNullSafe(F.col("__first")))
+            .select("Feed", "Key", "CleanKey", "MatchedFeed", *groups, F.coalesce("BillingRows", F.lit(0)).alias("BillingRows")))
+
+
 def unmapped_transtype_samples(inputs: BillingInputs) -> DataFrame:
     """One sample Asia specialty row per revenue type that no transaction-type row covers.
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.plans.billing import BillingInputs
 from tessera.plans import billing, feeds, star
 from tessera.sources.tables import MissingTableError, TableSource, export_csv, read_csv_export
 from tests.conftest import rows_of_spark
@@ -101,3 +102,34 @@ def test_transtype_samples_one_per_unmapped_type(spark, odd):
     types = sorted(r[0] for r in samples.select("revenue_type").collect())
     backlog = sorted(r["Key"] for r in mapping_backlog_rows(inputs).filter("Mapping = 'transtype'").collect())
     assert types == backlog
+
+
+def test_unmapped_products_try_other_sheets(spark, odd):
+    found = billing.product_lookup_cascade(spark, odd)
+    rows = found.collect()
+    backlog = {(r["Feed"], r["Key"]) for r in billing.mapping_backlog(spark, odd).filter("Mapping = 'product'").collect()}
+    assert {(r["Feed"], r["Key"]) for r in rows} == backlog and all(r["BillingRows"] > 0 for r in rows)
+    sheets = {}
+    for r in BillingInputs(spark, odd).maps.product.collect():
+        sheets.setdefault((r["Feed"], r["KeyNorm"]), set()).add((r["SubProductClass"], r["Globs"], r["GlobsSplitPc"]))
+    order = ["India", "Vietnam", "Japan", "Specialty", "Multi-country"]
+    for feed, key in backlog:
+        mine = [r for r in rows if (r["Feed"], r["Key"]) == (feed, key)]
+        hit = next((f for f in [feed, *order] if (f, mine[0]["CleanKey"]) in sheets), None)
+        assert {r["MatchedFeed"] for r in mine} == {hit}
+        assert {(r["SubProductClass"], r["Globs"], r["GlobsSplitPc"]) for r in mine} == sheets.get((hit, mine[0]["CleanKey"]), {(None,) * 3})
+
+
+def test_posting_weeks_and_their_change(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    from tessera.plans import audits
+    # made-up postings: Mondays 2025-12-22 and 2025-12-29, a gap, and missing values
+    days = [("2025-12-23", "USD", 1, 5), ("2025-12-31", "USD", 2, 7), ("2026-01-01", "USD", 2, None), ("2026-01-15", "USD", 3, 1),
+            ("2025-12-24", None, 1, 2), (None, "USD", None, 4)]
+    rows = [(d and dt.date.fromisoformat(d), c, t, a and Decimal(a)) for d, c, t, a in days]
+    spark.createDataFrame(rows, "PostingDate date, Currency string, TransactionId long, Amount decimal(19,4)").write.parquet(str(tmp_path / "txn_detail.parquet"))
+    got = {(str(r[0]), r[1]): tuple(r)[2:] for r in audits.weekly_posting_summary(spark, str(tmp_path)).collect()}
+    assert got == {("2025-12-22", "USD"): (2025, 52, 1, 1, 5, None), ("2025-12-29", "USD"): (2025, 53, 2, 1, 7, 2),
+                   ("2026-01-12", "USD"): (2026, 3, 1, 1, 1, None), ("2025-12-22", None): (2025, 52, 1, 1, 2, None),
+                   ("None", "USD"): (None, None, 1, 0, 4, None)}

@@ -133,3 +133,30 @@ def test_posting_weeks_and_their_change(spark, tmp_path):
     assert got == {("2025-12-22", "USD"): (2025, 52, 1, 1, 5, None), ("2025-12-29", "USD"): (2025, 53, 2, 1, 7, 2),
                    ("2026-01-12", "USD"): (2026, 3, 1, 1, 1, None), ("2025-12-22", None): (2025, 52, 1, 1, 2, None),
                    ("None", "USD"): (None, None, 1, 0, 4, None)}
+
+
+def test_transaction_fact_keys(spark):
+    # made-up rows: a known transaction, one with unknown ids, one without a header, and a null id
+    headers = spark.createDataFrame([(1, 30, 7, "2024-02-05", 4), (2, -1, 99, None, -1)],
+                                    "TransactionId long, PolicyId long, ProductId long, TransactionDate string, DataSourceInstanceId long")
+    headers = headers.withColumn("TransactionDate", F.col("TransactionDate").cast("date"))
+    details = spark.createDataFrame([(100, 1), (101, 1), (102, 2), (103, 3), (104, None)], "TransactionDetailId long, TransactionId long")
+    details = details.withColumns({"AmountType": F.lit("P"), "Currency": F.lit("USD"), "Amount": F.lit(1), "CorporateAmount": F.lit(2)})
+    policies = spark.createDataFrame([(10, 1), (30, 2)], "PolicyId long, PolicyKey long")
+    products = spark.createDataFrame([(7, 1)], "ProductId long, ProductKey long")
+    got = {r[0]: tuple(r)[2:6] for r in star.build_transaction_fact(details, headers, policies, products).collect()}
+    known, unknown = (2, 1, 20240205, 4), (-1, -1, None, -1)
+    assert got == {100: known, 101: known, 102: unknown, 103: unknown, 104: unknown}
+
+
+def test_policy_terms_match_plain_counts(spark, odd):
+    import numpy as np
+    from tessera.plans import quality
+    got = {r["Feed"]: r for r in quality.policy_term_profile(spark, odd).collect()}
+    assert list(got) == ["India", "Vietnam", "Japan", "Specialty", "Multi-country"]
+    rows = spark.read.parquet(f"{odd}/india_billing.parquet").select("start_date", "expiry_date").collect()
+    days = [(r[1] - r[0]).days for r in rows if r[0] and r[1]]
+    good, india = [d for d in days if d >= 0], got["India"]
+    assert (india["Rows"], india["MissingStart"], india["EndBeforeStart"]) == (
+        len(rows), sum(r[0] is None for r in rows), len(days) - len(good))
+    assert (india["MinDays"], india["MedianDays"], india["MaxDays"]) == (min(good), np.median(good), max(good))

@@ -22,10 +22,13 @@ from tessera.session import checkpoint_root
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def _sorted_positions(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+def _sorted_positions(df: DataFrame, order: Sequence[Column], partitions: int | None,
+                      range_columns: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(n, *order[:range_columns]).sortWithinPartitions(*order)
+    if keep is not None:
+        ordered = ordered.select(*keep)
     tagged = ordered.withColumn("__mid", F.monotonically_increasing_id()).withColumn(
         "__pid", F.shiftright(F.col("__mid"), _PARTITION_SHIFT))
     tagged = tagged.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid"), _PARTITION_SHIFT))
@@ -50,14 +53,19 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column], start: int
 
 
 def record_id(df: DataFrame, name: str, group: str, order: Sequence[Column], start: int = 1,
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, range_columns: int | None = None,
+              keep: Sequence[str] | None = None) -> DataFrame:
     """Number rows ``start..n`` within each ``group`` following ``order``.
 
+    Partition ranges come from a sample of ``order`` that passes through the driver;
+    ``range_columns`` limits it to the first few when later ones hold long text, and rows equal in
+    those share a partition. ``keep`` names the columns to return, the group among them.
+
     The per-(group, partition) count table has at most one row per group plus one per
     partition boundary; it is broadcast only when provably small.
     """
     g = F.col(group)
-    tagged = _sorted_positions(df, [g, *order], partitions)
+    tagged = _sorted_positions(df, [g, *order], partitions, range_columns and range_columns + 1, keep)
     pieces = tagged.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("__cnt"),
                                                 F.min("__pos").alias("__first"))
     w = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from tessera.operators.audit import (
     key_uniqueness, parent_coverage, parent_keys, quality_report,
 )
 from tessera.operators.lookups import bounded
+from tessera.operators.shape import union_all
 from tessera.sources.tables import TableSource, overwrite_table
 
 DIMENSION_ATTRIBUTES = ["PolicyId", "ProductId", "GlobalProductClass", "GlobalFinancialGeographyId",
@@ -227,10 +228,7 @@ def table_grain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(table).alias("TableName"), F.lit(key).alias("KeyName"),
             F.count(F.lit(1)).alias("Rows"), F.count_distinct(key).alias("DistinctKeys"),
             F.count_if(F.col(key).isNull()).alias("NullKeys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def orphan_details(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tessera.functions.columns import col
 from tessera.operators.numbering import record_id
-from tessera.operators.shape import cleanse_table, head, sanitize_names
+from tessera.operators.shape import cleanse, cleanse_table, head, sanitize_names
 from tessera.plans.billing import consolidated_billing
 from tessera.session import scratch_path
 from tessera.sources.tables import TableSource, export_csv, overwrite_table, read_csv_export
@@ -41,6 +41,15 @@ def premium_report_cleansed(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleanse_table(TableSource(spark, source_dir)["premium_report"])
 
 
+def specialty_billing_cleansed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The specialty extract without empty rows and columns; text trimmed and in upper case, gaps filled.
+
+    Missing text becomes '' and missing numbers 0; missing dates stay null.
+    """
+    return cleanse(TableSource(spark, source_dir)["specialty_billing"], drop_null_rows=True, drop_null_columns=True,
+                   null_to_blank=True, null_to_zero=True, trim=True, upper=True)
+
+
 def premium_report_sanitized_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """The multi-country report with storage-safe column names."""
     return sanitize_names(TableSource(spark, source_dir)["premium_report"])
@@ -52,7 +61,9 @@ def premium_report_record_ids(spark: SparkSession, source_dir: str) -> DataFrame
     report = TableSource(spark, source_dir)["premium_report"]
     order = [F.col("invoice_no").asc_nulls_first()] + [
         col(c).asc_nulls_first() for c in report.columns if c not in ("source_name", "invoice_no")]
-    numbered = record_id(report, "RecordId", "source_name", order)
+    # the codes and names that come before the free text decide the partition ranges
+    numbered = record_id(report, "RecordId", "source_name", order, range_columns=report.columns.index("risk_description") - 1,
+                         keep=["source_name", "invoice_no"])
     return numbered.select("source_name", "invoice_no", "RecordId")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import norm_key
 from tessera.plans.feeds import multi_country_derived
 from tessera.plans.mappings import Mappings
+from tessera.session import checkpoint_root
 from tessera.sources.tables import TableSource, overwrite_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 FEED = "Multi-country"
 SEED = 42
 TRAIN_PERCENT = 80
+ALL_TERMS = 2**31 - 1  # no term of the mapping sheet is left out
 
 
 def training_labels(maps: Mappings) -> DataFrame:
@@ -45,7 +47,7 @@ def _pipeline() -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^A-Za-z0-9&]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0),
+        CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=ALL_TERMS),
         NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial", smoothing=0.5),
     ])
 
@@ -91,10 +93,10 @@ def unmapped_targets(report: DataFrame, labels: DataFrame) -> DataFrame:
 
 def classify_unmapped(report: DataFrame, maps: Mappings) -> tuple[DataFrame, float]:
     """Predictions for unmapped descriptions (model fit on all labels) and hold-out accuracy."""
-    labels = training_labels(maps).cache()
+    checkpoint_root(report.sparkSession)
+    labels = training_labels(maps).checkpoint(eager=True)
     accuracy = holdout_accuracy(labels)
-    model = fit(labels)
-    return predict(model, unmapped_targets(report, labels)), accuracy
+    return predict(fit(labels), unmapped_targets(report, labels)), accuracy
 
 
 def unmapped_product_classifier(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tessera.functions.columns import col, norm_key
+from tessera.functions.columns import col, elapsed_days, norm_key, parse_date
 from tessera.operators.lookups import bounded
 from tessera.operators.shape import union_same
 from tessera.plans.billing import BillingInputs, _feed_keys
 from tessera.plans.feeds import FEED_NAMES, JAPAN_DATE_FORMATS, conform_feed
 from tessera.plans.mappings import Mappings
 from tessera.sources.tables import TableSource
-from tessera.functions.columns import parse_date
 
 FEED_TABLES = ["india_billing", "vietnam_billing", "japan_billing", "specialty_billing", "premium_report"]
 CONVERTING_FEEDS = ["India", "Japan", "Multi-country"]
@@ -248,7 +247,7 @@ def policy_term_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for feed, (table, start, end) in terms.items():
         rows = source[table].select(start.alias("start"), end.alias("end"))
-        days = F.when(F.col("end") >= F.col("start"), F.datediff("end", "start"))
+        days = F.when(F.col("end") >= F.col("start"), elapsed_days("start", "end"))
         parts.append(rows.agg(
             F.lit(feed).alias("Feed"), F.count(F.lit(1)).alias("Rows"),
             F.count_if(F.col("start").isNull()).alias("MissingStart"), F.count_if(F.col("end").isNull()).alias("MissingEnd"),

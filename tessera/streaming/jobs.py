@@ -18,6 +18,8 @@ from tessera.plans.mappings import Mappings
 from tessera.session import scratch_path
 from tessera.sources.tables import TableSource
 
+TOTALS = "PostingDate date, Currency string, Rows bigint, Amount decimal(38,4)"
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -76,9 +78,10 @@ def run_daily_posting_totals_stream(spark: SparkSession, detail_path: str, sink:
 
     Late rows (months after their posting date) must still count, so there is no
     watermark: the state holds one running total per posting day and currency, which grows
-    with the calendar, not with the data. Each micro-batch writes the complete, updated
-    totals over the previous version of the table; replaying a batch after a failure
-    rewrites the same totals.
+    with the calendar, not with the data. Each micro-batch writes the complete, updated totals as a
+    new version beside the earlier ones, and :func:`daily_totals` reads the last finished one,
+    so readers always find a whole table. Replaying a batch after a failure rewrites its version.
+    Versions are numbered by batch, so a new checkpoint folder needs a new sink.
     """
     details = _read_stream(spark, detail_path, max_files_per_trigger)
     totals = details.groupBy("PostingDate", "Currency").agg(
@@ -86,13 +89,23 @@ def run_daily_posting_totals_stream(spark: SparkSession, detail_path: str, sink:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.select("PostingDate", "Currency", "Rows", F.col("Amount").cast("decimal(38,4)").alias("Amount"))
-              .write.mode("overwrite").parquet(sink))
+              .write.mode("overwrite").parquet(f"{sink}/version={batch_id}"))
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def daily_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest finished version of the totals that the stream keeps under ``sink``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    folders = [str(f.getPath().getParent()) for f in found or []]
+    if not folders:
+        return spark.createDataFrame([], TOTALS)
+    return spark.read.parquet(max(folders, key=lambda f: int(f.rsplit("=", 1)[1])))
+
+
 # Jobs over a source folder: stream its table file and return the sink's contents.
 
 def multi_country_billing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,4 +129,4 @@ def daily_posting_totals_stream(spark: SparkSession, source_dir: str) -> DataFra
     source = TableSource(spark, source_dir)
     sink, ckpt = scratch_path(spark, "daily-totals"), scratch_path(spark, "daily-totals-ckpt")
     run_daily_posting_totals_stream(spark, source.path("txn_detail"), sink, ckpt)
-    return spark.read.parquet(sink)
+    return daily_totals(spark, sink)

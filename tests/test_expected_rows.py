@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from tessera.plans import audits, billing, feeds
+from tessera.plans import audits, billing, bronze, feeds
 
 DAY, LEAP, LATER = dt.date(2023, 3, 1), dt.date(2024, 2, 29), dt.date(2023, 9, 30)
 
@@ -110,6 +110,13 @@ def test_specialty_rows(spark, folder):
     assert got == [asia, asia, ("P1", "I2", "LondonMarine", "London Placements", DAY, "null", None, None)]
 
 
+def test_specialty_cleansed(spark, folder):
+    found = bronze.specialty_billing_cleansed(spark, folder)
+    assert "duns_number" not in found.columns and "account_handler" not in found.columns
+    got = listed(found, "insured_id uw revenue_type gross_bkge_usd_plan")
+    assert got == [("DROPPED", "", "", 0.0), ("DROPPED", "", "", 0.0), ("I1", "SOLO", "FEE", 2.5), ("I2", "", "", 0.0)]
+
+
 def test_multi_country_rows(spark, folder):
     got = listed(feeds.multi_country_billing_silver(spark, folder),
                  "ClientId SystemId RevenueCountry InsurerCountry SystemProductId ReinsuranceDescription ExpiryDate PremiumUsd BrokerageUsd")

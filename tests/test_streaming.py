@@ -72,7 +72,7 @@ def test_daily_totals_stream_counts_late_rows(spark, odd):
     for w in waves[1:]:
         _write_wave(w, landing)
     jobs.run_daily_posting_totals_stream(spark, landing, sink, ckpt, max_files_per_trigger=1)
-    got = spark.read.parquet(sink)
+    got = jobs.daily_totals(spark, sink)
     want = detail.groupBy("PostingDate", "Currency").agg(F.count(F.lit(1)).alias("Rows"),
                                                          F.sum("Amount").cast("decimal(38,4)").alias("Amount"))
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))

@@ -77,7 +77,8 @@ def leaf_links(entries: DataFrame, total: int, neighbours: int, trees: int, seed
                 yield best_links(part["id"].to_numpy(), unit_rows(part["vector"]), neighbours)
 
     return (entries.select("id", "vector").mapInPandas(place, "leaf long, side double, id long, vector array<float>")
-            .repartition("leaf").sortWithinPartitions("leaf", "side").mapInPandas(link, LINKS))
+            # a leaf that holds a large group is cut between tasks along the same line as between slices
+            .repartitionByRange("leaf", "side").sortWithinPartitions("leaf", "side").mapInPandas(link, LINKS))
 
 
 def nearest(links: DataFrame, count: int) -> DataFrame:

@@ -4,8 +4,8 @@ Labels exist per document only, so the tokens that carry a toxic label are found
 and word beginnings that occur in several toxic training texts and (almost) never in clean
 ones. A chain over the words of a sentence then learns those token labels from the word and
 its beginnings, so unseen endings of a known stem are recognised. The marginals of the chain
-give the offending spans. A document's score combines its strongest marginal and its expected
-number of toxic words, weighted on the training texts.
+give the offending spans. A document's score combines its strongest marginal, its expected
+number of toxic words and its number of spans, weighted on the training texts.
 """
 
 from __future__ import annotations
@@ -41,15 +41,18 @@ class ToxicityModel:
     chain: ChainModel
     blend: np.ndarray
 
-    def score(self, strongest: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """Document score from the strongest marginal and the sum of the marginals."""
-        return 1 / (1 + np.exp(-np.clip(evidence(strongest, expected) @ self.blend, -SCORE_LIMIT, SCORE_LIMIT)))
+    def score(self, strongest: np.ndarray, expected: np.ndarray, spans: list[list[dict]]) -> np.ndarray:
+        """Document score from the strongest marginal, the sum of the marginals and the spans."""
+        return 1 / (1 + np.exp(-np.clip(evidence(strongest, expected, spans) @ self.blend, -SCORE_LIMIT, SCORE_LIMIT)))
 
 
-def evidence(strongest: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Bias, log-odds of the strongest marginal, and the logarithm of the expected count."""
+def evidence(strongest: np.ndarray, expected: np.ndarray, spans: list[list[dict]]) -> np.ndarray:
+    """Bias, log-odds of the strongest marginal, the logarithm of the expected count, and whether spans repeat.
+
+    One offending span may be a chance likeness; a second one rarely is.
+    """
     odds = np.log((strongest + 1e-4) / (1 - strongest + 1e-4))
-    return np.stack((np.ones(len(odds)), odds, np.log(expected + 0.1)), 1)
+    return np.stack((np.ones(len(odds)), odds, np.log(expected + 0.1), np.array([len(s) > 1 for s in spans], float)), 1)
 
 
 def word_parts(word: str) -> list[str]:
@@ -133,7 +136,7 @@ def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: fl
     chain = fit_chain(np.array(rows, np.int64).reshape(-1, len(PREFIXES) + 2), np.array(labels, np.int64),
                       np.array(lengths, np.int64), 1 << FEATURE_BITS, penalty=1e-6, silent=SILENT)
     chain.weights = chain.weights.astype(np.float32)
-    model = ToxicityModel(chain, np.array([-3.0, 1.0, 0.0]))
+    model = ToxicityModel(chain, np.array([-3.0, 1.0, 0.0, 0.0]))
     if 0 < base < 1 and marked:
         model.blend = fit_blend(model, sample)
     return model
@@ -145,13 +148,12 @@ def fit_blend(model: ToxicityModel, sample: list[tuple[str, int]], steps: int =
     parts = []
     texts = [t for t, _ in sample]
     for start, end in text_chunks(texts):
-        strongest, expected, _ = tag_texts(texts[start:end], model.chain, words)
-        parts.append(evidence(strongest, expected))
-    x, y, blend = np.concatenate(parts), np.array([y for _, y in sample]), np.zeros(3)
+        parts.append(evidence(*tag_texts(texts[start:end], model.chain, words)))
+    x, y, blend = np.concatenate(parts), np.array([y for _, y in sample]), np.zeros(4)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ blend, -SCORE_LIMIT, SCORE_LIMIT)))
         slope = x.T @ (y - p) - 0.1 * blend
-        blend = blend + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
+        blend = blend + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(4), slope)
     return blend
 
 
@@ -216,7 +218,7 @@ def tag_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "d
             texts = batch["text"].fillna("").tolist()
             for start, end in text_chunks(texts):
                 strongest, expected, spans = tag_texts(texts[start:end], model.chain, words)
-                scores = np.where(strongest > 0, model.score(strongest, expected), 0.0)
+                scores = np.where(strongest > 0, model.score(strongest, expected, spans), 0.0)
                 yield pd.DataFrame({"id": batch["id"].iloc[start:end].values, "score": scores, "spans": spans})
 
     return (documents.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")

@@ -22,8 +22,9 @@ from tessera.llm.common import slices
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
-HIDING = re.compile(r"(?:^|[\s\"'])hidden(?=[\s=/>\"']|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-QUOTED = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
+MAY_HIDE = re.compile(r"hidden|style", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
+DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
 SPAN = re.compile(r"\b(col|row)span\s*=\s*[\"']?(\d+)", re.I)
 LIST_START = re.compile(r"\bstart\s*=\s*[\"']?(-?\d+)", re.I)
 
@@ -50,6 +51,26 @@ IMPLIED = {
 WIDEST_COLUMN = 60
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag has the attribute ``hidden`` or an inline style that hides it.
+
+    As in browsers, the first of repeated attributes counts, and the last of repeated declarations
+    unless an earlier one is important.
+    """
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    if "hidden" in values:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for name, value, important in DECLARATION.findall(unescape(values.get("style", "")).lower()):
+        if important or not style.get(name, (False,))[0]:
+            style[name] = bool(important), value
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class Canvas:
     """Text under construction, with pending breaks and white space collapsed."""
 
@@ -153,7 +174,7 @@ class Page:
                 elif tag == "hr":
                     canvas.end_line(2)
             return
-        hides = tag in INVISIBLE or bool(attributes and HIDING.search(QUOTED.sub("=", attributes) if "style" not in attributes.lower() else attributes))
+        hides = tag in INVISIBLE or is_hidden(attributes)
         self.open.append((tag, hides))
         self.hidden += hides
         self.paragraphs += tag == "p"

@@ -77,6 +77,15 @@ def test_page_layout():
                                   "Name   Qty\napple  3\n\nend 1 < 2")
 
 
+@pytest.mark.parametrize(("attributes", "shown"), [
+    ('style="overflow: hidden"', True), ('title="hidden costs" style="color:red"', True), ("style='backface-visibility:hidden'", True),
+    ('data-style="display:none"', True), ('title="style=display:none"', True), ('style="display:none; display:block"', True),
+    ('style="color:red" hidden', False), ('title="a"hidden=""', False), ('style="color:red; DISPLAY : none"', False),
+    ("style=visibility:hidden", False), ('style="display:none !important; display:block"', False)])
+def test_only_hidden_elements_are_left_out(attributes, shown):
+    assert visible_text(f"<div {attributes}>inside</div> after") == ("inside\nafter" if shown else "after")
+
+
 def test_broken_pages(spark):
     pages = [(1, None), (2, ""), (3, "<"), (4, "<div>" * 50_000 + "deep"), (5, "</td></table><td>x"), (6, "<script>x"), (7, '<a b="x')]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}

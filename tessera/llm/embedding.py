@@ -1,23 +1,26 @@
 """Near-duplicate vectors by NN-descent.
 
-A neighbour graph starts from leaves of random hyperplanes and is refined by joining neighbours
-of neighbours. Its links at or above the threshold form components. Recall is audited after each
-round against an exact search for a fixed number of vectors, and rounds go on until it suffices.
-Where a neighbour list is saturated (all of it above the threshold) it is enlarged to the whole
-component: members are compared in blocks, which also counts every link without writing it.
+A neighbour graph starts from leaves of random hyperplanes, as many as it takes for two vectors at
+the threshold to share one. It is refined by joining neighbours of neighbours, and its links at or
+above the threshold form components. Where a vector's list is saturated by its own component, it is
+enlarged by the nearest vectors beyond, so that links between tight groups are found too. Rounds go
+on until they change practically nothing and an exact search for some vectors misses no more links
+than allowed. Members of a component are then compared in blocks, which counts every link without
+writing it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from math import acos, ceil, log1p, log as ln, pi
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import sorted_groups
+from tessera.llm.common import slices, sorted_groups
 from tessera.operators.graph import linked_components
 from tessera.session import checkpoint_root
 
@@ -26,8 +29,12 @@ log = logging.getLogger(__name__)
 LEAF = 256
 LEAF_LIMIT = 1024
 BLOCK = 1024
-AUDIT_VECTORS = 200
-LINKS = "id long, other long, similarity double"
+# An audit takes as many vectors as should hold this many links, within these bounds.
+AUDIT_LINKS = 500
+AUDIT_VECTORS = (200, 10_000)
+# Share of linked vectors that may change their component in the last round.
+SETTLED = 0.001
+LINKS = "id long, other long, similarity double, beyond boolean"
 
 
 def usable(vector: Column) -> Column:
@@ -43,21 +50,44 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_links(ids: np.ndarray, rows: np.ndarray, count: int) -> pd.DataFrame:
-    """Each vector's ``count`` nearest others among the given ones."""
+def best_links(ids: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> pd.DataFrame:
+    """Each vector's ``count`` nearest others among the given ones.
+
+    If all of these are of the vector's own group, its nearest ones beyond the group are added.
+    """
     size = min(count, len(ids) - 1)
     if size < 1:
-        return pd.DataFrame({"id": [], "other": [], "similarity": []}).astype({"id": "int64", "other": "int64"})
+        return pd.DataFrame({"id": [], "other": [], "similarity": [], "beyond": []}).astype(
+            {"id": "int64", "other": "int64", "beyond": "bool"})
     near = rows @ rows.T
     np.fill_diagonal(near, -2)
     top = np.argpartition(-near, size - 1, axis=1)[:, :size]
-    return pd.DataFrame({"id": np.repeat(ids, size), "other": ids[top].ravel(),
-                         "similarity": np.take_along_axis(near, top, 1).ravel()})
+    full = np.flatnonzero((groups[top] == groups[:, None]).all(1))
+    one, other, value = np.repeat(np.arange(len(ids)), size), top.ravel(), np.take_along_axis(near, top, 1).ravel()
+    if len(full):
+        rest = np.where(groups[full, None] == groups, -2, near[full])
+        top = np.argpartition(-rest, size - 1, axis=1)[:, :size]
+        more = np.take_along_axis(rest, top, 1).ravel()
+        there = more > -2
+        one = np.concatenate((one, np.repeat(full, size)[there]))
+        other, value = np.concatenate((other, top.ravel()[there])), np.concatenate((value, more[there]))
+    return pd.DataFrame({"id": ids[one], "other": ids[other], "similarity": value, "beyond": groups[one] != groups[other]})
+
+
+def leaf_bits(total: int) -> int:
+    """Number of hyperplanes that cut so many vectors into leaves."""
+    return max(0, ceil(np.log2(max(total, 1) / LEAF)))
+
+
+def trees_needed(total: int, threshold: float, recall: float) -> int:
+    """Partitions after which two vectors at the threshold have shared a leaf with probability ``recall``."""
+    together = (1 - acos(min(max(threshold, -1), 1)) / pi) ** leaf_bits(total)
+    return 1 if together >= 1 else ceil(ln(max(1 - recall, 1e-6)) / log1p(-max(together, 1e-6)))
 
 
 def leaf_links(entries: DataFrame, total: int, neighbours: int, trees: int, seed: int) -> DataFrame:
     """Links inside the leaves of ``trees`` random partitions of the space."""
-    bits = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
+    bits = leaf_bits(total)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,66 +98,83 @@ def leaf_links(entries: DataFrame, total: int, neighbours: int, trees: int, seed
                     sides = rows @ planes
                     leaf = (sides[:, :bits] > 0) @ (1 << np.arange(bits)) if bits else np.zeros(len(rows), np.int64)
                     yield pd.DataFrame({"leaf": (leaf * trees + tree) * 100_003 + size, "side": sides[:, bits],
-                                        "id": part["id"].values, "vector": part["vector"].values})
+                                        "id": part["id"].values, "component": part["component"].values,
+                                        "vector": part["vector"].values})
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, "leaf"):
             for start in range(0, len(group), LEAF_LIMIT):  # neighbours lie close along the last plane's normal
                 part = group.iloc[start : start + LEAF_LIMIT]
-                yield best_links(part["id"].to_numpy(), unit_rows(part["vector"]), neighbours)
+                yield best_links(part["id"].to_numpy(), unit_rows(part["vector"]), part["component"].to_numpy(), neighbours)
 
-    return (entries.select("id", "vector").mapInPandas(place, "leaf long, side double, id long, vector array<float>")
+    return (entries.select("id", "component", "vector")
+            .mapInPandas(place, "leaf long, side double, id long, component long, vector array<float>")
             # a leaf that holds a large group is cut between tasks along the same line as between slices
             .repartitionByRange("leaf", "side").sortWithinPartitions("leaf", "side").mapInPandas(link, LINKS))
 
 
 def nearest(links: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest distinct others of every vector."""
-    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
-    return (links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+    """The ``count`` nearest distinct others of every vector, in its component and beyond it."""
+    order = Window.partitionBy("id", "beyond").orderBy(F.desc("similarity"), "other")
+    return (links.groupBy("id", "other").agg(F.max("similarity").alias("similarity"), F.max("beyond").alias("beyond"))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).drop("rank"))
 
 
 def refine(graph: DataFrame, entries: DataFrame, neighbours: int) -> DataFrame:
     """Better links found among the neighbours (both ways) of each vector."""
-    both = graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "similarity"))
+    both = graph.unionByName(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "similarity", "beyond"))
     lists = nearest(both, 2 * neighbours).select(F.col("id").alias("centre"), F.col("other").alias("id"))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, "centre"):
-            yield best_links(group["id"].to_numpy(), unit_rows(group["vector"]), 3)
+            yield best_links(group["id"].to_numpy(), unit_rows(group["vector"]), group["component"].to_numpy(), 3)
 
-    found = (lists.join(entries.select("id", "vector"), "id").repartition("centre").sortWithinPartitions("centre")
-             .mapInPandas(meet, LINKS))
+    found = (lists.join(entries.select("id", "component", "vector"), "id").repartition("centre")
+             .sortWithinPartitions("centre").mapInPandas(meet, LINKS))
     return nearest(graph.unionByName(found), neighbours)
 
 
-def audit(entries: DataFrame, components: DataFrame, threshold: float) -> float:
-    """Share of audited vectors' nearest links that join vectors of one component.
+def with_components(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The vectors with their component; one without links is its own."""
+    return (entries.drop("component").join(components.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("component", F.coalesce("component", "id")))
 
-    The same number of vectors is compared with all others at every size of the table.
+
+def mark_beyond(graph: DataFrame, components: DataFrame) -> DataFrame:
+    """The links, marked anew where they lead out of a component."""
+    here = components.select(F.col("node").alias("id"), F.col("component").alias("here"))
+    there = components.select(F.col("node").alias("other"), F.col("component").alias("there"))
+    return graph.join(here, "id", "left").join(there, "other", "left").select(
+        "id", "other", "similarity", (F.coalesce("here", "id") != F.coalesce("there", "other")).alias("beyond"))
+
+
+def audit(entries: DataFrame, size: int, seed: int, threshold: float) -> tuple[float, DataFrame]:
+    """Share of the links of ``size`` vectors that lie inside a component, and links that do not.
+
+    The vectors are compared with all others. Of the links that lead out of a component, each
+    vector's strongest per batch is returned.
     """
-    picked = entries.orderBy(F.xxhash64("id"), "id").limit(AUDIT_VECTORS).select("id", "vector").toPandas()
-    known = {n: (part["id"].to_numpy(), unit_rows(part["vector"])) for n, part in picked.groupby(picked["vector"].map(len))}
+    picked = entries.select("id", "component", "vector").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).toPandas()
+    known = {n: (part["id"].to_numpy(), part["component"].to_numpy(), unit_rows(part["vector"]))
+             for n, part in picked.groupby(picked["vector"].map(len))}
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, part in batch.groupby(batch["vector"].map(len)):
-                if size in known:
-                    ids, rows = known[size]
+        for batch in slices(batches, BLOCK):
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                if length in known:
+                    ids, groups, rows = known[length]
                     near = rows @ unit_rows(part["vector"]).T
-                    near[ids[:, None] == part["id"].to_numpy()] = -2
-                    best = near.argmax(1)
-                    value = near[np.arange(len(ids)), best]
-                    hit = value >= threshold
-                    yield pd.DataFrame({"id": ids[hit], "other": part["id"].to_numpy()[best[hit]], "similarity": value[hit]})
-
-    links = entries.select("id", "vector").mapInPandas(search, LINKS)
-    named = components.select(F.col("node").alias("other"), F.col("component").alias("there"))
-    here = components.select(F.col("node").alias("id"), F.col("component").alias("here"))
-    total, met = (links.join(named, "other", "left").join(here, "id", "left")
-                  .agg(F.count("*"), F.count_if(F.col("here") == F.col("there"))).first())
-    return met / total if total else 1.0
+                    links = (near >= threshold) & (ids[:, None] != part["id"].to_numpy())
+                    lost = links & (groups[:, None] != part["component"].to_numpy())
+                    hit = np.flatnonzero(links.any(1))
+                    best = np.where(lost[hit], near[hit], -2).argmax(1)
+                    yield pd.DataFrame({"id": ids[hit], "other": part["id"].to_numpy()[best], "similarity": near[hit, best],
+                                        "beyond": lost[hit].any(1), "links": links[hit].sum(1), "lost": lost[hit].sum(1)})
+
+    found = (entries.select("id", "component", "vector").mapInPandas(search, f"{LINKS}, links long, lost long")
+             .checkpoint(eager=True))
+    links, lost = found.agg(F.sum("links"), F.sum("lost")).first()
+    return 1 - (lost or 0) / (links or 1), found.filter("beyond").select("id", "other", "similarity", "beyond")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -154,31 +201,46 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.9, neighbours: int = 10, trees: int = 4,
-                    least_recall: float = 0.99, max_rounds: int = 8, id_column: str = "vec_id",
-                    vector_column: str = "embedding") -> DataFrame:
+                    least_recall: float = 0.99, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their cosine is at least ``threshold``. Null, zero and non-finite vectors
     link with nothing, nor do vectors of different lengths with each other. Equal vectors are
     compared once. Rows without an id take no part and come out with null results. Other columns
-    are ignored, and an empty table gives no rows. Rounds stop at ``max_rounds`` with a warning.
+    are ignored, and an empty table gives no rows. ``trees`` partitions are made at a time. Every
+    round but the last joins components, so the rounds come to an end.
     """
     checkpoint_root(vectors.sparkSession)
     given = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector"))
     valid = given.filter(F.col("id").isNotNull() & usable(F.col("vector")))
     entries = valid.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint(eager=True)
     total = entries.count()
-    graph = nearest(leaf_links(entries, total, neighbours, trees, 0), neighbours).checkpoint(eager=True)
-    for turn in range(1, max_rounds + 1):
-        graph = refine(graph, entries, neighbours).checkpoint(eager=True)
-        components = linked_components(graph.filter(F.col("similarity") >= threshold), "id", "other").checkpoint(eager=True)
-        recall = audit(entries, components, threshold)
-        log.info("neighbour graph: round %d, recall %.3f", turn, recall)
+    grouped, graph, seed = entries.withColumn("component", F.col("id")), None, 0
+    while seed * trees < trees_needed(total, threshold, least_recall):
+        links = leaf_links(grouped, total, neighbours, trees, seed)
+        graph = nearest(graph.unionByName(links) if graph else links, neighbours).checkpoint(eager=True)
+        seed += 1
+    components = linked_components(graph.filter(F.col("similarity") >= threshold), "id", "other").checkpoint(eager=True)
+    while True:
+        grouped = with_components(entries, components)
+        fresh = leaf_links(grouped, total, neighbours, trees, seed)
+        graph = refine(nearest(mark_beyond(graph, components).unionByName(fresh), neighbours), grouped, neighbours).checkpoint(eager=True)
+        # earlier components stay joined, also where closer neighbours have replaced the link between them
+        links = graph.filter(F.col("similarity") >= threshold).select("id", "other").unionByName(
+            components.select(F.col("node").alias("id"), F.col("component").alias("other")))
+        before, components = components, linked_components(links, "id", "other").checkpoint(eager=True)
+        linked, changed = (components.join(before.withColumnRenamed("component", "before"), "node", "left")
+                           .agg(F.count("*"), F.count_if(~F.col("component").eqNullSafe(F.col("before")))).first())
+        seed += 1
+        log.info("neighbour graph: %d of %d linked vectors changed their component", changed, linked)
+        if changed > SETTLED * linked:
+            continue
+        size = min(max(AUDIT_LINKS * total // max(linked, 1), AUDIT_VECTORS[0]), AUDIT_VECTORS[1])
+        recall, lost = audit(with_components(entries, components), size, seed, threshold)
+        log.info("neighbour graph: recall %.3f among %d vectors", recall, size)
         if recall >= least_recall:
             break
-        graph = nearest(graph.unionByName(leaf_links(entries, total, neighbours, trees, turn)), neighbours)
-    else:
-        log.warning("recall is %.3f after %d rounds", recall, max_rounds)
+        graph = graph.unionByName(lost)
     members = entries.join(components, entries["id"] == components["node"]).select("id", "copies", "vector", "component")
     named = (entries.join(count_links(members, threshold), "id", "left")
              .join(components.withColumnRenamed("node", "id"), "id", "left")

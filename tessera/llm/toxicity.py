@@ -31,7 +31,7 @@ SILENT = 1
 UNSEEN_EVERY = 5
 PREFIXES = (4, 5, 6)
 CACHE_WORDS = 300_000
-TRAINING_TOKENS = 400_000
+PIECE_WORDS = 200
 
 
 @dataclass
@@ -98,8 +98,39 @@ def is_toxic_part(toxic: int, clean: int, base: float, odds: float, surprise: fl
     return gain >= surprise
 
 
-def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: float = 12.0) -> ToxicityModel:
-    """Learn from (text, toxic 0/1) pairs; without both labels every text scores low."""
+def sentences(text: str) -> list[list[str]]:
+    """The words of each sentence; long sentences are cut into pieces."""
+    found: list[list[str]] = [[]]
+    for word in TOKEN.findall(text):
+        if word in BREAKS or len(found[-1]) >= PIECE_WORDS:
+            found.append([])
+        if word not in BREAKS:
+            found[-1].append(word)
+    return [words for words in found if words]
+
+
+def training_sentences(text: str, marked: set[str], other_words: int) -> Iterator[list[str]]:
+    """All sentences with a marked word, and others, chosen by their hash, up to ``other_words`` words."""
+    others = []
+    for words in sentences(text):
+        if any(not marked.isdisjoint(word_parts(w)) for w in words):
+            yield words
+        else:
+            others.append(words)
+    for words in sorted(others, key=lambda ws: zlib.crc32(" ".join(ws).encode("utf-8", "surrogatepass"))):
+        if other_words <= 0:
+            break
+        yield words[:other_words]
+        other_words -= len(words)
+
+
+def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: float = 12.0,
+                 other_words: int = 200) -> ToxicityModel:
+    """Learn from (text, toxic 0/1) pairs; without both labels every text scores low.
+
+    The chain learns from every text: from all its sentences with words that mark toxicity, and
+    from at most ``other_words`` words of its other sentences.
+    """
     sample = without_near_copies(sample)
     counts = (Counter(), Counter())
     sizes = [0, 0]
@@ -111,28 +142,16 @@ def fit_toxicity(sample: list[tuple[str, int]], odds: float = 20.0, surprise: fl
     features: dict[str, list[int]] = {}
     rows, labels, lengths = [], [], []
     unseen = [0] + [SILENT] * (len(PREFIXES) + 1)
-    for pick in (1, 0):
-        taken = 0
-        for text, label in sample:
-            if label != pick or taken >= TRAINING_TOKENS // 2:
-                continue
-            size = 0
-            for word in TOKEN.findall(text):
-                if word in BREAKS:
-                    if size:
-                        lengths.append(size)
-                    size = 0
-                    continue
+    for text, label in sample:
+        for words in training_sentences(text, marked, other_words):
+            lengths.append(len(words))
+            for word in words:
                 if word not in features:
                     features[word] = word_features(word)
                 toxic = bool(label) and not marked.isdisjoint(word_parts(word))
                 # some words count as unseen, so that the bias learns how words without weights are labelled
-                rows.append(unseen if not toxic and taken % UNSEEN_EVERY == 0 else features[word])
+                rows.append(unseen if not toxic and len(rows) % UNSEEN_EVERY == 0 else features[word])
                 labels.append(int(toxic))
-                size += 1
-                taken += 1
-            if size:
-                lengths.append(size)
     chain = fit_chain(np.array(rows, np.int64).reshape(-1, len(PREFIXES) + 2), np.array(labels, np.int64),
                       np.array(lengths, np.int64), 1 << FEATURE_BITS, penalty=1e-6, silent=SILENT)
     chain.weights = chain.weights.astype(np.float32)

@@ -69,6 +69,18 @@ def test_spans_mark_offending_words():
     assert [text[s["start"] : s["end"]] for s in spans[0]] == ["grubble"] and not spans[1] and strongest[0] > strongest[1]
 
 
+def test_a_long_text_leaves_room_for_the_others():
+    # made-up insult; the first toxic text is far longer than all others together
+    rng = random.Random(4)
+    plain = [" ".join(f"word{rng.randrange(500)}" for _ in range(30)) for _ in range(120)]
+    sample = [(". ".join(plain[i % 120] for i in range(7000)), 1)]
+    sample += [(f"{t}. {t[:40]} grubble {t[-30:]}", 1) for t in plain[:50]] + [(t, 0) for t in plain[50:]]
+    model = toxicity.fit_toxicity(sample)
+    text = "A calm day. You grubble, go home."
+    spans = toxicity.tag_texts([text], model.chain, toxicity.WordScores(model.chain))[2]
+    assert [text[s["start"] : s["end"]] for s in spans[0]] == ["grubble"]
+
+
 def test_page_layout():
     page = """<title>no</title><h1>Big   title</h1>intro <b>bold</b>text<br>next<p>One<p>Two &amp; three<div hidden>no</div>
     <ul><li>a<li>b<ul><li>b1</ul></ul><ol start=3><li>x</ol><table><tr><th>Name<th>Qty<tr><td>apple<td>3</table>

@@ -19,7 +19,7 @@ from tessera.llm.common import code_points, mix, text_chunks
 
 GRAM = 4
 PROBES = 3
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 UNKNOWN = "und"
 
 
@@ -64,7 +64,10 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Language names, the bit-sliced slots, and each language's false-positive rate."""
+    """Language names, the bit-sliced slots, and each language's false-positive rate.
+
+    ``slots`` has one row of 64-bit words per 64 languages.
+    """
 
     names: list[str]
     slots: np.ndarray
@@ -74,14 +77,12 @@ class LanguageFilter:
     def build(cls, members: dict[str, np.ndarray]) -> LanguageFilter:
         """Insert each language's n-gram hashes; the filter has 16 slots or more per n-gram."""
         names = sorted(members)
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"a slot holds {MAX_LANGUAGES} languages; got {len(names)}")
         most = max([64, *(len(m) for m in members.values())])
-        slots = np.zeros(1 << int(np.ceil(np.log2(16 * most))), np.uint64)
+        slots = np.zeros((-(-len(names) // WORD_BITS), 1 << int(np.ceil(np.log2(16 * most)))), np.uint64)
         for bit, name in enumerate(names):
-            for at in cls.probes(members[name], len(slots)):
-                slots[at] |= np.uint64(1) << np.uint64(bit)
-        fill = np.array([((slots >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(names))])
+            for at in cls.probes(members[name], slots.shape[1]):
+                slots[bit // WORD_BITS, at] |= np.uint64(1) << np.uint64(bit % WORD_BITS)
+        fill = np.array([cls.bit(slots, b).mean() for b in range(len(names))])
         return cls(names, slots, fill**PROBES)
 
     @staticmethod
@@ -89,11 +90,17 @@ class LanguageFilter:
         for k in range(PROBES):
             yield ((hashes >> np.uint64(21 * k)) % np.uint64(size)).astype(np.int64)
 
+    @staticmethod
+    def bit(words: np.ndarray, language: int) -> np.ndarray:
+        """The bit of one language in every column of ``words``."""
+        return (words[language // WORD_BITS] >> np.uint64(language % WORD_BITS)) & np.uint64(1)
+
     def languages(self, hashes: np.ndarray) -> np.ndarray:
-        """Bit mask of the languages that contain each n-gram."""
-        found = np.full(len(hashes), np.iinfo(np.uint64).max, np.uint64)
-        for at in self.probes(hashes, len(self.slots)):
-            found &= self.slots[at]
+        """Bit masks of the languages that contain each n-gram, one row per 64 languages."""
+        found = np.full((len(self.slots), len(hashes)), np.iinfo(np.uint64).max, np.uint64)
+        for at in self.probes(hashes, self.slots.shape[1]):
+            for row, words in zip(found, self.slots, strict=True):
+                row &= words[at]
         return found
 
     def decide(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -103,7 +110,7 @@ class LanguageFilter:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         masks = self.languages(hashes)
         total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-        counts = np.stack([np.bincount(owner, (masks >> np.uint64(b)) & np.uint64(1), len(texts))
+        counts = np.stack([np.bincount(owner, self.bit(masks, b), len(texts))
                            for b in range(len(self.names))], 1)
         true = np.clip((counts / total[:, None] - self.false_rate) / (1 - self.false_rate), 0, 1)
         best = true.argmax(1)
@@ -121,9 +128,7 @@ def fit_languages(documents: DataFrame, training: Column, per_language: int = 20
     """
     known = documents.filter(training & F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     ids = known.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"))
-    names = [r[0] for r in ids.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()]
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    names = [r[0] for r in ids.select("lang").distinct().collect()]
     if not names:
         return LanguageFilter.build({})
     picks = [ids.filter(F.col("lang") == n).orderBy(F.xxhash64("id"), "id").limit(per_language) for n in sorted(names)]

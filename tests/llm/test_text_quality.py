@@ -46,6 +46,14 @@ def test_languages_held_out(spark, sf001):
     assert rows.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] >= 0.97
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    # made-up languages, each with letters of its own
+    texts = [(i, " ".join([chr(0x4E00 + 8 * i + k) * 5 for k in range(8)]), f"l{i:02}") for i in range(66)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.fit_languages(documents, F.lit(True))
+    assert model.decide([t for _, t, _ in texts])[0] == [name for _, _, name in texts]
+
+
 def test_odd_rows(spark):
     odd = spark.createDataFrame([(i, t, 0.5, "xx") for i, t in [*ODD, ODD[0]]], "doc_id long, text string, score double, lang string")
     model = language.LanguageFilter.build({"aa": language.grams(["one line only"])[0], "bb": language.grams(["etwas ganz anderes"])[0]})

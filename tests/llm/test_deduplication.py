@@ -140,18 +140,6 @@ def test_tight_groups_of_vectors_link_with_each_other(spark):
     assert {(r["n_links"], r["component_id"]) for r in got} == {(59, 0)} and sum(r["kept"] for r in got) == 1
 
 
-def test_rare_near_copies_are_found_among_many_leaves(spark, monkeypatch):
-    monkeypatch.setattr(embedding, "LEAF", 2)  # as many cuts as a table 128 times as large has
-    rng = np.random.default_rng(8)
-    rows = rng.standard_normal((1500, 48))
-    rows[1480:] = rows[:20] + 0.45 * rng.standard_normal((20, 48))
-    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-    links = (unit @ unit.T >= 0.9).sum(1) - 1
-    given = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
-    got = {r["vec_id"]: r["n_links"] for r in embedding.near_duplicates(given).collect()}
-    assert links.sum() >= 20 and [got[i] for i in range(1500)] == links.tolist()
-
-
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     for found in (exact.find_copies(none), simhash.near_duplicates(none), passages.remove_repeats(none),

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embedding, exact, html_text, language, packing, passages, quality, simhash, toxicity
+from tessera.llm import bpe, embedding, exact, html_text, language, manifest, packing, passages, quality, simhash, toxicity
 from tessera.llm.common import fold, labelled_sample, table
 
 # Labelled texts per class that a classifier learns from.
@@ -88,3 +88,18 @@ def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract_text(table(spark, folder, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, checked against a copy that lost some line breaks."""
+    documents = table(spark, folder, "documents")
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    edited = fields | {"text": F.replace(F.col("text"), F.lit("\n"), F.lit(""))}
+    touched = (fold("doc_id", 2) == 0) & F.col("text").contains("\n")
+    leaves = documents.select("doc_id", "source", manifest.row_digest(list(fields.values())).alias("leaf"),
+                              F.when(touched, manifest.row_digest(list(edited.values()))).alias("edited"))
+    proven = manifest.merkle_manifest(leaves, carry=["edited"])
+    root = manifest.folded(F.coalesce("edited", "leaf"), F.col("proof"))
+    return (proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                          root.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -14,6 +14,14 @@ from tessera.sources.tables import TableSource
 # Characters handled at once inside a task; bounds the numpy scratch memory of a batch.
 CHUNK_CHARS = 1_000_000
 
+# Small letters for A-Z, and a blank for every other ASCII character that is no letter or digit.
+TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+
+
+def terms(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text: runs of ASCII letters, digits and all other characters beyond ASCII."""
+    return text.translate(TERM_BYTES).split() if text else []
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The named Parquet table of a source folder."""

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embedding, exact, html_text, language, manifest, packing, passages, quality, simhash, toxicity
+from tessera.llm import (bpe, embedding, exact, html_text, language, licenses, manifest, packing, passages, quality, simhash,
+                         toxicity)
 from tessera.llm.common import fold, labelled_sample, table
 
 # Labelled texts per class that a classifier learns from.
@@ -103,3 +104,14 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
                           root.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document; the labels of phrases stay apart as ``base_labels``."""
+    found = licenses.find_licenses(table(spark, folder, "documents"))
+    labels = {"base_labels": F.col("phrases.label"), "labels": F.concat("phrases.label", "notices.label")}
+    listed = {name: F.concat_ws(",", F.array_sort(F.array_distinct(column))).alias(name) for name, column in labels.items()}
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+                        listed["base_labels"], listed["labels"], best.alias("score"), "notices")

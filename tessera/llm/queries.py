@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, embedding, exact, html_text, language, licenses, manifest, packing, passages, quality, simhash,
+from tessera.llm import (bpe, embedding, exact, html_text, language, licenses, manifest, packing, passages, quality, search, simhash,
                          toxicity)
 from tessera.llm.common import fold, labelled_sample, table
 
@@ -115,3 +115,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
                         F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
                         listed["base_labels"], listed["labels"], best.alias("score"), "notices")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -2,9 +2,9 @@
 
 The index holds segments of documents with about the same number of distinct words. A segment is a
 bit matrix: a column per document, and rows that words set by hashing. Combining the rows of a word
-gives a bitmap of the documents that may hold it, never missing one. Words that occur at least 2, 4, 8
-... times in a document are entered again for each of these levels, so that weighted sums of the
-bitmaps bound every document's score from above, closely. A document whose bound is below the score that
+gives a bitmap of the documents that may hold it, never missing one. Words that occur
+several times in a document are entered again for each level of ``LEVELS`` they reach, so that weighted
+sums of the bitmaps bound every document's score from above, closely. A document whose bound is below the score that
 enough others reach is excluded; all others are scored exactly from their texts.
 """
 
@@ -31,10 +31,13 @@ from tessera.session import scratch_path
 
 HASHES = 5
 BITS_PER_ENTRY = 12
-LEVELS = 12  # beyond 2**11 occurrences, one more hardly raises a score
+# A word is entered again if it occurs at least so often; further occurrences hardly raise a score.
+LEVELS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 24, 40, 80, 200, 1000)
 SEGMENT_WORDS = 2_000_000
 QUERIES_AT_ONCE = 500
 SCALE = 1_000_000_000
+# Documents scored first for each one wanted; the k-th best of them is what all others must reach.
+SCORED_FIRST = 4
 
 
 def places(hashes: np.ndarray, level: int, rows: int) -> np.ndarray:
@@ -58,7 +61,7 @@ def segment_rows(ids: list, lengths: list[int], counts: list[Counter]) -> list[d
     found = np.bincount(np.concatenate(codes), minlength=len(words)) if words else np.zeros(0, np.int64)
     by_size = defaultdict(list)
     for at, (own, often) in enumerate(zip(codes, times, strict=True)):
-        entries = sum(int((often >> level > 0).sum()) for level in range(LEVELS))
+        entries = sum(int((often >= level).sum()) for level in LEVELS)
         by_size[max(4, entries.bit_length())].append(at)
     rows = []
     for size, members in by_size.items():
@@ -67,8 +70,8 @@ def segment_rows(ids: list, lengths: list[int], counts: list[Counter]) -> list[d
         own = np.concatenate([codes[at] for at in members])
         often = np.concatenate([times[at] for at in members])
         column = np.repeat(np.arange(len(members)), [len(codes[at]) for at in members])
-        for level in range(LEVELS):
-            own, often, column = (a[often >> level > 0] for a in (own, often, column))
+        for level in LEVELS:
+            own, often, column = (a[often >= level] for a in (own, often, column))
             bits[places(hashes[own], level, height), column[:, None]] = True
         rows.append({"ids": [ids[at] for at in members], "lengths": [lengths[at] for at in members], "height": height,
                      "slices": np.packbits(bits, axis=1).tobytes(), "words": [], "found": []})
@@ -128,14 +131,13 @@ class Queries:
         present = np.full((len(known), rows.shape[1]), 255, np.uint8)
         left, gains, bitmaps = np.arange(len(known)), [], []
         reached = np.zeros(len(lengths), np.int64)
-        for level in range(LEVELS):
+        for level, above in zip(LEVELS, (*LEVELS[1:], None), strict=True):
             present = present & np.bitwise_and.reduce(rows[places(hashes[left], level, height)], axis=1)
             some = present.any(axis=1)
             left, present = left[some], present[some]
             if not len(left):
                 break
-            most = (2 << level) - 1
-            best = SCALE * most // (1000 * most + 20 * norm) if level < LEVELS - 1 else np.full(len(lengths), SCALE // 1000)
+            best = SCALE * (above - 1) // (1000 * (above - 1) + 20 * norm) if above else SCALE // 1000
             gains.append(best - reached)
             reached = best
             line = np.full(len(known), -1)
@@ -239,9 +241,9 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 50, query_id: str
                 .join(F.broadcast(asked), F.col("words") == F.col("word")).groupBy("word").agg(F.sum("found")))
         weight = {bytes(word): floor(1000 * log((2 * figures[0] + 2) / (2 * n + 1))) for word, n in held.collect()}
         block_queries = Queries([[w for w in own if w in weight] for own in words], weight, *figures)
-        likely = candidates(index, block_queries, [1] * len(block), k)
+        likely = candidates(index, block_queries, [1] * len(block), SCORED_FIRST * k)
         order = Window.partitionBy("query").orderBy(F.col("bound").desc(), "id")
-        first = likely.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= k)
+        first = likely.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= SCORED_FIRST * k)
         reached = highest(scored(texts, block_queries, first), k).filter(F.col("rank") == k).select("query", "score").collect()
         least = dict(reached)
         best = highest(scored(texts, block_queries, candidates(index, block_queries, [least.get(q, 1) for q in range(len(block))])), k)

@@ -176,19 +176,26 @@ def unmapped_keys(keys: DataFrame, key_col: str, ref: DataFrame, ref_key: str,
 
 
 def hot_key_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str, how: str = "left",
-                 salts: int = SALTS) -> DataFrame:
+                 salts: int = SALTS, hot: Sequence | None = None) -> DataFrame:
     """Equi-join a large table to another large one when a few keys may hold much of the data.
 
-    Each key of ``big``, null included, is spread over ``salts`` partitions by a hash of the
-    whole row, and every row of ``other`` is repeated once per salt. The plan needs no job of its
-    own, so it also works on a stream. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    The rows of a hot key of ``big`` are spread over ``salts`` partitions by a hash of the whole row, and its
+    partners in ``other`` are repeated once per salt. ``hot`` lists the hot keys, as
+    :func:`tessera.operators.skew.heavy_values` finds them, so that other rows are not repeated. Without it every
+    key is spread and every partner repeated, which needs no pass over the data and so works on a stream.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"hot_key_join does not support {how} joins")
-    spread = big.withColumn("__salt", F.pmod(F.xxhash64(*[col(c) for c in big.columns]), F.lit(salts)).cast("int"))
-    copies = (other.filter(col(other_key).isNotNull())
-              .withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    joined = spread.join(copies, (spread[big_key] == copies[other_key]) & (F.col("__salt") == F.col("__copy")), how)
+    salt = F.pmod(F.xxhash64(*[col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    copies = F.sequence(F.lit(0), F.lit(salts - 1))
+    if hot is not None:
+        # null keys have no partner, so they can be spread without repeating any
+        salt = F.when(col(big_key).isin(*hot) | col(big_key).isNull(), salt).otherwise(0)
+        copies = F.when(col(other_key).isin(*hot), copies).otherwise(F.array(F.lit(0)))
+    spread = big.withColumn("__salt", salt)
+    repeated = other.filter(col(other_key).isNotNull()).withColumn("__copy", F.explode(copies))
+    joined = spread.join(repeated, (spread[big_key] == repeated[other_key]) & (F.col("__salt") == F.col("__copy")), how)
     return joined.drop("__salt", "__copy")
 
 

@@ -18,8 +18,11 @@ from tessera.operators.audit import (
 )
 from tessera.operators.lookups import bounded
 from tessera.operators.shape import union_all
+from tessera.operators.skew import heavy_keys
 from tessera.sources.tables import TableSource, overwrite_table
 
+JOIN_KEYS = {"txn_detail": ["TransactionId"], "invoice": ["TransactionId"], "txn_header": ["PolicyId", "ProductId"],
+             "premium_report": ["client_number"]}
 DIMENSION_ATTRIBUTES = ["PolicyId", "ProductId", "GlobalProductClass", "GlobalFinancialGeographyId",
                         "GlobalFinancialSegmentId"]
 PRODUCT_ATTRIBUTES = ["GlobalProductClassId", "GlobalProductLineId", "GlobalProductId", "GlobalProductClass",
@@ -418,3 +421,10 @@ def weekly_posting_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return weeks.select("WeekStartDate", "Currency", F.year("WeekStartDate").alias("Year"),
                         week_of_year("WeekStartDate").alias("WeekNumber"), "Rows", "Transactions", "Amount",
                         F.when(follows, F.col("Amount") - F.lag("Amount").over(order)).cast("decimal(38,4)").alias("AmountChange"))
+
+
+def fanout_heavy_keys(spark: SparkSession, source_dir: str, share: float = 0.001) -> DataFrame:
+    """Join key values that more than ``share`` of a table's rows hold, with exact counts."""
+    source = _src(spark, source_dir)
+    return union_all([heavy_keys(source[table], columns, share).select(F.lit(table).alias("TableName"), "*")
+                      for table, columns in JOIN_KEYS.items()])

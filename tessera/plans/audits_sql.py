@@ -259,3 +259,10 @@ SELECT DataSourceInstanceId, upper(trim(PolicyKey)) AS NormalizedKey, count(DIST
        count(*) AS Rows
 FROM policy WHERE PolicyKey IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT PolicyKey) > 1
 """
+
+FANOUT_HEAVY_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS TableName, '{column}' AS ColumnName, CAST({column} AS VARCHAR) AS KeyValue, count(*) AS Rows,
+               count(*) / (SELECT count(*) FROM {table}) AS Share
+        FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) / (SELECT count(*) FROM {table}) > 0.001"""
+    for table, column in [("txn_detail", "TransactionId"), ("invoice", "TransactionId"), ("txn_header", "PolicyId"),
+                          ("txn_header", "ProductId"), ("premium_report", "client_number")])

@@ -7,17 +7,20 @@ billed policies to their client and insurer parties.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import date_key
 from tessera.operators.lookups import bounded, hot_key_join
 from tessera.operators.numbering import surrogate_key
 from tessera.operators.shape import first_per_key
+from tessera.operators.skew import heavy_values
 from tessera.plans.billing import BillingInputs
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, scratch_path
 from tessera.sources.tables import TableSource, overwrite_table
 
+KEY_REPORT = ("TableName string, KeyColumn string, Rows bigint, NullKeys bigint, UnknownKeys bigint, OrphanKeys bigint, "
+              "RepeatedKeys bigint")
 FACT_COPIED = ["DataSource", "InvoicePolicyNumber", "SystemProductId", "Globs", "InsurerMapping",
                "RevenueCountry", "TransactionType", "PremiumUsd", "BrokerageUsd"]
 
@@ -57,10 +60,10 @@ def build_billing_fact(billing: DataFrame, clients: DataFrame) -> DataFrame:
     """Billing rows with client surrogate keys and yyyymmdd keys per date role.
 
     Both sides grow with the business and one client can hold a large share of the rows,
-    so the key lookup splits hot clients off to a broadcast join.
+    so the rows of such clients are spread over several tasks. ``billing`` is read twice.
     """
     keys = clients.select(F.col("ClientId").alias("__cid"), "ClientKey")
-    joined = hot_key_join(billing, keys, "ClientId", "__cid", "left")
+    joined = hot_key_join(billing, keys, "ClientId", "__cid", "left", hot=heavy_values(billing, "ClientId"))
     return joined.select(
         "ClientKey", date_key("InvoiceDate").alias("InvoiceDateKey"),
         date_key("InceptionDate").alias("InceptionDateKey"), date_key("ExpiryDate").alias("ExpiryDateKey"),
@@ -108,15 +111,63 @@ def policy_party_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_policy_party_bridge(billing.withColumn("ClientId", F.trim("ClientId")))
 
 
-def run_star(spark: SparkSession, source_dir: str, target_root: str) -> None:
-    """Write the client dimension, billing fact and policy-party bridge, replacing each."""
+def key_report(table: DataFrame, name: str, key: str, dimension: DataFrame | None = None) -> Row:
+    """Key checks of one written table: rows, null, unknown (-1), orphan and repeated keys.
+
+    A fact is checked against its ``dimension``; without one, the table is the dimension itself.
+    """
+    counts = table.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    known = (dimension if dimension is not None else table).select(F.col(key).alias("k")).distinct().withColumn("known", F.lit(True))
+    null, unknown = F.col("k").isNull(), F.col("k") == -1
+    repeated = F.count_if(~null & (F.col("n") > 1)) if dimension is None else F.lit(None).cast("bigint")
+
+    def rows(which) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return counts.join(known, "k", "left").agg(
+        F.lit(name).alias("TableName"), F.lit(key).alias("KeyColumn"), rows(F.lit(True)).alias("Rows"), rows(null).alias("NullKeys"),
+        rows(unknown).alias("UnknownKeys"), rows(~null & ~unknown & F.col("known").isNull()).alias("OrphanKeys"),
+        repeated.alias("RepeatedKeys")).first()
+
+
+def run_star(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:
+    """Rebuild the star schema under ``target_root`` and report the key checks of every table.
+
+    The client, policy and product dimensions are written first, then the billing and transaction facts and
+    the policy-party bridge, each replacing its table. The job fails, before any fact is written, when a
+    dimension repeats a key, and at the end when the transaction fact lost or repeated amounts.
+    """
     checkpoint_root(spark)
+    source = TableSource(spark, source_dir)
     billing, inputs = _billing(spark, source_dir)
     billing = billing.checkpoint(eager=True)
-    clients = build_client_dimension(billing, inputs.maps.client_baseline).checkpoint(eager=True)
-    overwrite_table(clients, f"{target_root}/client_dimension")
-    overwrite_table(build_billing_fact(billing, clients), f"{target_root}/billing_fact")
-    overwrite_table(build_policy_party_bridge(billing), f"{target_root}/policy_party_bridge")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        overwrite_table(table, f"{target_root}/{name}")
+        return spark.read.parquet(f"{target_root}/{name}")
+
+    clients = written(build_client_dimension(billing, inputs.maps.client_baseline), "client_dimension")
+    policies = written(surrogate_dimension(source["policy"], "PolicyId", "PolicyKey"), "policy_dimension")
+    products = written(surrogate_dimension(source["product"], "ProductId", "ProductKey"), "product_dimension")
+    report = [key_report(clients, "client_dimension", "ClientKey"), key_report(policies, "policy_dimension", "PolicyKey"),
+              key_report(products, "product_dimension", "ProductKey")]
+    if repeated := [r["TableName"] for r in report if r["RepeatedKeys"]]:
+        raise ValueError(f"repeated keys in {', '.join(repeated)}")
+    sales = written(build_billing_fact(billing, clients), "billing_fact")
+    written(build_policy_party_bridge(billing), "policy_party_bridge")
+    details = source["txn_detail"]
+    transactions = written(build_transaction_fact(details, source["txn_header"], policies, products), "transaction_fact")
+    sums = [t.agg(F.count(F.lit(1)), F.sum("CorporateAmount")).first() for t in (details, transactions)]
+    if sums[0] != sums[1]:
+        raise ValueError(f"rows and amount of transaction_fact {tuple(sums[1])} differ from the details {tuple(sums[0])}")
+    report += [key_report(sales, "billing_fact", "ClientKey", clients), key_report(transactions, "transaction_fact", "PolicyKey", policies),
+               key_report(transactions, "transaction_fact", "ProductKey", products)]
+    return spark.createDataFrame(report, KEY_REPORT)
+
+
+def star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the star schema in the shared scratch folder and return the key checks of its tables."""
+    return run_star(spark, source_dir, scratch_path(spark, "star"))
 
 
 def build_dimension(sources: list[DataFrame], natural_key: str, key_name: str,
@@ -177,26 +228,29 @@ def build_transaction_fact(details: DataFrame, headers: DataFrame, policies: Dat
 
     ``policies`` and ``products`` hold an id and its surrogate key. The keys are looked up per
     transaction first, so the details, where one transaction can hold much of the rows, are
-    joined once.
+    joined once. Only the partners of keys that hold much of the rows are repeated.
     """
     known = (headers.select("TransactionId", "PolicyId", "ProductId", "DataSourceInstanceId",
                             date_key("TransactionDate").alias("TransactionDateKey"))
-             .transform(lambda h: hot_key_join(h, policies.withColumnRenamed("PolicyId", "__policy"), "PolicyId", "__policy"))
+             .transform(lambda h: hot_key_join(h, policies.withColumnRenamed("PolicyId", "__policy"), "PolicyId", "__policy",
+                                               hot=heavy_values(headers, "PolicyId")))
              .join(bounded(products), "ProductId", "left")
              .select(F.col("TransactionId").alias("__id"), "PolicyKey", "ProductKey", "TransactionDateKey", "DataSourceInstanceId"))
-    joined = hot_key_join(details, known, "TransactionId", "__id")
+    details = details.select("TransactionDetailId", "TransactionId", "AmountType", "Currency", "Amount", "CorporateAmount")
+    joined = hot_key_join(details, known, "TransactionId", "__id", hot=heavy_values(details, "TransactionId"))
     unknown = {c: F.coalesce(c, F.lit(-1)).cast("bigint").alias(c) for c in ("PolicyKey", "ProductKey", "DataSourceInstanceId")}
     return joined.select("TransactionDetailId", "TransactionId", unknown["PolicyKey"], unknown["ProductKey"],
                          "TransactionDateKey", unknown["DataSourceInstanceId"], "AmountType", "Currency", "Amount",
                          "CorporateAmount")
 
 
+def surrogate_dimension(table: DataFrame, ident: str, key: str) -> DataFrame:
+    """The table's ids other than -1 with a gapless key in their order."""
+    return surrogate_key(table.select(ident).filter(F.col(ident) != -1).distinct(), key, [F.col(ident)])
+
+
 def transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction fact at detail-line grain with policy, product and date keys."""
     source = TableSource(spark, source_dir)
-    keys = {}
-    for table, column, name in (("policy", "PolicyId", "PolicyKey"), ("product", "ProductId", "ProductKey")):
-        ids = source[table].select(column).filter(F.col(column) != -1).distinct()
-        keys[table] = surrogate_key(ids, name, [F.col(column)])
-    details = source["txn_detail"].select("TransactionDetailId", "TransactionId", "AmountType", "Currency", "Amount", "CorporateAmount")
-    return build_transaction_fact(details, source["txn_header"], keys["policy"], keys["product"])
+    return build_transaction_fact(source["txn_detail"], source["txn_header"], surrogate_dimension(source["policy"], "PolicyId", "PolicyKey"),
+                                  surrogate_dimension(source["product"], "ProductId", "ProductKey"))

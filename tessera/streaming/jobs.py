@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.lookups import hot_key_join
+from tessera.operators.lookups import bounded
 from tessera.plans.feeds import conform_feed, multi_country_spec
 from tessera.plans.mappings import Mappings
 from tessera.session import scratch_path
@@ -59,19 +59,28 @@ def run_detail_orphan_stream(spark: SparkSession, detail_path: str, header: Data
                              checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Append detail rows whose non-null TransactionId has no header to a quarantine table.
 
-    The header ids are the static side of a stream–static anti join. One transaction can hold
-    much of a batch, so its rows are spread over several partitions.
+    Each micro-batch is reduced to its distinct transaction ids before it meets the headers, so headers are
+    read once a batch and a transaction with much of the batch is one row of that join. Every batch has
+    its own folder, which a repeated batch replaces; :func:`quarantined_details` reads them all. Batches
+    are numbered by checkpoint, so a new checkpoint folder needs a new sink.
     """
-    details = _read_stream(spark, detail_path, max_files_per_trigger)
-    rows = (details.filter(F.col("TransactionId").isNotNull())
-                   .select("TransactionDetailId", "TransactionId", "Amount", "LoadedAt"))
-    keys = header.select(F.col("TransactionId").alias("__id"))
-    orphans = hot_key_join(rows, keys, "TransactionId", "__id", "left_anti")
-    query = (orphans.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    rows = (_read_stream(spark, detail_path, max_files_per_trigger).filter(F.col("TransactionId").isNotNull())
+            .select("TransactionDetailId", "TransactionId", "Amount", "LoadedAt"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        orphans = batch.select("TransactionId").distinct().join(header.select("TransactionId"), "TransactionId", "left_anti")
+        found = batch.join(bounded(orphans), "TransactionId", "left_semi").select(*batch.columns)
+        found.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def quarantined_details(spark: SparkSession, sink: str) -> DataFrame:
+    """All detail rows that the orphan stream has put aside under ``sink``."""
+    return spark.read.parquet(sink).drop("batch")
+
+
 def run_daily_posting_totals_stream(spark: SparkSession, detail_path: str, sink: str, checkpoint: str,
                                     max_files_per_trigger: int | None = None) -> None:
     """Keep exact amount totals per (PostingDate, Currency) up to date as details arrive.
@@ -121,7 +130,7 @@ def detail_orphan_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     source = TableSource(spark, source_dir)
     sink, ckpt = scratch_path(spark, "orphans"), scratch_path(spark, "orphans-ckpt")
     run_detail_orphan_stream(spark, source.path("txn_detail"), source["txn_header"], sink, ckpt)
-    return spark.read.parquet(sink)
+    return quarantined_details(spark, sink)
 
 
 def daily_posting_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ NAMES = ["policy_key_uniqueness", "policies_per_source", "policy_duplicates_with
          "invoice_document_types", "invoice_party_roles", "invoice_amount_totals", "invoice_date_ranges",
          "invoice_composite_key_match", "transaction_policy_integrity", "policies_without_transactions",
          "detail_quality_report", "transaction_summary_by_policy", "invoice_due_horizon", "detail_load_latency",
-         "invoice_integrity_by_source", "transactions_per_policy", "policy_key_variants"]
+         "invoice_integrity_by_source", "transactions_per_policy", "policy_key_variants", "fanout_heavy_keys"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -67,13 +67,41 @@ def test_backlog_appends_once(spark, odd, tmp_path):
 
 
 def test_star_tables_written(spark, odd, tmp_path):
-    star.run_star(spark, odd, str(tmp_path))
+    report = {(r["TableName"], r["KeyColumn"]): r.asDict() for r in star.run_star(spark, odd, str(tmp_path)).collect()}
     dim = spark.read.parquet(str(tmp_path / "client_dimension"))
     fact = spark.read.parquet(str(tmp_path / "billing_fact"))
     keys = sorted(r[0] for r in dim.select("ClientKey").collect())
     assert keys == list(range(1, len(keys) + 1))
     assert fact.filter(F.col("ClientKey").isNotNull()).join(dim, "ClientKey", "left_anti").count() == 0
     assert spark.read.parquet(str(tmp_path / "policy_party_bridge")).count() > 0
+    details = spark.read.parquet(str(tmp_path / "transaction_fact"))
+    assert sorted(report) == [("billing_fact", "ClientKey"), ("client_dimension", "ClientKey"), ("policy_dimension", "PolicyKey"),
+                              ("product_dimension", "ProductKey"), ("transaction_fact", "PolicyKey"), ("transaction_fact", "ProductKey")]
+    assert all(r["OrphanKeys"] == 0 and (r["RepeatedKeys"] == 0) == ("dimension" in r["TableName"]) for r in report.values())
+    checks = report["transaction_fact", "PolicyKey"]
+    assert checks["Rows"] == spark.read.parquet(f"{odd}/txn_detail.parquet").count()
+    assert checks["UnknownKeys"] == details.filter("PolicyKey = -1").count() > 0
+    assert report["billing_fact", "ClientKey"]["NullKeys"] == fact.filter("ClientKey IS NULL").count()
+
+
+def test_star_fails_on_repeated_keys_and_lost_amounts(spark, odd, tmp_path, monkeypatch):
+    right = star.build_transaction_fact
+    monkeypatch.setattr(star, "build_transaction_fact", lambda *a: right(*a).filter("TransactionDetailId % 2 = 0"))
+    with pytest.raises(ValueError, match="differ"):
+        star.run_star(spark, odd, str(tmp_path / "lost"))
+    monkeypatch.setattr(star, "surrogate_dimension", lambda t, ident, key: t.select(ident, F.lit(1).cast("bigint").alias(key)))
+    with pytest.raises(ValueError, match="policy_dimension"):
+        star.run_star(spark, odd, str(tmp_path / "repeated"))
+    assert not (tmp_path / "repeated" / "billing_fact").exists()
+
+
+def test_key_report_tells_keys_apart(spark):
+    # made-up keys: one repeated, one null, one unknown, one that the dimension lacks
+    fact = spark.createDataFrame([(1,), (1,), (None,), (-1,), (9,)], "k long")
+    dimension = spark.createDataFrame([(1,), (2,), (2,)], "k long")
+    assert tuple(star.key_report(fact, "f", "k", dimension)) == ("f", "k", 5, 1, 1, 1, None)
+    assert tuple(star.key_report(dimension, "d", "k")) == ("d", "k", 3, 0, 0, 0, 1)
+    assert tuple(star.key_report(dimension.limit(0), "d", "k")) == ("d", "k", 0, 0, 0, 0, 0)
 
 
 def test_csv_export_format(spark, tmp_path):

@@ -93,8 +93,22 @@ def test_hot_key_join_equals_plain_join(spark):
                                   [(f"k{i}", f"K{i}") for i in range(0, 400, 2)], "ok string, w string")
     for how in ("left", "inner"):
         got = hot_key_join(big, other, "k", "ok", how)
-        want = big.join(other, big["k"] == other["ok"], how)
-        assert rows_of_spark(got.select("k", "v", "ok", "w")) == rows_of_spark(want.select("k", "v", "ok", "w"))
+        want = rows_of_spark(big.join(other, big["k"] == other["ok"], how).select("k", "v", "ok", "w"))
+        assert rows_of_spark(got.select("k", "v", "ok", "w")) == want
+        for hot in (["hot", "missing"], []):
+            assert rows_of_spark(hot_key_join(big, other, "k", "ok", how, hot=hot).select("k", "v", "ok", "w")) == want
+
+
+def test_heavy_keys_are_complete_and_exact(spark):
+    from tessera.operators.skew import heavy_keys, heavy_values
+    # invented keys: three heavy ones among very many light ones, an empty text and nulls
+    rows = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN 7 WHEN id % 1000 = 1 THEN -1 WHEN id % 3 = 1 THEN NULL ELSE id + 100 END AS k",
+        "CASE WHEN id % 2500 < 3 THEN '' WHEN id % 2500 < 5 THEN 'Rare ' ELSE uuid() END AS t")
+    got = {(r["ColumnName"], r["KeyValue"]): (r["Rows"], round(r["Share"], 6)) for r in heavy_keys(rows, ["k", "t"], 0.0009).collect()}
+    assert got == {("k", "7"): (6000, 0.1), ("k", "-1"): (60, 0.001), ("t", ""): (72, 0.0012)}
+    assert heavy_values(rows, "k", 0.01) == [7]
+    assert heavy_keys(rows.limit(0), ["k"]).count() == 0 and heavy_values(rows.limit(0), "k") == []
 
 
 def test_lookup_large_mapping_path_matches_broadcast_path(spark):

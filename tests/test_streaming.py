@@ -54,7 +54,7 @@ def test_detail_orphan_stream(spark, odd):
     for w in waves[1:]:
         _write_wave(w, landing)
     jobs.run_detail_orphan_stream(spark, landing, header, sink, ckpt, max_files_per_trigger=1)
-    got = spark.read.parquet(sink)
+    got = jobs.quarantined_details(spark, sink)
     want = detail.filter("TransactionId IS NOT NULL").join(header.select("TransactionId"), "TransactionId",
                                                             "left_anti")
     assert rows_of_spark(got.select("TransactionDetailId", "TransactionId", "Amount", "LoadedAt")) == \

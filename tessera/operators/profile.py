@@ -96,9 +96,10 @@ def cardinality_profile(df: DataFrame, table: str, approx: bool = False, rsd: fl
 def value_key(c: Column, dtype) -> Column:
     """An exact text key for a value of any type: equal values (by Spark's grouping
     semantics, so -0.0 = 0.0 and NaN = NaN) give equal keys and different values different
-    keys. Null stays null."""
+    keys. Null stays null. Long texts are replaced by a digest, so that a key stays short however
+    long the value is."""
     if isinstance(dtype, StringType):
-        return c
+        return F.when(F.octet_length(c) > 32, F.md5(c)).otherwise(c)
     if isinstance(dtype, (DoubleType, FloatType)):
         return (c + F.lit(0.0)).cast("string")
     if isinstance(dtype, (ArrayType, MapType, StructType)):

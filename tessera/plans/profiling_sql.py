@@ -50,6 +50,7 @@ REGISTRY_SCHEMA = {
 }
 FEED_TABLES = ["india_billing", "vietnam_billing", "japan_billing", "specialty_billing", "premium_report"]
 NUMERIC = {_L, _I, _F, _M}
+KEY_KINDS = {_S: "text", _L: "number", _I: "number", _D: "date"}
 
 
 def _q(name: str) -> str:
@@ -60,6 +61,11 @@ def _union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# Distinct values (x) of every column that can be a key, with the rows (k) that hold each.
+COLUMN_VALUES_SQL = _union([
+    f"SELECT '{t}' AS t, '{c}' AS c, '{KEY_KINDS[kind]}' AS kind, CAST({_q(c)} AS VARCHAR) AS x, count(*) AS k FROM {t} WHERE {_q(c)} IS NOT NULL GROUP BY {_q(c)}"
+    for t, cols in REGISTRY_SCHEMA.items() for c, kind in cols if kind in KEY_KINDS])
+
 TABLE_OVERVIEW_SQL = _union([f"SELECT '{t}' AS TableName, count(*) AS Rows, CAST({len(cols)} AS INTEGER) AS Columns "
                              f"FROM {t}" for t, cols in REGISTRY_SCHEMA.items()])
 

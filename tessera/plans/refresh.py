@@ -13,8 +13,8 @@ from tessera.functions.columns import col
 from tessera.session import scratch_path
 from tessera.sources.tables import UNREADABLE, TableSource
 
-# Registers of a distinct-count sketch as a power of two: a standard error of about 0.8%.
-SKETCH_SIZE = 14
+# Values that a distinct-count sketch keeps, as a power of two: exact up to there, then a standard error of 1.1%.
+SKETCH_SIZE = 13
 SUMMARY = "ColumnName string, Rows bigint, NullRows bigint, Sketch binary, LoadedDay date"
 
 PROFILE_REFRESH_SQL = " UNION ALL ".join(
@@ -28,7 +28,7 @@ def summarize_batches(rows: DataFrame, day: str = "LoadedDay") -> DataFrame:
     cells = [F.struct(F.lit(c).alias("ColumnName"), col(c).cast("string").alias("value")) for c in rows.columns if c != day]
     return (rows.select(day, F.inline(F.array(*cells))).groupBy("ColumnName", day)
             .agg(F.count(F.lit(1)).alias("Rows"), F.count_if(F.col("value").isNull()).alias("NullRows"),
-                 F.hll_sketch_agg("value", SKETCH_SIZE).alias("Sketch"))
+                 F.theta_sketch_agg("value", SKETCH_SIZE).alias("Sketch"))
             .select("ColumnName", "Rows", "NullRows", "Sketch", day))
 
 
@@ -55,8 +55,7 @@ def refresh_profile(table: DataFrame, state: str, loaded_at: str = "LoadedAt", b
         # the range reaches the scan, the list of days leaves out stored days within it
         since, until = F.lit(new[0]).cast("timestamp_ntz"), F.date_add(F.lit(new[-1]), 1).cast("timestamp_ntz")
         fresh = rows.filter((F.col(loaded_at) >= since) & (F.col(loaded_at) < until) & F.col("LoadedDay").isin(*new))
-        (summarize_batches(fresh).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("LoadedDay").parquet(state))
+        summarize_batches(fresh).write.mode("append").parquet(state)
     return merged_profile(stored_summaries(spark, state))
 
 
@@ -64,7 +63,7 @@ def merged_profile(summaries: DataFrame) -> DataFrame:
     """The profile of all summarized batches; distinct counts are estimates."""
     last = summaries.agg(F.max("LoadedDay").alias("LastLoadedDay"))
     merged = summaries.groupBy("ColumnName").agg(F.sum("Rows").alias("Rows"), F.sum("NullRows").alias("NullRows"),
-                                                 F.hll_sketch_estimate(F.hll_union_agg("Sketch")).alias("DistinctValues"))
+                                                 F.theta_sketch_estimate(F.theta_union_agg("Sketch", SKETCH_SIZE)).alias("DistinctValues"))
     return merged.join(F.broadcast(last), F.lit(True))  # one row
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.common import slices
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
+# A quote opens a value only right after the equals sign; elsewhere it is an ordinary character.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+                   r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+)?)*+)>", re.DOTALL)
 MAY_HIDE = re.compile(r"hidden|style", re.I)
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
 DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?")
@@ -51,24 +52,28 @@ IMPLIED = {
 WIDEST_COLUMN = 60
 
 
-def is_hidden(attributes: str) -> bool:
-    """Whether a tag has the attribute ``hidden`` or an inline style that hides it.
+def hiding(tag: str, attributes: str) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all it holds, and whether its own text is unseen.
 
-    As in browsers, the first of repeated attributes counts, and the last of repeated declarations
-    unless an earlier one is important.
+    The latter is None where the element says nothing, so that it follows its parent; a visible child shows
+    up inside an unseen parent. As in browsers, the first of repeated attributes counts, and the last of
+    repeated declarations unless an earlier one is important. A dialog shows only while it is open.
     """
-    if not MAY_HIDE.search(attributes):
-        return False
+    if tag in INVISIBLE:
+        return True, None
+    if tag != "dialog" and not MAY_HIDE.search(attributes):
+        return False, None
     values: dict[str, str] = {}
     for name, *value in ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), "".join(value))
-    if "hidden" in values:
-        return True
+    if "hidden" in values or (tag == "dialog" and "open" not in values):
+        return True, None
     style: dict[str, tuple[bool, str]] = {}
     for name, value, important in DECLARATION.findall(unescape(values.get("style", "")).lower()):
         if important or not style.get(name, (False,))[0]:
             style[name] = bool(important), value
-    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+    unseen = {"hidden": True, "collapse": True, "visible": False, "initial": False}.get(style.get("visibility", (False, ""))[1])
+    return style.get("display", (False, ""))[1] == "none", unseen
 
 
 class Canvas:
@@ -143,8 +148,9 @@ class Page:
     """Tree builder and renderer of one page."""
 
     def __init__(self):
-        self.open: list[tuple[str, bool]] = []  # tag, hidden
+        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, text around it unseen
         self.hidden = 0
+        self.unseen = False
         self.canvases = [Canvas()]
         self.tables: list[Table] = []
         self.spans: list[tuple[int, int]] = []
@@ -174,8 +180,10 @@ class Page:
                 elif tag == "hr":
                     canvas.end_line(2)
             return
-        hides = tag in INVISIBLE or is_hidden(attributes)
-        self.open.append((tag, hides))
+        hides, unseen = hiding(tag, attributes)
+        self.open.append((tag, hides, self.unseen))
+        if unseen is not None:
+            self.unseen = unseen
         self.hidden += hides
         self.paragraphs += tag == "p"
         self.pre += tag == "pre"
@@ -215,7 +223,7 @@ class Page:
             self.close_top()
 
     def close_top(self) -> None:
-        tag, hides = self.open.pop()
+        tag, hides, self.unseen = self.open.pop()
         visible = not self.hidden
         self.hidden -= hides
         self.paragraphs -= tag == "p"
@@ -244,7 +252,7 @@ class Page:
     def text(self, raw: str) -> None:
         if self.open and self.open[-1][0] == "head" and not raw.isspace():
             self.close_top()
-        if not self.hidden:
+        if not self.hidden and not self.unseen:
             self.canvases[-1].write(unescape(raw) if "&" in raw else raw, bool(self.pre))
 
 
@@ -261,14 +269,14 @@ def visible_text(html: str | None) -> str:
         if token.start() > at:
             page.text(html[at : token.start()])
         at = token.end()
-        name = token[2] or token[5]
+        name = token[2]
         if name is None:
             continue
         tag = name.lower()
-        if token[1] or token[4]:
+        if token[1]:
             page.end(tag)
             continue
-        page.start(tag, token[3] or token[6] or "")
+        page.start(tag, token[3])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             stop = end.start() if end else size

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import code_points, mix, text_chunks
@@ -64,7 +64,7 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Language names, the bit-sliced slots, and each language's false-positive rate.
+    """Language names, the bit-sliced slots, each language's false-positive rate, and the commonest language.
 
     ``slots`` has one row of 64-bit words per 64 languages.
     """
@@ -72,9 +72,10 @@ class LanguageFilter:
     names: list[str]
     slots: np.ndarray
     false_rate: np.ndarray
+    commonest: int = 0
 
     @classmethod
-    def build(cls, members: dict[str, np.ndarray]) -> LanguageFilter:
+    def build(cls, members: dict[str, np.ndarray], commonest: str | None = None) -> LanguageFilter:
         """Insert each language's n-gram hashes; the filter has 16 slots or more per n-gram."""
         names = sorted(members)
         most = max([64, *(len(m) for m in members.values())])
@@ -83,7 +84,7 @@ class LanguageFilter:
             for at in cls.probes(members[name], slots.shape[1]):
                 slots[bit // WORD_BITS, at] |= np.uint64(1) << np.uint64(bit % WORD_BITS)
         fill = np.array([cls.bit(slots, b).mean() for b in range(len(names))])
-        return cls(names, slots, fill**PROBES)
+        return cls(names, slots, fill**PROBES, names.index(commonest) if commonest else 0)
 
     @staticmethod
     def probes(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -104,7 +105,10 @@ class LanguageFilter:
         return found
 
     def decide(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and score per text; ``und`` and 0 where there is no letter."""
+        """Language and score per text; ``und`` and 0 where there is no letter.
+
+        Letters that no language knows give the commonest language with score 0, and equal counts the first by name.
+        """
         hashes, owner, letters = grams(texts)
         if not self.names:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
@@ -113,7 +117,7 @@ class LanguageFilter:
         counts = np.stack([np.bincount(owner, self.bit(masks, b), len(texts))
                            for b in range(len(self.names))], 1)
         true = np.clip((counts / total[:, None] - self.false_rate) / (1 - self.false_rate), 0, 1)
-        best = true.argmax(1)
+        best = np.where(true.any(1), true.argmax(1), self.commonest)
         names = [self.names[b] if n else UNKNOWN for b, n in zip(best, letters, strict=True)]
         share = true[np.arange(len(texts)), best] / np.maximum(true.sum(1), 1e-9)
         return names, np.where(letters > 0, np.clip(share, 0, 1), 0.0)
@@ -128,13 +132,12 @@ def fit_languages(documents: DataFrame, training: Column, per_language: int = 20
     """
     known = documents.filter(training & F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     ids = known.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"))
-    names = [r[0] for r in ids.select("lang").distinct().collect()]
-    if not names:
+    texts = {r["lang"]: r["count"] for r in ids.groupBy("lang").count().collect()}
+    if not texts:
         return LanguageFilter.build({})
-    picks = [ids.filter(F.col("lang") == n).orderBy(F.xxhash64("id"), "id").limit(per_language) for n in sorted(names)]
-    chosen = picks[0]
-    for more in picks[1:]:
-        chosen = chosen.unionByName(more)
+    # each task passes on its first ids of a language only, so a common one is not sorted as a whole
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = ids.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= per_language).drop("turn")
     sample = (known.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
               .join(F.broadcast(chosen), "id").select("lang", "text"))
 
@@ -155,7 +158,7 @@ def fit_languages(documents: DataFrame, training: Column, per_language: int = 20
     top = rows.groupby("gram")["share"].transform("max")
     rows = rows[rows["share"] * 10 >= top].sort_values(["lang", "share", "gram"], ascending=[True, False, True])
     return LanguageFilter.build({n: rows[rows["lang"] == n]["gram"].to_numpy(np.int64)[:max_grams].view(np.uint64)
-                                 for n in names})
+                                 for n in texts}, min(texts, key=lambda n: (-texts[n], n)))
 
 
 def identify_language(documents: DataFrame, model: LanguageFilter, text_column: str = "text",

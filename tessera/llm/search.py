@@ -33,7 +33,7 @@ HASHES = 5
 BITS_PER_ENTRY = 12
 # A word is entered again if it occurs at least so often; further occurrences hardly raise a score.
 LEVELS = (1, 2, 3, 4, 5, 6, 8, 10, 13, 17, 24, 40, 80, 200, 1000)
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 1_000_000
 QUERIES_AT_ONCE = 500
 SCALE = 1_000_000_000
 # Documents scored first for each one wanted; the k-th best of them is what all others must reach.
@@ -190,7 +190,7 @@ def candidates(index: DataFrame, queries: Queries, least: Sequence[int], best: i
 
 def scored(documents: DataFrame, queries: Queries, wanted: DataFrame) -> DataFrame:
     """Exact scores above 0 of the wanted pairs, from the whole texts: (``query``, ``id``, ``score``)."""
-    grouped = wanted.groupBy("id").agg(F.collect_set("query").alias("queries"))
+    grouped = wanted.groupBy("id").agg(F.collect_set("query").alias("queries")).checkpoint(eager=True)
     id_type = documents.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,30 @@ def test_stages(spark):
     assert {r["doc_id"] for r in packed} == set(got)
 
 
+def test_missing_languages_are_filled_in(spark):
+    # made-up rows in two languages, two of them without a given one
+    texts = [(i, "the cat sat on the mat", "en") for i in range(6)] + [(i, "der hund lag unter dem tisch", "de") for i in range(6, 12)]
+    given = [*texts, (20, "the mat and the cat", None), (21, "dem hund", None), (22, "99", "en")]
+    documents = spark.createDataFrame([(*r, None, 0) for r in given], SCHEMA)
+    got = {r["doc_id"]: r["lang"] for r in pipeline.known_language(spark, documents, "").collect()}
+    assert got == {i: lang for i, _, lang in texts} | {20: "en", 21: "de"}
+
+
+def test_run_applies_all_stages(spark, tmp_path):
+    spark.createDataFrame(rows(), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == {2, 5, 6, 7, None}
+    assert all(sum(r["length"] for r in packed if r["doc_id"] == i) == next(r["doc_tokens"] for r in packed if r["doc_id"] == i)
+               for i in (2, 5, 6, 7))
+
+
+def test_a_near_copy_does_not_take_another_document_along(spark):
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = [(1, text), (5, text + " end"), (5, "quite another text with this id"), (9, text + " stop")]  # made-up rows that share an id
+    documents = spark.createDataFrame([(i, t, "en", None, 0) for i, t in rows], SCHEMA)
+    assert {(r["doc_id"], r["text"]) for r in pipeline.without_near_copies(spark, documents, "").collect()} == set(rows[:3])
+
+
 def test_stages_on_an_empty_table(spark):
     documents = spark.createDataFrame([], SCHEMA)
     for _, stage in pipeline.STAGES:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -54,6 +55,24 @@ def test_more_languages_than_a_word_has_bits(spark):
     assert model.decide([t for _, t, _ in texts])[0] == [name for _, _, name in texts]
 
 
+def test_filter_holds_every_gram_and_few_others():
+    rng = np.random.default_rng(5)
+    members = {f"l{n:02}": rng.integers(0, 1 << 63, 3000).astype(np.uint64) for n in range(70)}
+    model = language.LanguageFilter.build(members)
+    others = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    for n, name in enumerate(sorted(members)):
+        assert model.bit(model.languages(members[name]), n).all()
+        assert abs(model.bit(model.languages(others), n).mean() - model.false_rate[n]) < 0.003
+
+
+def test_texts_without_known_grams_get_the_commonest_language(spark):
+    # made-up rows: more texts of the second language, and a text whose letters no language has
+    rows = [(i, f"alpha beta gamma {i}", "aa") for i in range(3)] + [(i, f"zeta rho omega {i}", "zz") for i in range(3, 9)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    names, scores = model.decide(["日 本", "x", "alpha", "12"])
+    assert names == ["zz", "zz", "aa", "und"] and scores.tolist()[:2] == [0, 0] and scores[2] > 0.9
+
+
 def test_odd_rows(spark):
     odd = spark.createDataFrame([(i, t, 0.5, "xx") for i, t in [*ODD, ODD[0]]], "doc_id long, text string, score double, lang string")
     model = language.LanguageFilter.build({"aa": language.grams(["one line only"])[0], "bb": language.grams(["etwas ganz anderes"])[0]})
@@ -106,6 +125,27 @@ def test_only_hidden_elements_are_left_out(attributes, shown):
     assert visible_text(f"<div {attributes}>inside</div> after") == ("inside\nafter" if shown else "after")
 
 
+def test_quotes_in_tags_hide_no_text():
+    page = "<a href=/x title=Bob's>Bob</a> says <b>this is kept</b> and it's back <i>end</i>"
+    assert visible_text(page) == "Bob says this is kept and it's back end"
+    rng = random.Random(12)
+    parts = ["a", "b=1", "c=it's", 'd="x > y"', "e='<b>'", 'f=5"', "g = 'q'", "h=\"it's\"", "/", "i=a=b'c", "disabled"]
+    for _ in range(500):  # made-up tags; the standard library's parser tells where each ends
+        html = "".join(f"<p {' '.join(rng.sample(parts, rng.randrange(5)))}>text{n}'\"</p>" for n in range(4))
+        seen = []
+        parser = HTMLParser()
+        parser.handle_data = seen.append
+        parser.feed(html)
+        parser.close()
+        assert visible_text(html).split() == "\n".join(seen).split()
+
+
+def test_visible_children_and_dialogs():
+    page = """a<div style="visibility:hidden">no<p style="visibility: visible">yes<b> too</b></p>no</div>b
+    <dialog>closed</dialog><dialog open>open</dialog><div style="display:none">no<p style="visibility:visible">no</p></div>"""
+    assert visible_text(page).split() == ["a", "yes", "too", "b", "open"]
+
+
 def test_broken_pages(spark):
     pages = [(1, None), (2, ""), (3, "<"), (4, "<div>" * 50_000 + "deep"), (5, "</td></table><td>x"), (6, "<script>x"), (7, '<a b="x')]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect()}

@@ -17,15 +17,17 @@ from tessera.session import scratch_path
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter.
+    """Fill in missing languages, and drop documents without a recognisable one.
 
-    Where no language can be learned from the documents, all of them stay.
+    The latter are null texts and texts without a letter. Given languages stay. Where no language can be
+    learned from the documents, all of them stay as they are.
     """
     model = language.fit_languages(documents, fold("doc_id", 3) != 1)
     if not model.names:
         return documents
     found = language.identify_language(documents, model, lang_name="__lang", score_name="__score")
-    return found.filter(F.col("__lang") != language.UNKNOWN).select(documents.columns)
+    return (found.filter(F.col("__lang") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "__lang"))
+            .select(documents.columns))
 
 
 def without_exact_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +39,12 @@ def without_exact_copies(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies; rows without an id stay."""
-    dropped = simhash.near_duplicates(documents).filter("doc_id IS NOT NULL AND NOT kept").select("doc_id").distinct()
+    """Keep the first document of every group of near copies.
+
+    Rows without an id stay, and so do rows that share an id with a document that stays.
+    """
+    found = simhash.near_duplicates(documents).filter("doc_id IS NOT NULL")
+    dropped = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("NOT kept").select("doc_id")
     return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
 

@@ -10,8 +10,8 @@ per merge ``(u, v) -> w``, in order:
 
 Gadgets are kept as differences with their step number instead of copied arc tables, so 50,000
 merges take a few megabytes. The finished automaton accepts exactly one token sequence for any
-byte string. Encoding walks a word once and keeps the one accepted token that ends at each byte;
-decoding emits the bytes that label each arc.
+byte string. Encoding follows the longest arcs and steps back where none is left, until it has that
+sequence; decoding emits the bytes that label each arc.
 """
 
 from __future__ import annotations

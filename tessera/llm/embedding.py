@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 LEAF = 256
 LEAF_LIMIT = 1024
 BLOCK = 1024
-# An audit takes as many vectors as should hold this many links, within these bounds.
+# An audit goes on until it has met this many links or searched for every vector, in blocks of so many vectors.
 AUDIT_LINKS = 500
 AUDIT_VECTORS = (200, 10_000)
 # Share of linked vectors that may change their component in the last round.
@@ -148,13 +148,31 @@ def mark_beyond(graph: DataFrame, components: DataFrame) -> DataFrame:
         "id", "other", "similarity", (F.coalesce("here", "id") != F.coalesce("there", "other")).alias("beyond"))
 
 
-def audit(entries: DataFrame, size: int, seed: int, threshold: float) -> tuple[float, DataFrame]:
-    """Share of the links of ``size`` vectors that lie inside a component, and links that do not.
+def audit(entries: DataFrame, size: int, seed: int, threshold: float) -> tuple[float, DataFrame | None]:
+    """Share of the links of some vectors that lie inside a component, and links that do not.
 
-    The vectors are compared with all others. Of the links that lead out of a component, each
-    vector's strongest per batch is returned.
+    Vectors are drawn by hash, ``size`` of them first, until they have ``AUDIT_LINKS`` links or all have been
+    drawn, so a table with few links is searched as a whole and never passes without evidence.
+    """
+    turn = F.xxhash64("id", F.lit(seed))
+    left, links, lost, leaving = entries.withColumn("turn", turn), 0, 0, None
+    while links < AUDIT_LINKS:
+        picked = left.select("id", "component", "vector", "turn").orderBy("turn", "id").limit(size).toPandas()
+        if picked.empty:
+            break
+        met, missed, found = searched_links(entries, picked, threshold)
+        links, lost = links + met, lost + missed
+        leaving = found if leaving is None else leaving.unionByName(found)
+        last, size = picked.iloc[-1], AUDIT_VECTORS[1]
+        left = left.filter((F.col("turn") > int(last["turn"])) | ((F.col("turn") == int(last["turn"])) & (F.col("id") > int(last["id"]))))
+    return 1 - lost / (links or 1), leaving
+
+
+def searched_links(entries: DataFrame, picked: pd.DataFrame, threshold: float) -> tuple[int, int, DataFrame]:
+    """Compare a bounded number of vectors with all: their links, how many leave a component, and those.
+
+    Of the links that lead out of a component, each vector's strongest per batch is returned.
     """
-    picked = entries.select("id", "component", "vector").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).toPandas()
     known = {n: (part["id"].to_numpy(), part["component"].to_numpy(), unit_rows(part["vector"]))
              for n, part in picked.groupby(picked["vector"].map(len))}
 
@@ -174,7 +192,7 @@ def audit(entries: DataFrame, size: int, seed: int, threshold: float) -> tuple[f
     found = (entries.select("id", "component", "vector").mapInPandas(search, f"{LINKS}, links long, lost long")
              .checkpoint(eager=True))
     links, lost = found.agg(F.sum("links"), F.sum("lost")).first()
-    return 1 - (lost or 0) / (links or 1), found.filter("beyond").select("id", "other", "similarity", "beyond")
+    return links or 0, lost or 0, found.filter("beyond").select("id", "other", "similarity", "beyond")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -237,8 +255,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, neighbours: int
             continue
         size = min(max(AUDIT_LINKS * total // max(linked, 1), AUDIT_VECTORS[0]), AUDIT_VECTORS[1])
         recall, lost = audit(with_components(entries, components), size, seed, threshold)
-        log.info("neighbour graph: recall %.3f among %d vectors", recall, size)
-        if recall >= least_recall:
+        log.info("neighbour graph: recall %.3f", recall)
+        if recall >= least_recall or lost is None:
             break
         graph = graph.unionByName(lost)
     members = entries.join(components, entries["id"] == components["node"]).select("id", "copies", "vector", "component")

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from tessera.llm import embedding, exact, passages, simhash
 
@@ -140,6 +141,30 @@ def test_tight_groups_of_vectors_link_with_each_other(spark):
     assert {(r["n_links"], r["component_id"]) for r in got} == {(59, 0)} and sum(r["kept"] for r in got) == 1
 
 
+def test_an_audit_finds_the_only_link(spark):
+    # invented vectors, all at right angles but for one pair, which lies in two components
+    rows = np.eye(600, 600)
+    rows[599] = 0.95 * rows[1] + 0.3 * rows[599]
+    entries = spark.createDataFrame([(i, i, r.tolist()) for i, r in enumerate(rows)], "id long, component long, vector array<float>")
+    for seed in range(3):
+        recall, lost = embedding.audit(entries, 20, seed, 0.9)
+        assert recall == 0 and {frozenset((r["id"], r["other"])) for r in lost.collect()} == {frozenset((1, 599))}
+
+
+def plain_fingerprint(text, size):
+    found = re.findall("[^\x20\x09-\x0D]+", "".join(c.lower() if c < "\x80" else c for c in text or ""))
+    runs = [found[i : i + size] for i in range(max(1, len(found) - size + 1))] if found else []
+    hashes = [xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_equal_plain_ones():
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice(["A", "b", "É", "c\x85d", "e\nf", " "]) for _ in range(rng.randrange(12))) for _ in range(400)]
+    for text in [*texts, None, "", "one", "one two"]:
+        assert simhash.fingerprint(text) == plain_fingerprint(text, 3)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     for found in (exact.find_copies(none), simhash.near_duplicates(none), passages.remove_repeats(none),

@@ -35,11 +35,11 @@ def test_marginals_equal_enumeration():
     assert np.allclose(got, want) and np.allclose(counts, pairs)
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.95)])
-def test_held_out_accuracy(spark, sf001, job, label, least):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    rows = job(spark, sf001).filter("held_out").join(labels, "doc_id")
-    assert rows.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
+@pytest.mark.parametrize(("job", "label", "found", "false"), [(queries.toxicity_scores, "toxic", 0.6, 0.02), (queries.quality_scores, "quality", 0.95, 0.1)])
+def test_held_out_documents(spark, sf001, job, label, found, false):
+    rows = job(spark, sf001).filter("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    shares = {r[0]: r[1] for r in rows.groupBy(label).agg(F.avg("predicted")).collect()}
+    assert shares[1] >= found and shares[0] <= false, shares
 
 
 def test_languages_held_out(spark, sf001):

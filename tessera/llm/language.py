@@ -179,6 +179,7 @@ def identify_language(documents: DataFrame, model: LanguageFilter, text_column:
                 scores.append(score)
             yield pd.DataFrame({"name": names, "score": np.concatenate([*scores, np.zeros(0)])})
 
-    guess = F.pandas_udf(run, "name string, score double")
+    # otherwise a filter on the language would run the model a second time
+    guess = F.pandas_udf(run, "name string, score double").asNondeterministic()
     return (documents.withColumn("__guess", guess(F.col(text_column)))
             .withColumns({lang_name: F.col("__guess.name"), score_name: F.col("__guess.score")}).drop("__guess"))

@@ -1,13 +1,14 @@
-"""Foreign keys that no schema declares, found by the values that columns share.
+"""Keys that no schema declares: foreign keys found by shared values, and the smallest unique column sets.
 
-Comparing all values of every two columns would be far too much. A sample of each column's distinct values,
-chosen by hash, is looked up in all columns first. That settles which pairs can reach the wanted share, and
-only those are compared in full.
+Comparing all values of every two columns, or counting every set of columns, would be far too much. A sample
+of values chosen by hash settles most cases first, and only what it leaves open is checked in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import combinations
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ KINDS = {StringType: "text", LongType: "number", IntegerType: "number", ShortTyp
 SAMPLE = 2048
 # How far below the wanted share a sample may stay: six standard deviations at the sample's size.
 MARGIN = 0.03
+# Rows looked at to rule out column sets, and how far an estimated distinct count may be off.
+SAMPLE_ROWS = 1_000_000
+SLACK = 1.4
 
 FOREIGN_KEY_CANDIDATES_SQL = f"""
 WITH v AS ({COLUMN_VALUES_SQL}),
@@ -81,3 +85,56 @@ def contained_columns(tables: Mapping[str, DataFrame], share: float = 0.95, leas
 def foreign_key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column pairs of all registry tables whose values are contained to 95% or more."""
     return contained_columns(registry(spark, source_dir, required=True))
+
+
+def unique_sets(table: DataFrame, most_columns: int = 3) -> tuple[list[tuple[str, ...]], int]:
+    """The smallest column sets whose values tell all different rows apart, and the number of different rows.
+
+    Repeated rows count once. A column with a null is part of no key, nor is one of amounts, times or lists.
+    No set contains another one. An empty table has no keys.
+    """
+    names = [f.name for f in table.schema.fields if type(f.dataType) in KINDS]
+    if not names:
+        return [], 0
+    path = scratch_path(table.sparkSession, "key-columns")
+    whole = [col(c) for c in table.columns]
+    (table.select(*[col(n).alias(f"c{i}") for i, n in enumerate(names)], F.xxhash64(*whole).alias("row"), F.hash(*whole).alias("row2"))
+     .distinct().write.parquet(path))
+    rows = table.sparkSession.read.parquet(path)
+    held = rows.agg(F.count(F.lit(1)).alias("rows"), *[F.count(f"c{i}").alias(f"n{i}") for i in range(len(names))],
+                    *[F.approx_count_distinct(f"c{i}").alias(f"d{i}") for i in range(len(names))]).first()
+    total = held["rows"]
+    values = {f"c{i}": held[f"d{i}"] * SLACK for i in range(len(names)) if total and held[f"n{i}"] == total}
+    keys: list[tuple[str, ...]] = []
+    for size in range(1, most_columns + 1):
+        sets = [s for s in combinations(values, size)
+                if prod(values[c] for c in s) >= total and not any(set(k) <= set(s) for k in keys)]
+        keys += [s for s in not_ruled_out(rows, sets, values, total) if rows.groupBy(*s).count().filter("count > 1").isEmpty()]
+    return [tuple(names[int(c[1:])] for c in key) for key in keys], total
+
+
+def not_ruled_out(rows: DataFrame, sets: list[tuple[str, ...]], values: Mapping[str, float], total: int) -> list[tuple[str, ...]]:
+    """The column sets without a repeated value in a sample.
+
+    A set's sample holds all rows of some values of its most varied column, so rows that agree on the set are
+    in it together.
+    """
+    if not sets:
+        return []
+    every = F.lit(max(1, total // SAMPLE_ROWS))
+    tests = [F.when(F.pmod(F.xxhash64(max(s, key=values.get)), every) == 0,
+                    F.struct(F.lit(n).alias("set"), F.xxhash64(*s).alias("value"), F.hash(*s).alias("value2")))
+             for n, s in enumerate(sets)]
+    repeated = (rows.select(F.explode(F.array(*tests)).alias("test")).filter("test IS NOT NULL")
+                .groupBy("test").count().filter("count > 1").select("test.set").distinct())  # a number per set at most
+    out = {r["set"] for r in repeated.collect()}
+    return [s for n, s in enumerate(sets) if n not in out]
+
+
+def minimal_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All smallest unique sets of up to three columns of every registry table, repeated rows counted once."""
+    found = []
+    for name, table in registry(spark, source_dir, required=True).items():
+        keys, total = unique_sets(table)
+        found += [(name, ", ".join(key), len(key), total) for key in keys]
+    return spark.createDataFrame(found, "TableName string, KeyColumns string, ColumnCount int, DifferentRows long")

@@ -1,10 +1,12 @@
-"""Foreign-key discovery against all column pairs, and profiles refreshed batch by batch."""
+"""Key discovery against all column pairs and sets, and profiles refreshed batch by batch."""
+
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import discovery, refresh
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import TABLES, assert_same_rows, duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -23,6 +25,41 @@ def test_samples_settle_only_what_they_can(spark, monkeypatch):
     assert got == {("a", "big"): (3840, 0.96, True)}
 
 
+def smallest_keys(con, table):
+    """Every column set of up to three columns, counted one by one."""
+    kinds = ("VARCHAR", "BIGINT", "INTEGER", "SMALLINT", "DATE")
+    names = [r[0] for r in con.sql(f"DESCRIBE {table}").fetchall() if r[1] in kinds]
+    con.execute(f"CREATE OR REPLACE TEMP TABLE different AS SELECT DISTINCT * FROM {table}")
+    total = con.sql("SELECT count(*) FROM different").fetchall()[0][0]
+    names = [n for n in names if total and con.sql(f'SELECT count("{n}") FROM different').fetchall()[0][0] == total]
+    keys = []
+    for size in (1, 2, 3):
+        for chosen in combinations(names, size):
+            listed = ", ".join(f'"{n}"' for n in chosen)
+            if not any(set(k) <= set(chosen) for k in keys) and con.sql(
+                    f"SELECT count(*) FROM (SELECT DISTINCT {listed} FROM different)").fetchall()[0][0] == total:
+                keys.append(chosen)
+    return {(table, ", ".join(k), len(k), total) for k in keys}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_smallest_keys_equal_counting_every_set(spark, request, which):
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    want = set().union(*(smallest_keys(con, t) for t in TABLES))
+    assert want and {tuple(r) for r in discovery.minimal_keys(spark, base).collect()} == want
+
+
+def test_keys_that_a_sample_cannot_rule_out(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "SAMPLE_ROWS", 50)
+    # invented rows: 'a' with 'b' is a key, 'c' repeats once, 'd' has a null; one row is there twice
+    rows = spark.range(5_000).selectExpr("id % 100 AS a", "id div 100 AS b", "greatest(id, 1) AS c", "nullif(id, 7) AS d", "id / 2 AS e")
+    keys, total = discovery.unique_sets(rows.unionByName(rows.limit(1)))
+    assert total == 5_000 and set(keys) == {("a", "b"), ("a", "c"), }
+    assert discovery.unique_sets(rows.limit(0)) == ([], 0)
+    assert discovery.unique_sets(rows.select("e")) == ([], 0)
+
+
 def summary(profile):
     return {r["ColumnName"]: (r["Rows"], r["NullRows"], r["LastLoadedDay"]) for r in profile.collect()}, {r["ColumnName"]: r["DistinctValues"] for r in profile.collect()}
 

@@ -22,7 +22,8 @@ from tessera.operators.shape import union_same
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType, DecimalType, FloatType, ShortType)
 DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
-
+# Columns whose distinct values one task holds together: fewer take less memory, more make fewer tasks.
+COLUMNS_AT_ONCE = 2
 
 
 def _per_column(one: DataFrame, table: str, fields: list[str], struct_fields: Mapping[str, str],
@@ -107,33 +108,44 @@ def value_key(c: Column, dtype) -> Column:
     return c.cast("string")
 
 
+def column_cells(df: DataFrame, cells: Sequence[Column]) -> list[DataFrame]:
+    """Every row's ``cells`` (one struct per column) as rows of their own, ``COLUMNS_AT_ONCE`` columns a frame.
+
+    Grouping by value keeps all distinct values of a task in memory. Each frame reads its own
+    columns only, so a task holds those of a few columns, however wide the table is.
+    """
+    return [df.select(F.inline(F.array(*cells[i:i + COLUMNS_AT_ONCE]))) for i in range(0, len(cells), COLUMNS_AT_ONCE)]
+
+
 def cardinality_profiles(tables: Mapping[str, DataFrame], approx: bool = False, rsd: float = 0.015) -> DataFrame:
     """Cardinality profile of many tables in one job (exact or estimated).
 
-    Every row of every table becomes (table, column, value key) records; an exact profile
-    reduces them to distinct keys per column and counts those, two shuffles for the whole
-    registry, with both steps combining map-side. The estimated profile keeps one
-    HyperLogLog++ sketch per column instead of the distinct keys.
+    Every row of every table becomes (column, value key) records; an exact profile reduces
+    them to distinct keys per column and counts those, two shuffles for the whole registry,
+    with both steps combining map-side and a few columns of a table to each task. The
+    estimated profile keeps one HyperLogLog++ sketch per column instead of the distinct keys.
     """
-    longs = []
-    for name, df in tables.items():
-        if approx:
-            # The sketch only needs a well-mixed 64-bit value per cell, not the value itself.
-            recs = [F.struct(F.lit(f.name).alias("ColumnName"),
-                             F.when(col(f.name).isNotNull(), F.xxhash64(col(f.name))).alias("v"))
-                    for f in df.schema.fields]
-        else:
-            recs = [F.struct(F.lit(f.name).alias("ColumnName"), value_key(col(f.name), f.dataType).alias("v"))
-                    for f in df.schema.fields]
-        longs.append(df.select(F.lit(name).alias("TableName"), F.inline(F.array(*recs))))
-    long = union_same(longs)
     if approx:
+        # The sketch only needs a well-mixed 64-bit value per cell, not the value itself.
+        long = union_same([
+            df.select(F.lit(name).alias("TableName"), F.inline(F.array(*[
+                F.struct(F.lit(c).alias("ColumnName"), F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias("v"))
+                for c in df.columns])))
+            for name, df in tables.items()])
         per_col = long.groupBy("TableName", "ColumnName").agg(
             F.count(F.lit(1)).alias("Rows"), F.approx_count_distinct("v", rsd).alias("DistinctValues"))
     else:
-        per_value = long.groupBy("TableName", "ColumnName", "v").agg(F.count(F.lit(1)).alias("__n"))
-        per_col = per_value.groupBy("TableName", "ColumnName").agg(
-            F.sum("__n").alias("Rows"), F.count("v").alias("DistinctValues"))
+        # A column's number takes far less room beside each value than its two names.
+        columns, parts = [], []
+        for name, df in tables.items():
+            parts += column_cells(df, [F.struct(F.lit(i).alias("__c"), value_key(col(f.name), f.dataType).alias("v"))
+                                       for i, f in enumerate(df.schema.fields, len(columns))])
+            columns += [F.struct(F.lit(name).alias("TableName"), F.lit(c).alias("ColumnName")) for c in df.columns]
+        long = union_same(parts)
+        per_value = long.groupBy("__c", "v").agg(F.count(F.lit(1)).alias("__n"))
+        per_col = (per_value.groupBy("__c").agg(F.sum("__n").alias("Rows"), F.count("v").alias("DistinctValues"))
+                   .select(F.get(F.array(*columns), F.col("__c")).alias("__t"), "Rows", "DistinctValues")
+                   .select("__t.*", "Rows", "DistinctValues"))
     ratio = F.col("DistinctValues") / F.col("Rows")
     return per_col.select("TableName", "ColumnName", F.col("Rows").cast("bigint").alias("Rows"),
                           F.col("DistinctValues").cast("bigint").alias("DistinctValues"), ratio.alias("Ratio"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, ShortType, StringType
 
 from tessera.functions.columns import col
-from tessera.operators.profile import value_key
+from tessera.operators.profile import column_cells, value_key
 from tessera.operators.shape import union_same
 from tessera.plans.profiling import registry
 from tessera.plans.profiling_sql import COLUMN_VALUES_SQL
@@ -47,8 +47,7 @@ def column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = [F.struct(F.struct(F.lit(name).alias("table"), F.lit(f.name).alias("name")).alias("column"), F.lit(kind).alias("kind"),
                           value_key(col(f.name), f.dataType).alias("value"))
                  for f in table.schema.fields if (kind := KINDS.get(type(f.dataType)))]
-        if cells:
-            parts.append(table.select(F.inline(F.array(*cells))))
+        parts += column_cells(table, cells)
     return union_same(parts).filter("value IS NOT NULL").groupBy("column", "kind", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 

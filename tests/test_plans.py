@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tessera.plans import audits, billing, feeds, profiling, star
+from tessera.operators.profile import cardinality_profiles
+from tessera.plans import audits, billing, discovery, feeds, profiling, star
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF",
                 "MapInArrow")
@@ -34,6 +35,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert all("LoadedAt" not in s for s in schemas)
 
 
+@pytest.mark.parametrize("job", [cardinality_profiles, discovery.column_values], ids=lambda j: j.__name__)
+def test_a_task_holds_distinct_values_of_few_columns(spark, tmp_path, job):
+    names = list("abcdefg")
+    spark.range(50).selectExpr(*[f"id % {i + 2} AS {c}" for i, c in enumerate(names)]).write.parquet(f"{tmp_path}/wide")
+    found = job({"wide": spark.read.parquet(f"{tmp_path}/wide")})
+    read = [re.findall(r"(\w+):", s) for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(found))]
+    assert sorted(c for r in read for c in r) == names
+    assert max(len(r) for r in read) <= 2
+    if job is cardinality_profiles:
+        assert {r["ColumnName"]: (r["Rows"], r["DistinctValues"]) for r in found.collect()} == {
+            c: (50, i + 2) for i, c in enumerate(names)}
+    else:
+        assert {(r["column"]["name"], r["value"]) for r in found.collect()} == {
+            (c, str(v)) for i, c in enumerate(names) for v in range(i + 2)}
+
+
 def test_feed_filters_reach_the_scan(spark, sf001):
     text = plan_text(feeds.india_billing_silver(spark, sf001))
     assert "PushedFilters: [IsNotNull(department), Not(EqualTo(department,EB))]" in text

billing_fact: keep only the columns of the star schema in the billing checkpoint

Symptom: billing_fact used 1,183 CPU seconds per GB of input, most of it on the JVM.
Evidence: consolidated billing was checkpointed with all 33 columns and read back four times (clients, two passes for frequent clients, fact), although the star tables use 14 of them.
Fix: the 14 columns are selected before the checkpoint, so the other columns are neither derived, written nor read back; star_schema_refresh shares this. Rows and results are unchanged.
Effect: at 1 GB of input CPU 966 -> 694 s, shuffle 0.47 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1934 -> 1468 s, shuffle 2.63 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.47 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 874 -> 740 s, shuffle 0.47 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -23,6 +23,8 @@ KEY_REPORT = ("TableName string, KeyColumn string, Rows bigint, NullKeys bigint,
               "RepeatedKeys bigint")
 FACT_COPIED = ["DataSource", "InvoicePolicyNumber", "SystemProductId", "Globs", "InsurerMapping",
                "RevenueCountry", "TransactionType", "PremiumUsd", "BrokerageUsd"]
+# What the client dimension, the billing fact and the policy-party bridge take from consolidated billing.
+STAR_COLUMNS = ["ClientId", "ClientName", "InvoiceDate", "InceptionDate", "ExpiryDate", *FACT_COPIED]
 
 
 def _nulls_last(c: str):
@@ -80,8 +82,9 @@ def build_policy_party_bridge(billing: DataFrame) -> DataFrame:
 
 
 def _billing(spark: SparkSession, source_dir: str) -> tuple[DataFrame, BillingInputs]:
+    """Consolidated billing with the columns of the star schema, which keeps its checkpoint small."""
     inputs = BillingInputs(spark, source_dir)
-    return inputs.consolidated(), inputs
+    return inputs.consolidated().select(*STAR_COLUMNS), inputs
 
 
 def client_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import glob
 import logging
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def test_star_tables_written(spark, odd, tmp_path):
     assert report["billing_fact", "ClientKey"]["NullKeys"] == fact.filter("ClientKey IS NULL").count()
 
 
+def test_billing_fact_keeps_repeated_rows_and_rows_without_a_client(spark):
+    schema = ", ".join(f"{c} {dict(feeds.BILLING_SCHEMA)[c]}" for c in star.STAR_COLUMNS)
+    day = date(2024, 5, 6)
+
+    def row(client, invoiced):
+        return tuple({"ClientId": client, "InvoiceDate": invoiced, "DataSource": "India"}.get(c) for c in star.STAR_COLUMNS)
+
+    rows = spark.createDataFrame([row("b", day), row("b", day), row("a", None), row(None, day)], schema)
+    baseline = spark.createDataFrame([("b", "x", None, None, None), (None, "y", None, None, None)],
+                                     "ClientKey string, Account string, Industry string, Tier string, Segments string")
+    fact = star.build_billing_fact(rows, star.build_client_dimension(rows, baseline))
+    found = [tuple(r) for r in fact.select("ClientKey", "InvoiceDateKey").collect()]
+    assert sorted(found, key=str) == [(1, None), (2, 20240506), (2, 20240506), (None, 20240506)]
+
+
 def test_star_fails_on_repeated_keys_and_lost_amounts(spark, odd, tmp_path, monkeypatch):
     right = star.build_transaction_fact
     monkeypatch.setattr(star, "build_transaction_fact", lambda *a: right(*a).filter("TransactionDetailId % 2 = 0"))

@@ -73,3 +73,9 @@ def test_no_unpartitioned_window(spark, sf001, job):
 def test_hot_clients_are_spread_in_billing_fact(spark, sf001):
     text = plan_text(star.billing_fact(spark, sf001))
     assert "__salt" in text and "__copy" in text
+
+
+def test_billing_fact_keeps_only_the_columns_of_the_star(spark, sf001):
+    kept = re.findall(r"Scan ExistingRDD\[([^\]]*)\]", plan_text(star.billing_fact(spark, sf001)))
+    columns = {re.sub("#.*", "", c) for scan in kept for c in scan.split(",") if "BrokerageUsd#" in scan}
+    assert columns == set(star.STAR_COLUMNS)

op1_near_copy_vectors: search small groups of vectors together instead of a data frame each

Symptom: op1_near_copy_vectors used 9,259 CPU seconds per GB of vectors, 5,515 of them in Python.
Evidence: one stage took 74 of 197 task seconds: it built and sent a pandas frame for the neighbours of every single vector, about a dozen rows each. Dealing vectors into leaves also turned every vector from Arrow to pandas and back once per partition of the space.
Fix: links of many small groups share a frame of bounded size, and leaves are assigned on Arrow batches, which pass the vectors on as they are. The links are the same bit for bit, also for vectors of different lengths.
Effect: at 0.6 GB of input CPU 931 -> 765 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5566 -> 3799 s, shuffle 23.85 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 788 -> 648 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -57,8 +58,8 @@ def slices(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
             yield batch.iloc[start : start + rows]
 
 
-def sorted_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """One frame per value of ``key``, from rows that arrive sorted by it."""
+def sorted_runs(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, list[int]]]:
+    """Frames of whole groups, and where their groups start and end, from rows that arrive sorted by ``key``."""
     rest = None
     for batch in batches:
         if not len(batch):
@@ -66,11 +67,18 @@ def sorted_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.Data
         frame = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
         values = frame[key].to_numpy()
         edges = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            yield frame.iloc[start:end]
+        if len(edges) > 1:
+            yield frame, edges
         rest = frame.iloc[edges[-1] :]
     if rest is not None:
-        yield rest
+        yield rest, [0, len(rest)]
+
+
+def sorted_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """One frame per value of ``key``, from rows that arrive sorted by it."""
+    for frame, edges in sorted_runs(batches, key):
+        for start, end in pairwise(edges):
+            yield frame.iloc[start:end]
 
 
 def code_points(text: str) -> np.ndarray:

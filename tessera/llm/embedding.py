@@ -12,15 +12,18 @@ writing it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import acos, ceil, log1p, log as ln, pi
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import slices, sorted_groups
+from tessera.llm.common import slices, sorted_groups, sorted_runs, weight_slices
 from tessera.operators.graph import linked_components
 from tessera.session import checkpoint_root
 
@@ -43,22 +46,21 @@ def usable(vector: Column) -> Column:
             & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
 
 
-def unit_rows(vectors: pd.Series) -> np.ndarray:
+def unit_rows(vectors: Iterable[np.ndarray]) -> np.ndarray:
     """The vectors as rows of length one, in double precision."""
-    rows = np.stack(vectors.to_list()).astype(np.float64)
+    rows = np.stack(list(vectors)).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_links(ids: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> pd.DataFrame:
-    """Each vector's ``count`` nearest others among the given ones.
+def best_links(ids: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each vector's ``count`` nearest others among the given ones, as the columns of ``LINKS``.
 
     If all of these are of the vector's own group, its nearest ones beyond the group are added.
     """
     size = min(count, len(ids) - 1)
     if size < 1:
-        return pd.DataFrame({"id": [], "other": [], "similarity": [], "beyond": []}).astype(
-            {"id": "int64", "other": "int64", "beyond": "bool"})
+        return ids[:0], ids[:0], np.empty(0), np.empty(0, bool)
     near = rows @ rows.T
     np.fill_diagonal(near, -2)
     top = np.argpartition(-near, size - 1, axis=1)[:, :size]
@@ -71,7 +73,23 @@ def best_links(ids: np.ndarray, rows: np.ndarray, groups: np.ndarray, count: int
         there = more > -2
         one = np.concatenate((one, np.repeat(full, size)[there]))
         other, value = np.concatenate((other, top.ravel()[there])), np.concatenate((value, more[there]))
-    return pd.DataFrame({"id": ids[one], "other": ids[other], "similarity": value, "beyond": groups[one] != groups[other]})
+    return ids[one], ids[other], value, groups[one] != groups[other]
+
+
+def links_in_groups(batches: Iterator[pd.DataFrame], key: str, count: int) -> Iterator[pd.DataFrame]:
+    """The best links inside every group of vectors, from rows that arrive sorted by ``key``.
+
+    Groups are cut into slices of ``LEAF_LIMIT`` vectors. Small ones share a frame, which would take longer to
+    make and to send than their links.
+    """
+    for frame, edges in sorted_runs(batches, key):
+        cuts = [at for start, end in pairwise(edges) for at in range(start, end, LEAF_LIMIT)] + edges[-1:]
+        for first, last in weight_slices(np.diff(cuts).tolist(), LEAF_LIMIT):
+            part = frame.iloc[cuts[first] : cuts[last]]
+            ids, groups, vectors = (part[c].to_numpy() for c in ("id", "component", "vector"))
+            found = [best_links(ids[a:b], unit_rows(vectors[a:b]), groups[a:b], count)
+                     for a, b in pairwise(at - cuts[first] for at in cuts[first : last + 1])]
+            yield pd.DataFrame(dict(zip(("id", "other", "similarity", "beyond"), map(np.concatenate, zip(*found)))))
 
 
 def leaf_bits(total: int) -> int:
@@ -89,26 +107,25 @@ def leaf_links(entries: DataFrame, total: int, neighbours: int, trees: int, seed
     """Links inside the leaves of ``trees`` random partitions of the space."""
     bits = leaf_bits(total)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, part in batch.groupby(batch["vector"].map(len)):
-                rows = unit_rows(part["vector"])
+            sizes = pc.list_value_length(batch["vector"])
+            for size in sizes.unique().to_pylist():
+                part = batch.filter(pc.equal(sizes, size))
+                rows = unit_rows(part["vector"].flatten().to_numpy().reshape(-1, size))
                 for tree in range(trees):
                     planes = np.random.default_rng([seed, tree, size]).standard_normal((size, bits + 1))
                     sides = rows @ planes
                     leaf = (sides[:, :bits] > 0) @ (1 << np.arange(bits)) if bits else np.zeros(len(rows), np.int64)
-                    yield pd.DataFrame({"leaf": (leaf * trees + tree) * 100_003 + size, "side": sides[:, bits],
-                                        "id": part["id"].values, "component": part["component"].values,
-                                        "vector": part["vector"].values})
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((leaf * trees + tree) * 100_003 + size), pa.array(sides[:, bits]), *part.columns],
+                        ["leaf", "side", *part.schema.names])
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(batches, "leaf"):
-            for start in range(0, len(group), LEAF_LIMIT):  # neighbours lie close along the last plane's normal
-                part = group.iloc[start : start + LEAF_LIMIT]
-                yield best_links(part["id"].to_numpy(), unit_rows(part["vector"]), part["component"].to_numpy(), neighbours)
+        return links_in_groups(batches, "leaf", neighbours)  # neighbours lie close along the last plane's normal
 
     return (entries.select("id", "component", "vector")
-            .mapInPandas(place, "leaf long, side double, id long, component long, vector array<float>")
+            .mapInArrow(place, "leaf long, side double, id long, component long, vector array<float>")
             # a leaf that holds a large group is cut between tasks along the same line as between slices
             .repartitionByRange("leaf", "side").sortWithinPartitions("leaf", "side").mapInPandas(link, LINKS))
 
@@ -126,8 +143,7 @@ def refine(graph: DataFrame, entries: DataFrame, neighbours: int) -> DataFrame:
     lists = nearest(both, 2 * neighbours).select(F.col("id").alias("centre"), F.col("other").alias("id"))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(batches, "centre"):
-            yield best_links(group["id"].to_numpy(), unit_rows(group["vector"]), group["component"].to_numpy(), 3)
+        return links_in_groups(batches, "centre", 3)
 
     found = (lists.join(entries.select("id", "component", "vector"), "id").repartition("centre")
              .sortWithinPartitions("centre").mapInPandas(meet, LINKS))

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -141,6 +142,24 @@ def test_tight_groups_of_vectors_link_with_each_other(spark):
     assert {(r["n_links"], r["component_id"]) for r in got} == {(59, 0)} and sum(r["kept"] for r in got) == 1
 
 
+def test_small_groups_of_vectors_share_a_frame():
+    # invented vectors: 300 groups of 1 to 5, every other one shorter, and a group of more than one slice
+    rng = np.random.default_rng(3)
+    sizes = [1 + n % 5 for n in range(300)] + [embedding.LEAF_LIMIT + 7]
+    keys = np.repeat(np.arange(len(sizes)), sizes)
+    given = pd.DataFrame({"leaf": keys, "id": np.arange(len(keys)), "component": np.arange(len(keys)) % 3,
+                          "vector": [rng.standard_normal(8 - k % 2).astype("f4") for k in keys]})
+    frames = list(embedding.links_in_groups((given[i : i + 400] for i in range(0, len(given), 400)), "leaf", 2))
+    assert len(frames) < 12
+    want = []
+    for _, group in given.groupby("leaf"):
+        for start in range(0, len(group), embedding.LEAF_LIMIT):
+            part = group[start : start + embedding.LEAF_LIMIT]
+            want += zip(*embedding.best_links(part["id"].to_numpy(), embedding.unit_rows(part["vector"]), part["component"].to_numpy(), 2))
+    assert [tuple(r) for f in frames for r in f.itertuples(index=False)] == want
+    assert all(keys[one] == keys[other] for one, other, *_ in want)
+
+
 def test_an_audit_finds_the_only_link(spark):
     # invented vectors, all at right angles but for one pair, which lies in two components
     rows = np.eye(600, 600)
